@@ -4,12 +4,13 @@
 hold a large share of all rows.  Positions inside a group are therefore computed from
 exact counts over radix buckets of a long ordering value ``by``:
 
-    position = rows of the group in earlier top buckets (by >> 42)
-             + rows in earlier middle buckets (by >> 21) of the same top bucket
+    position = rows of the group in earlier top buckets (by >> 32)
+             + rows in earlier middle buckets (by >> 16) of the same top bucket
              + row number inside the middle bucket.
 
-Every window then covers at most one bucket level of one group: at most 2**22 rows
-whatever the group size (fewer when ``by`` is unique, as ids and sequence numbers are).
+For values below 2**48 and unique within the group (ids, sequence numbers, 40-bit
+hashes with a tiebreak), every window covers at most 65,536 rows whatever the group
+size.  Larger values stay correct but may gather more rows into the top-level window.
 Counts are exact and deterministic, so the result does not depend on partitioning and
 is the same when a task is retried.  Optional leading ``coarse`` columns (few distinct
 values per group, such as win counts) are handled by one more small count table.
@@ -22,8 +23,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-TOP_SHIFT = 42
-MID_SHIFT = 21
+TOP_SHIFT = 32
+MID_SHIFT = 16
 
 
 def _exclusive_running_sum(counts: DataFrame, part: list[str], order: list[Column],

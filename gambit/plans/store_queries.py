@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gambit.operators import history, integrity, records, status
+from gambit.operators import history, integrity, pairing, records, status
 from gambit.sources.tables import Tables
 
 
@@ -151,3 +151,23 @@ def player_match_history(spark: SparkSession, root: str) -> DataFrame:
 
 def shared_names(spark: SparkSession, root: str) -> DataFrame:
     return history.shared_names(Tables(spark, root).players)
+
+
+def balance_brackets(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return pairing.balance_brackets(t.players, t.matches)
+
+
+def first_round_pairings(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return pairing.first_round_pairings(t.players, t.matches)
+
+
+def pair_brackets(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return pairing.pair_brackets(t.players, t.matches)
+
+
+def next_round(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return pairing.next_round(t.players, t.matches)
