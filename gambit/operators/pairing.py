@@ -171,6 +171,16 @@ def first_round_pairings_of(table: DataFrame, status: DataFrame,
                          F.when(bye, F.lit(BYE_LABEL)).otherwise(F.col("b.name")).alias("name2"))
 
 
+def round_outcome(rnd: Round) -> DataFrame:
+    """Final status per tournament: 'ready' becomes 'paired' or 'no_valid_pairing'."""
+    outcome = rnd.pairs().groupBy(T).agg(F.bool_and("solved").alias("solved"))
+    return (rnd.status.select(T, "status", "players")
+            .join(outcome, T, "left")
+            .withColumn("status", F.when(F.col("status") != READY, F.col("status"))
+                        .when(F.col("solved") == F.lit(False), F.lit(NO_VALID_PAIRING))
+                        .otherwise(F.lit(PAIRED))))
+
+
 def next_round_of(rnd: Round, seed: int = DEFAULT_SEED) -> DataFrame:
     """Pairings and status of every tournament with players.
 
@@ -179,12 +189,7 @@ def next_round_of(rnd: Round, seed: int = DEFAULT_SEED) -> DataFrame:
     """
     names = rnd.table.select(T, "id", "name")
     pairs = rnd.pairs()
-    outcome = (pairs.groupBy(T).agg(F.bool_and("solved").alias("solved")))
-    status = (rnd.status.select(T, "status", "players")
-              .join(outcome, T, "left")
-              .withColumn("status", F.when(F.col("status") != READY, F.col("status"))
-                          .when(F.col("solved") == F.lit(False), F.lit(NO_VALID_PAIRING))
-                          .otherwise(F.lit(PAIRED))))
+    status = round_outcome(rnd)
     paired = status.where(F.col("status") == PAIRED).select(T)
     bye_rows = (rnd.bye.join(paired, T)
                 .select(T, F.lit(0).cast("long").alias("order"), F.col("id").alias("id1"),

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gambit.operators import history, integrity, pairing, records, status
+from gambit.operators import checks, history, integrity, pairing, records, status
 from gambit.sources.tables import Tables
 
 
@@ -171,3 +171,18 @@ def pair_brackets(spark: SparkSession, root: str) -> DataFrame:
 def next_round(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     return pairing.next_round(t.players, t.matches)
+
+
+def pairing_check(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return checks.pairing_check(t.players, t.matches)
+
+
+def pairing_float_stats(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return checks.pairing_float_stats(t.players, t.matches)
+
+
+def pairing_feasibility(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return checks.pairing_feasibility(t.players, t.matches)
