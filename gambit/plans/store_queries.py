@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gambit.operators import checks, history, integrity, pairing, records, status
+from gambit.operators import checks, history, ingest, integrity, pairing, records, status
 from gambit.sources.tables import Tables
 
 
@@ -186,3 +186,49 @@ def pairing_float_stats(spark: SparkSession, root: str) -> DataFrame:
 def pairing_feasibility(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     return checks.pairing_feasibility(t.players, t.matches)
+
+
+def registration_intake(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return ingest.registration_intake(t.registrations, t.players, t.id_marks)
+
+
+def report_intake(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return ingest.judge_reports(t.reports, t.players, t.matches, t.id_marks)
+
+
+def refusal_summary(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return ingest.refusal_summary(ingest.judge_reports(t.reports, t.players, t.matches, t.id_marks))
+
+
+def rematch_flags(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return ingest.rematch_flags(t.reports, t.matches)
+
+
+def report_batch_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    return ingest.report_batch_duplicates(Tables(spark, root).reports)
+
+
+def late_entries(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return ingest.late_entries(t.registrations, t.players, t.matches)
+
+
+def duplicate_signups(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return ingest.duplicate_signups(t.registrations, t.players)
+
+
+def purge_impact(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return (ingest.judge_purges(t.purge_requests, t.players, t.matches)
+            .select("tournament_id", "seq", "status", "player_rows", "match_rows"))
+
+
+def purge_intake(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return (ingest.judge_purges(t.purge_requests, t.players, t.matches)
+            .select("tournament_id", "seq", "scope", "status"))
