@@ -39,12 +39,19 @@ def _start(stored: DataFrame, marks: DataFrame, mark_col: str) -> DataFrame:
                                   F.coalesce(mark_col, F.lit(0))).cast("long").alias("start")))
 
 
+def _number(batch: DataFrame, arrival: bool, time_col: str) -> DataFrame:
+    """Number a tournament's rows from 1, by seq or by arrival (time, then seq)."""
+    if arrival:
+        return ordinal(batch, [T], F.unix_micros(F.col(time_col)), "k", tiebreak=["seq"])
+    return ordinal(batch, [T], "seq", "k")
+
+
 def registration_intake(registrations: DataFrame, players: DataFrame,
-                        id_marks: DataFrame) -> DataFrame:
+                        id_marks: DataFrame, arrival: bool = False) -> DataFrame:
     """New player rows for a sign-up batch: each gets the next unused id of its
-    tournament in ascending seq; names are kept exactly as received."""
-    batch = distinct_batch(registrations).select(T, "seq", "name")
-    numbered = ordinal(batch, [T], "seq", "k")
+    tournament in ascending seq (or arrival order); names are kept exactly as received."""
+    batch = distinct_batch(registrations).select(T, "seq", "name", "received_at")
+    numbered = _number(batch, arrival, "received_at")
     start = _start(players, id_marks, "last_player_id")
     return (numbered.join(start, T, "left")
             .select(T, "seq", (F.coalesce("start", F.lit(0)) + F.col("k")).cast("long").alias("id"),
@@ -52,16 +59,17 @@ def registration_intake(registrations: DataFrame, players: DataFrame,
 
 
 def judge_reports(reports: DataFrame, players: DataFrame, matches: DataFrame,
-                  id_marks: DataFrame) -> DataFrame:
+                  id_marks: DataFrame, arrival: bool = False) -> DataFrame:
     """Status of every distinct report and the match id of accepted ones.
 
     'unknown_player': both sides NULL or a named side not registered.  A bye request
     (NULL loser) is 'already_had_bye' when a stored row of the player has the flag set
     or an earlier request of the batch was accepted for them.  Everything else,
     rematches and self-matches included, is 'accepted'; accepted rows are numbered in
-    ascending seq after the tournament's match high-water mark.
+    ascending seq after the tournament's match high-water mark.  With ``arrival`` the
+    rows are judged and numbered by (received_at, seq) instead, as a stream sees them.
     """
-    batch = distinct_batch(reports).select(T, "seq", "winner_pid", "loser_pid")
+    batch = distinct_batch(reports).select(T, "seq", "winner_pid", "loser_pid", "received_at")
     known = registered_players(players).select(T, "id", "had_bye")
     winners = known.select(T, F.col("id").alias("winner_pid"), F.lit(True).alias("w_known"),
                            F.col("had_bye").alias("w_flag"))
@@ -72,7 +80,8 @@ def judge_reports(reports: DataFrame, players: DataFrame, matches: DataFrame,
                | (w.isNotNull() & F.col("w_known").isNull())
                | (l.isNotNull() & F.col("l_known").isNull()))
     bye_request = l.isNull() & ~unknown
-    first_request = F.row_number().over(Window.partitionBy(T, "winner_pid", "_bye").orderBy("seq"))
+    order = ["received_at", "seq"] if arrival else ["seq"]
+    first_request = F.row_number().over(Window.partitionBy(T, "winner_pid", "_bye").orderBy(*order))
     judged = (judged.withColumn("_unknown", unknown)
               .withColumn("_bye", bye_request & ~F.coalesce(F.col("w_flag"), F.lit(False)))
               .withColumn("_first", first_request))
@@ -80,8 +89,9 @@ def judge_reports(reports: DataFrame, players: DataFrame, matches: DataFrame,
               .when(l.isNull() & (F.coalesce(F.col("w_flag"), F.lit(False)) | (F.col("_first") > 1)),
                     F.lit(ALREADY_HAD_BYE))
               .otherwise(F.lit(ACCEPTED)))
-    judged = judged.select(T, "seq", "winner_pid", "loser_pid", status.alias("status"))
-    accepted = ordinal(judged.where(F.col("status") == ACCEPTED), [T], "seq", "k")
+    judged = judged.select(T, "seq", "winner_pid", "loser_pid", "received_at",
+                           status.alias("status"))
+    accepted = _number(judged.where(F.col("status") == ACCEPTED), arrival, "received_at")
     start = _start(matches, id_marks, "last_match_id")
     ids = (accepted.join(start, T, "left")
            .select(T, "seq", (F.coalesce("start", F.lit(0)) + F.col("k")).cast("long").alias("match_id")))
@@ -214,8 +224,11 @@ SELECT b.tournament_id, b.seq,
 FROM b LEFT JOIN st ON st.tournament_id = b.tournament_id
 """
 
-REPORTS_CTES = RECORDS_CTES + """,
-rb AS (SELECT tournament_id, seq, min(winner_pid) AS winner_pid, min(loser_pid) AS loser_pid
+def _reports_ctes(order: str) -> str:
+    """CTEs judging the distinct reports in the given order (``seq`` or arrival)."""
+    return RECORDS_CTES + """,
+rb AS (SELECT tournament_id, seq, min(winner_pid) AS winner_pid, min(loser_pid) AS loser_pid,
+             min(received_at) AS received_at
       FROM reports GROUP BY tournament_id, seq),
 j AS (
   SELECT rb.*, pw.id IS NOT NULL AS wk, coalesce(pw.had_bye, false) AS wf,
@@ -229,10 +242,10 @@ u AS (
   FROM j),
 k AS (SELECT *, loser_pid IS NULL AND NOT unknown AND NOT wf AS byeok FROM u),
 sj AS (
-  SELECT tournament_id, seq, winner_pid, loser_pid,
+  SELECT tournament_id, seq, winner_pid, loser_pid, received_at,
          CASE WHEN unknown THEN 'unknown_player'
               WHEN loser_pid IS NULL AND (wf OR row_number() OVER (
-                     PARTITION BY tournament_id, winner_pid, byeok ORDER BY seq) > 1)
+                     PARTITION BY tournament_id, winner_pid, byeok ORDER BY {order}) > 1)
                 THEN 'already_had_bye'
               ELSE 'accepted' END AS status
   FROM k),
@@ -244,13 +257,84 @@ mst AS (SELECT coalesce(mtop.tournament_id, mk.tournament_id) AS tournament_id,
 judged AS (
   SELECT sj.tournament_id, sj.seq, sj.winner_pid, sj.loser_pid, sj.status,
          CASE WHEN sj.status = 'accepted' THEN CAST(coalesce(mst.start, 0) + row_number() OVER (
-                PARTITION BY sj.tournament_id, sj.status = 'accepted' ORDER BY sj.seq) AS BIGINT)
+                PARTITION BY sj.tournament_id, sj.status = 'accepted' ORDER BY {order}) AS BIGINT)
          END AS match_id
   FROM sj LEFT JOIN mst ON mst.tournament_id = sj.tournament_id)
-"""
+""".format(order=order)
+
+
+REPORTS_CTES = _reports_ctes("seq")
+
+# The same judgement in arrival order, as a stream of reports sees it.
+ARRIVAL_REPORTS_CTES = _reports_ctes("received_at, seq")
 
 REPORT_INTAKE_SQL = REPORTS_CTES + "SELECT * FROM judged"
 
+REPORT_STREAM_SQL = ARRIVAL_REPORTS_CTES + "SELECT * FROM judged"
+
+# The store once the arrival-order judgement is applied: players p2, match rows m2,
+# records r2.
+UPDATED_STORE_CTES = ARRIVAL_REPORTS_CTES + """,
+m2 AS (SELECT * FROM m
+       UNION ALL SELECT tournament_id, match_id, winner_pid, loser_pid FROM judged
+       WHERE status = 'accepted'),
+p2 AS (SELECT p.tournament_id, p.id, p.name,
+              CASE WHEN ab.id IS NOT NULL THEN true ELSE p.had_bye END AS had_bye
+       FROM p LEFT JOIN (SELECT DISTINCT tournament_id, winner_pid AS id FROM judged
+                         WHERE status = 'accepted' AND loser_pid IS NULL) ab
+         ON ab.tournament_id = p.tournament_id AND ab.id = p.id),
+s2 AS (
+  SELECT tournament_id, pid AS id, sum(w) AS wins, count(*) AS matches FROM (
+    SELECT tournament_id, winner_pid AS pid, 1 AS w FROM m2 WHERE winner_pid IS NOT NULL
+    UNION ALL
+    SELECT tournament_id, loser_pid AS pid, 0 AS w FROM m2 WHERE loser_pid IS NOT NULL) x
+  GROUP BY tournament_id, pid),
+r2 AS (
+  SELECT p2.tournament_id, p2.id, p2.name, p2.had_bye,
+         CAST(coalesce(s2.wins, 0) AS BIGINT) AS wins,
+         CAST(coalesce(s2.matches, 0) AS BIGINT) AS matches
+  FROM p2 LEFT JOIN s2 ON p2.tournament_id = s2.tournament_id AND p2.id = s2.id)
+"""
+
+LIVE_STANDINGS_STREAM_SQL = UPDATED_STORE_CTES + """
+SELECT tournament_id,
+       CAST(row_number() OVER (PARTITION BY tournament_id ORDER BY wins DESC, id) AS BIGINT) AS place,
+       id, name, wins, matches
+FROM r2
+"""
+
+ROUND_STATUS_STREAM_SQL = UPDATED_STORE_CTES + """,
+g AS (
+  SELECT tournament_id, CAST(count(*) AS BIGINT) AS players, min(matches) AS min_matches,
+         max(matches) AS rounds, max(wins) AS top_wins,
+         sum(CASE WHEN had_bye = false THEN 1 ELSE 0 END) AS open_byes
+  FROM r2 GROUP BY tournament_id)
+SELECT tournament_id,
+       CASE WHEN rounds = 0 THEN 'first_round'
+            WHEN min_matches <> rounds THEN 'incomplete_round'
+            WHEN (SELECT count(*) FROM r2 WHERE r2.tournament_id = g.tournament_id
+                    AND r2.wins = g.top_wins) = 1 THEN 'winner_decided'
+            WHEN players % 2 = 1 AND open_byes = 0 THEN 'no_bye_candidate'
+            ELSE 'ready' END AS status,
+       players, rounds
+FROM g
+"""
+
+REGISTRATION_STREAM_SQL = REGISTRATION_INTAKE_SQL.replace(
+    "min(name) AS name FROM registrations",
+    "min(name) AS name, min(received_at) AS received_at FROM registrations").replace(
+    "PARTITION BY b.tournament_id ORDER BY b.seq", "PARTITION BY b.tournament_id ORDER BY b.received_at, b.seq")
+
+LIVE_PLAYER_COUNT_STREAM_SQL = """
+SELECT t.tournament_id,
+       CAST(coalesce(s.n, 0) + coalesce(g.n, 0) AS BIGINT) AS players
+FROM (SELECT DISTINCT tournament_id FROM tournaments) t
+LEFT JOIN (SELECT tournament_id, count(DISTINCT id) AS n FROM players WHERE id IS NOT NULL
+           GROUP BY tournament_id) s ON s.tournament_id = t.tournament_id
+LEFT JOIN (SELECT tournament_id, count(DISTINCT seq) AS n FROM registrations
+           GROUP BY tournament_id) g ON g.tournament_id = t.tournament_id
+"""
+
 REFUSAL_SUMMARY_SQL = REPORTS_CTES + """
 SELECT tournament_id, status, CAST(count(*) AS BIGINT) AS reports
 FROM judged GROUP BY tournament_id, status
@@ -326,3 +410,11 @@ FROM c
 """
 
 PURGE_INTAKE_SQL = PURGE_CTES + "SELECT tournament_id, seq, scope, status FROM c"
+
+
+def store_after_reports(reports: DataFrame, players: DataFrame, matches: DataFrame,
+                        id_marks: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Players and matches once a report batch is applied, and the judged batch."""
+    judged = judge_reports(reports, players, matches, id_marks)
+    return (players_after_byes(players, judged),
+            matches.unionByName(accepted_matches(judged)), judged)

@@ -26,6 +26,14 @@ def key_groups(players: DataFrame, matches: DataFrame) -> DataFrame:
             .unionByName(_key_groups(matches, "matches", ["winner_pid", "loser_pid"])))
 
 
+def copy_counts(df: DataFrame, source: str) -> DataFrame:
+    """Rows of a table before and after keeping exact repeats once (NULLs compare equal)."""
+    return (df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
+            .agg(F.sum("_copies").cast("long").alias("rows_before"),
+                 F.count(F.lit(1)).alias("rows_after"))
+            .select(F.lit(source).alias("source"), "rows_before", "rows_after"))
+
+
 def key_violations(players: DataFrame, matches: DataFrame) -> DataFrame:
     """NULL keys and keys stored on more than one row; distinct_rows 1 means pure copies."""
     return key_groups(players, matches).where(F.col("id").isNull() | (F.col("rows") > 1))
@@ -144,6 +152,14 @@ WITH kg AS (
   FROM matches GROUP BY tournament_id, id)
 """
 
+STORE_COMPACTION_SQL = """
+SELECT 'players' AS source, CAST((SELECT count(*) FROM players) AS BIGINT) AS rows_before,
+       CAST((SELECT count(*) FROM (SELECT DISTINCT * FROM players) x) AS BIGINT) AS rows_after
+UNION ALL
+SELECT 'matches', CAST((SELECT count(*) FROM matches) AS BIGINT),
+       CAST((SELECT count(*) FROM (SELECT DISTINCT * FROM matches) x) AS BIGINT)
+"""
+
 KEY_VIOLATIONS_SQL = KEY_GROUPS_CTES + "SELECT * FROM kg WHERE id IS NULL OR rows > 1"
 
 INTEGRITY_CTES = RECORDS_CTES + """,

@@ -90,10 +90,8 @@ def store_compaction_job(spark: SparkSession, store: SnapshotStore) -> Snapshot:
     """Rewrite players and matches without exact repeats, clustered by tournament."""
     snap = store.current()
     players, matches = store.read("players", snap), store.read("matches", snap)
-    counts = spark.createDataFrame(
-        [("players", players.count(), players.distinct().count()),
-         ("matches", matches.count(), matches.distinct().count())],
-        "source string, rows_before long, rows_after long")
+    counts = (integrity.copy_counts(players, "players")
+              .unionByName(integrity.copy_counts(matches, "matches")))
     return store.publish(f"compaction@{snap.version}", based_on=snap,
                          replace={"players": clustered(players.distinct()),
                                   "matches": clustered(matches.distinct()),

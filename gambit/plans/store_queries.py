@@ -8,7 +8,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gambit.operators import checks, history, ingest, integrity, pairing, records, status
+from gambit.operators import (checks, history, ingest, integrity, movement, pairing, records,
+                              status)
 from gambit.sources.tables import Tables
 
 
@@ -232,3 +233,21 @@ def purge_intake(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     return (ingest.judge_purges(t.purge_requests, t.players, t.matches)
             .select("tournament_id", "seq", "scope", "status"))
+
+
+def standings_movement(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return movement.standings_movement(t.reports, t.players, t.matches, t.id_marks)
+
+
+def report_then_pair(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    players, matches, _ = ingest.store_after_reports(t.reports, t.players, t.matches, t.id_marks)
+    return pairing.next_round(players, matches)
+
+
+def store_compaction(spark: SparkSession, root: str) -> DataFrame:
+    """Row counts before and after dropping exact repeats (the job writes the snapshot)."""
+    t = Tables(spark, root)
+    return (integrity.copy_counts(t.players, "players")
+            .unionByName(integrity.copy_counts(t.matches, "matches")))

@@ -34,3 +34,21 @@ def shared_dir(spark: SparkSession) -> str:
     if not path:
         raise RuntimeError("spark.checkpoint.dir is not set; jobs need a shared folder")
     return path.rstrip("/")
+
+
+def work_folder(spark: SparkSession, name: str) -> str:
+    """A new folder for one run's stores and stream checkpoints.
+
+    It lies under ``spark.checkpoint.dir``.  Only a local session without that setting
+    gets a folder of its own under the system temporary folder.
+    """
+    import tempfile
+    import uuid
+
+    base = spark.conf.get("spark.checkpoint.dir", None)
+    if not base:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; jobs need a shared folder")
+        base = tempfile.mkdtemp(prefix="gambit-")
+        spark.conf.set("spark.checkpoint.dir", base)
+    return f"{base.rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"

@@ -2,7 +2,7 @@
 
 import pytest
 
-from gambit.operators import ingest
+from gambit.operators import ingest, integrity, movement
 from gambit.plans import store_queries as q
 from tests.oracle import assert_same, data_dir, duck
 
@@ -24,3 +24,15 @@ CASES = [
 def test_matches_reference_sql(spark, folder, query, sql):
     root = data_dir(folder)
     assert_same(query(spark, root), duck(root), sql)
+
+MORE = [
+    (q.standings_movement, movement.STANDINGS_MOVEMENT_SQL),
+    (q.store_compaction, integrity.STORE_COMPACTION_SQL),
+]
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+@pytest.mark.parametrize("query,sql", MORE, ids=[c[0].__name__ for c in MORE])
+def test_more_matches_reference_sql(spark, folder, query, sql):
+    root = data_dir(folder)
+    assert_same(query(spark, root), duck(root), sql)
