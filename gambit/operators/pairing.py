@@ -89,10 +89,31 @@ def balance_brackets_of(field: DataFrame) -> DataFrame:
                          .cast("long").alias("bracket"))
 
 
-def _bracket_ends(brackets: DataFrame) -> DataFrame:
-    """Exclusive end position of each player's bracket."""
-    ends = brackets.groupBy(T, "bracket").agg((F.max("pos") + 1).alias("bracket_end"))
-    return brackets.join(ends, [T, "bracket"])
+def _segments(brackets: DataFrame, met: DataFrame) -> DataFrame:
+    """Per bracket: start, end and the independent search segment it belongs to.
+
+    With R the most opponents any player of the tournament has met, a bracket of at
+    least 2R + 2 players always has a rematch-free pairing (Dirac's theorem), so a
+    widened bracket never grows past 2R + 2 players.  A bracket of at least 4R + 4
+    players therefore stays solvable whatever the brackets below take from it, and the
+    bracket above it starts where it always did: a safe cut.  Segments between safe
+    cuts are searched independently, which splits a large tournament into many tasks.
+    """
+    degree = (met.where(F.col("lo") != F.col("hi"))
+              .select(T, F.explode(F.array("lo", "hi")).alias("id"))
+              .groupBy(T, "id").agg(F.count(F.lit(1)).alias("d"))
+              .groupBy(T).agg(F.max("d").alias("degree")))
+    by_start = Window.partitionBy(T).orderBy("bracket_start")
+    return (brackets.groupBy(T, "bracket")
+            .agg(F.min("pos").alias("bracket_start"), (F.max("pos") + 1).alias("bracket_end"))
+            .join(degree, T, "left")
+            .withColumn("_size_below", F.lag(F.col("bracket_end") - F.col("bracket_start"))
+                        .over(by_start))
+            .withColumn("_cut", (F.col("_size_below")
+                                 >= 4 * F.coalesce("degree", F.lit(0)) + 4).cast("int"))
+            .withColumn("segment", F.sum(F.coalesce("_cut", F.lit(0))).over(
+                by_start.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+            .select(T, "bracket", "bracket_start", "bracket_end", "segment"))
 
 
 def neighbour_pairs(brackets: DataFrame, met: DataFrame) -> DataFrame:
@@ -111,19 +132,23 @@ def neighbour_pairs(brackets: DataFrame, met: DataFrame) -> DataFrame:
 def pair_brackets_of(brackets: DataFrame, met: DataFrame) -> DataFrame:
     """Pairs of every ready tournament: tournament_id, pair_no, id1, id2, solved.
 
-    Neighbour pairs below the first bracket holding a clash are final.  From that
-    bracket up, the tournament goes to the grouped search, with only those positions
-    and the opponents of those players.
+    A bracket whose neighbour pairs (positions 2k, 2k+1) have never met takes them
+    as they are.  Inside a segment (see ``_segments``), brackets below the first one
+    holding a clash are settled that way; from that bracket to the segment's end the
+    grouped search runs, one group per (tournament, segment), with only those players
+    and their opponents.  A tournament whose top bracket cannot be paired gets one row
+    with solved false and no pairs.
     """
-    neighbours = neighbour_pairs(brackets, met)
-    clash_start = (neighbours.where(F.col("met"))
-                   .join(_bracket_starts(brackets), [T, "bracket"])
-                   .groupBy(T).agg(F.min("bracket_start").alias("search_from")))
-    settled = (neighbours.join(clash_start, T, "left")
+    segments = _segments(brackets, met)
+    placed = brackets.join(segments, [T, "bracket"])
+    neighbours = neighbour_pairs(brackets, met).join(segments, [T, "bracket"])
+    search_from = (neighbours.where(F.col("met"))
+                   .groupBy(T, "segment").agg(F.min("bracket_start").alias("search_from")))
+    settled = (neighbours.join(search_from, [T, "segment"], "left")
                .where(F.col("search_from").isNull() | (F.col("pos1") < F.col("search_from")))
                .select(T, (F.col("half") + 1).alias("pair_no"), "id1", "id2",
                        F.lit(True).alias("solved")))
-    open_positions = (_bracket_ends(brackets).join(clash_start, T)
+    open_positions = (placed.join(search_from, [T, "segment"])
                       .where(F.col("pos") >= F.col("search_from")))
     opponents = (met.select(T, F.col("lo").alias("id"), F.col("hi").alias("opp"))
                  .union(met.select(T, F.col("hi").alias("id"), F.col("lo").alias("opp")))
@@ -131,14 +156,16 @@ def pair_brackets_of(brackets: DataFrame, met: DataFrame) -> DataFrame:
                  .join(open_positions.select(T, "id"), [T, "id"], "left_semi")
                  .groupBy(T, "id").agg(F.collect_list("opp").alias("opponents")))
     searched = (open_positions.join(opponents, [T, "id"], "left")
-                .select(T, "pos", "id", "bracket_end", "opponents")
-                .groupBy(T).applyInArrow(search.search_tournament, search.SEARCH_DDL))
-    failed = searched.where(~F.col("solved")).select(T)
-    return (settled.join(failed, T, "left_anti").unionByName(searched))
-
-
-def _bracket_starts(brackets: DataFrame) -> DataFrame:
-    return brackets.groupBy(T, "bracket").agg(F.min("pos").alias("bracket_start"))
+                .select(T, "segment", "pos", "id", "bracket_end", "opponents")
+                .groupBy(T, "segment")
+                .applyInArrow(search.search_tournament, search.SEARCH_DDL))
+    failed = searched.where(~F.col("solved")).select(T).distinct()
+    return (settled.unionByName(searched.where(F.col("solved")))
+            .join(failed, T, "left_anti")
+            .unionByName(failed.select(T, F.lit(None).cast("long").alias("pair_no"),
+                                       F.lit(None).cast("long").alias("id1"),
+                                       F.lit(None).cast("long").alias("id2"),
+                                       F.lit(False).alias("solved"))))
 
 
 def shuffle_key(seed: int) -> Column:

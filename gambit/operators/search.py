@@ -105,11 +105,12 @@ SEARCH_DDL = "tournament_id long, pair_no long, id1 long, id2 long, solved boole
 
 
 def search_tournament(table: pa.Table) -> pa.Table:
-    """Grouped function: one tournament's unsettled positions in, its pairs out.
+    """Grouped function: one search segment of a tournament in, its pairs out.
 
     Input columns: tournament_id, pos, id, bracket_end (exclusive end position of the
-    player's bracket), opponents (ids met).  Pair numbers continue from the settled
-    pairs below the first position received.
+    player's bracket), opponents (ids met).  The segment's positions are contiguous;
+    pair numbers continue from the pairs below its first position.  A segment whose
+    top bracket cannot be paired gives one row with solved false.
     """
     rows = sorted(zip(table.column("pos").to_pylist(), table.column("id").to_pylist(),
                       table.column("bracket_end").to_pylist(),

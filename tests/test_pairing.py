@@ -65,3 +65,38 @@ def test_tournaments_do_not_affect_each_other(spark):
         m = matches.where(F.col("tournament_id") == tid)
         alone |= {tuple(r) for r in pairing.next_round(p, m).collect()}
     assert alone <= whole
+
+
+def test_segmented_search_equals_whole_tournament_search(spark):
+    """The distributed search (neighbour pairs, segments, grouped search) gives what
+    one sequential search over each whole tournament gives."""
+    from gambit.operators import search
+    from gambit.sources.tables import Tables
+    from tests.oracle import data_dir
+
+    t = Tables(spark, data_dir("odd"))
+    rnd = pairing.Round(t.players, t.matches)
+    brackets = rnd.brackets().collect()
+    met = {}
+    for r in rnd.met.where(F.col("lo") != F.col("hi")).collect():
+        met.setdefault((r.tournament_id, r.lo), set()).add(r.hi)
+        met.setdefault((r.tournament_id, r.hi), set()).add(r.lo)
+    fields = {}
+    for r in brackets:
+        fields.setdefault(r.tournament_id, []).append(r)
+    expected = {}
+    for tid, rs in fields.items():
+        rs.sort(key=lambda r: r.pos)
+        order = [r.id for r in rs]
+        ends = sorted({max(x.pos for x in rs if x.bracket == b) + 1 for b in {r.bracket for r in rs}})
+        tmet = {i: met.get((tid, i), set()) for i in order}
+        pairs = search.pair_field(order, ends, tmet)
+        expected[tid] = None if pairs is None else [(i + 1, a, b) for i, (a, b) in enumerate(pairs)]
+    got = {}
+    for r in rnd.pairs().collect():
+        if not r.solved:
+            got[r.tournament_id] = None
+        else:
+            got.setdefault(r.tournament_id, []).append((r.pair_no, r.id1, r.id2))
+    got = {k: (None if v is None else sorted(v)) for k, v in got.items()}
+    assert got == expected
