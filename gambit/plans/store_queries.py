@@ -8,8 +8,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gambit.operators import (checks, history, ingest, integrity, movement, pairing, records,
-                              status)
+from gambit.operators import (checks, graph, history, ingest, integrity, movement, pairing,
+                              records, sketches, status)
 from gambit.sources.tables import Tables
 
 
@@ -251,3 +251,25 @@ def store_compaction(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     return (integrity.copy_counts(t.players, "players")
             .unionByName(integrity.copy_counts(t.matches, "matches")))
+
+
+def busiest_tournaments(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    return sketches.busiest_tournaments(Tables(spark, root).matches, k)
+
+
+def field_size_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    return sketches.field_size_quantiles(Tables(spark, root).players)
+
+
+def win_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return sketches.win_quantiles(t.players, t.matches)
+
+
+def distinct_player_names(spark: SparkSession, root: str) -> DataFrame:
+    return sketches.distinct_player_names(Tables(spark, root).players)
+
+
+def opponent_components(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return graph.opponent_components(t.players, t.matches)
