@@ -21,3 +21,14 @@ def materialize(df: DataFrame) -> DataFrame:
             context.setCheckpointDir(folder)
         return df.checkpoint(eager=True)
     return df.persist(StorageLevel.MEMORY_AND_DISK)
+
+
+def written(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` as a Parquet table at ``path`` and read it back.
+
+    Used between steps whose results must not be recomputed differently (a sampled
+    range partitioning, one round of an iteration): the read-back table has no
+    lineage and survives the loss of the executors that computed it.
+    """
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.parquet(path)

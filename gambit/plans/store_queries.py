@@ -8,8 +8,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gambit.operators import (checks, graph, history, ingest, integrity, movement, pairing,
-                              records, sketches, status)
+from gambit.operators import (arrival, checks, graph, history, ingest, integrity, movement,
+                              pairing, records, sketches, status)
 from gambit.sources.tables import Tables
 
 
@@ -273,3 +273,7 @@ def distinct_player_names(spark: SparkSession, root: str) -> DataFrame:
 def opponent_components(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     return graph.opponent_components(t.players, t.matches)
+
+
+def out_of_order_reports(spark: SparkSession, root: str) -> DataFrame:
+    return arrival.out_of_order_reports(Tables(spark, root).reports)
