@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from gambit.operators import (arrival, checks, graph, history, ingest, integrity, movement,
-                              pairing, records, sketches, status)
+                              pairing, records, rounds, sketches, status)
 from gambit.sources.tables import Tables
 
 
@@ -277,3 +277,7 @@ def opponent_components(spark: SparkSession, root: str) -> DataFrame:
 
 def out_of_order_reports(spark: SparkSession, root: str) -> DataFrame:
     return arrival.out_of_order_reports(Tables(spark, root).reports)
+
+
+def round_reconstruction(spark: SparkSession, root: str) -> DataFrame:
+    return rounds.round_reconstruction(Tables(spark, root).matches)
