@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from gambit.operators import (arrival, checks, graph, history, ingest, integrity, movement,
-                              pairing, records, rounds, sketches, status)
+                              pairing, records, rounds, sketches, status,
+                              strength)
 from gambit.sources.tables import Tables
 
 
@@ -281,3 +282,13 @@ def out_of_order_reports(spark: SparkSession, root: str) -> DataFrame:
 
 def round_reconstruction(spark: SparkSession, root: str) -> DataFrame:
     return rounds.round_reconstruction(Tables(spark, root).matches)
+
+
+def player_strength_model(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return strength.player_strength_model(t.players, t.matches)
+
+
+def result_prediction(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return strength.result_prediction(t.players, t.matches, t.reports)
