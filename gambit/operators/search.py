@@ -143,3 +143,30 @@ def feasibility(table: pa.Table) -> pa.Table:
                    (set(o or ()) for o in table.column("opponents").to_pylist())))
     tid = table.column("tournament_id")[0].as_py()
     return pa.table([[tid], [first_pairing(ids, met) is not None]], schema=FEASIBILITY_SCHEMA)
+
+
+REPAIR_SCHEMA = pa.schema([("tournament_id", pa.int64()), ("unit", pa.int64()),
+                           ("pair_no", pa.int64()), ("id1", pa.int64()), ("id2", pa.int64()),
+                           ("solved", pa.bool_())])
+REPAIR_DDL = "tournament_id long, unit long, pair_no long, id1 long, id2 long, solved boolean"
+
+
+def repair_unit(table: pa.Table) -> pa.Table:
+    """Grouped function: the first rematch-free pairing of a run of positions.
+
+    Input columns: tournament_id, unit, pos, id, opponents.  Players are taken in
+    position order with no bracket limits, so each takes the nearest partner it has
+    not met.  Pair numbers continue from the pairs below the run's first position.
+    """
+    rows = sorted(zip(table.column("pos").to_pylist(), table.column("id").to_pylist(),
+                      table.column("opponents").to_pylist()))
+    tid = table.column("tournament_id")[0].as_py()
+    unit = table.column("unit")[0].as_py()
+    pairs = first_pairing([r[1] for r in rows], {r[1]: set(r[2] or ()) for r in rows})
+    if pairs is None:
+        return pa.table([[tid], [unit], [None], [None], [None], [False]], schema=REPAIR_SCHEMA)
+    base = rows[0][0] // 2
+    return pa.table([[tid] * len(pairs), [unit] * len(pairs),
+                     [base + i + 1 for i in range(len(pairs))],
+                     [p[0] for p in pairs], [p[1] for p in pairs], [True] * len(pairs)],
+                    schema=REPAIR_SCHEMA)

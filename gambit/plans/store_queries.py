@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from gambit.operators import (arrival, checks, graph, history, ingest, integrity, movement,
-                              pairing, records, rounds, sketches, status,
-                              strength)
+                              pairing, records, repair, rounds, sketches,
+                              status, strength)
 from gambit.sources.tables import Tables
 
 
@@ -292,3 +292,8 @@ def player_strength_model(spark: SparkSession, root: str) -> DataFrame:
 def result_prediction(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     return strength.result_prediction(t.players, t.matches, t.reports)
+
+
+def repaired_pairings(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return repair.repaired_pairings(t.players, t.matches)
