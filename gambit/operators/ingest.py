@@ -174,11 +174,13 @@ def judge_purges(purge_requests: DataFrame, players: DataFrame, matches: DataFra
     scope = F.lower(F.trim(F.col("scope")))
     stored_players = players.groupBy(T).agg(F.count(F.lit(1)).alias("_player_rows"))
     stored_matches = matches.groupBy(T).agg(F.count(F.lit(1)).alias("_match_rows"))
-    per_t = Window.partitionBy(T)
+    # First purge of each kind per tournament: grouped minima joined back, so a
+    # tournament with many requests is combined map-side rather than in one task.
+    first_match_purge = (requests.where(scope == "matches").groupBy(T)
+                         .agg(F.min("seq").alias("_first_match_purge")))
     judged = (requests.withColumn("_scope", scope)
               .join(stored_players, T, "left").join(stored_matches, T, "left")
-              .withColumn("_first_match_purge", F.min(F.when(F.col("_scope") == "matches",
-                                                             F.col("seq"))).over(per_t)))
+              .join(first_match_purge, T, "left"))
     results_left = ((F.coalesce("_match_rows", F.lit(0)) > 0)
                     & (F.col("_first_match_purge").isNull()
                        | (F.col("_first_match_purge") > F.col("seq"))))
@@ -186,10 +188,10 @@ def judge_purges(purge_requests: DataFrame, players: DataFrame, matches: DataFra
               .when((F.col("_scope") == "players") & results_left, F.lit(HAS_RESULTS))
               .when(F.col("_scope") == "players", F.lit(DONE))
               .otherwise(F.lit(BAD_SCOPE)))
-    judged = (judged.withColumn("status", status)
-              .withColumn("_first_player_purge",
-                          F.min(F.when((F.col("_scope") == "players") & (F.col("status") == DONE),
-                                       F.col("seq"))).over(per_t)))
+    judged = judged.withColumn("status", status)
+    first_player_purge = (judged.where((F.col("_scope") == "players") & (F.col("status") == DONE))
+                          .groupBy(T).agg(F.min("seq").alias("_first_player_purge")))
+    judged = judged.join(first_player_purge, T, "left")
     removes_players = (F.col("_scope") == "players") & (F.col("seq") == F.col("_first_player_purge"))
     removes_matches = (F.col("_scope") == "matches") & (F.col("seq") == F.col("_first_match_purge"))
     return judged.select(
