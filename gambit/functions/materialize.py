@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 
@@ -10,16 +12,16 @@ def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once for all its readers.
 
     With ``spark.checkpoint.dir`` set (a folder every executor can reach) the result is
-    checkpointed there, so a lost executor does not replay the whole lineage.  Without
-    it the result is persisted to executor memory and disk.
+    written there as a Parquet table and read back, so a lost executor does not replay
+    the whole lineage.  A read-back table claims no partitioning, unlike a checkpoint,
+    whose recorded partitioning can disagree with the shuffle partition count of a
+    later plan (a streaming micro-batch keeps the count the stream started with).
+    Without the setting the result is persisted to executor memory and disk.
     """
     spark = df.sparkSession
     folder = spark.conf.get("spark.checkpoint.dir", None)
     if folder:
-        context = spark.sparkContext
-        if context.getCheckpointDir() is None:
-            context.setCheckpointDir(folder)
-        return df.checkpoint(eager=True)
+        return written(df, f"{folder.rstrip('/')}/cut-{uuid.uuid4().hex}")
     return df.persist(StorageLevel.MEMORY_AND_DISK)
 
 
