@@ -34,3 +34,15 @@ def written(df: DataFrame, path: str) -> DataFrame:
     """
     df.write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+def spread_groups(df: DataFrame, *keys: str) -> DataFrame:
+    """Hash-partition ``df`` by ``keys`` over ``spark.sql.shuffle.partitions`` tasks.
+
+    Placed before a grouped Python function whose input is small in bytes but costly
+    to compute (a pairing search): adaptive execution would otherwise merge the whole
+    input into a task or two.  The grouping that follows reuses this partitioning, so
+    it adds no shuffle.
+    """
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(parts, *keys)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from gambit import TOURNAMENT as T
 from gambit.functions.columns import count_where
+from gambit.functions.materialize import spread_groups
 from gambit.operators import search
 from gambit.operators.pairing import (FIRST_ROUND, PAIRED, Round, next_round_of,
                                       round_outcome)
@@ -92,7 +93,7 @@ def pairing_feasibility(players: DataFrame, matches: DataFrame) -> DataFrame:
              .agg(F.count(F.lit(1)).alias("players"),
                   F.max(F.coalesce(F.size("opponents"), F.lit(0))).alias("degree")))
     small = sizes.where(F.col("players") < 2 * F.col("degree") + 2).select(T)
-    searched = (per_player.join(small, T, "left_semi")
+    searched = (spread_groups(per_player.join(small, T, "left_semi"), T)
                 .groupBy(T).applyInArrow(search.feasibility, search.FEASIBILITY_DDL))
     status = round_outcome(rnd).where(F.col("status").isin(PAIRED, "no_valid_pairing"))
     return (status.select(T, F.col("status").alias("search_status"))

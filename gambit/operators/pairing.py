@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from gambit import TOURNAMENT as T
 from gambit.functions.columns import BYE_LABEL
-from gambit.functions.materialize import materialize
+from gambit.functions.materialize import materialize, spread_groups
 from gambit.functions.ordinal import ordinal
 from gambit.operators import search
 from gambit.operators.history import met_pairs
@@ -155,9 +155,9 @@ def pair_brackets_of(brackets: DataFrame, met: DataFrame) -> DataFrame:
                  .where(F.col("id") != F.col("opp"))
                  .join(open_positions.select(T, "id"), [T, "id"], "left_semi")
                  .groupBy(T, "id").agg(F.collect_list("opp").alias("opponents")))
-    searched = (open_positions.join(opponents, [T, "id"], "left")
-                .select(T, "segment", "pos", "id", "bracket_end", "opponents")
-                .groupBy(T, "segment")
+    to_search = (open_positions.join(opponents, [T, "id"], "left")
+                 .select(T, "segment", "pos", "id", "bracket_end", "opponents"))
+    searched = (spread_groups(to_search, T, "segment").groupBy(T, "segment")
                 .applyInArrow(search.search_tournament, search.SEARCH_DDL))
     failed = searched.where(~F.col("solved")).select(T).distinct()
     return (settled.unionByName(searched.where(F.col("solved")))

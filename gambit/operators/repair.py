@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gambit import TOURNAMENT as T
-from gambit.functions.materialize import materialize
+from gambit.functions.materialize import materialize, spread_groups
 from gambit.operators import search
 from gambit.operators.pairing import NO_VALID_PAIRING, Round, _segments, round_outcome
 
@@ -37,9 +37,10 @@ def _opponents(met: DataFrame, members: DataFrame) -> DataFrame:
 
 
 def _pair_units(members: DataFrame, opponents: DataFrame) -> DataFrame:
-    return (members.join(opponents, [T, "id"], "left")
-            .select(T, "unit", "pos", "id", "opponents")
-            .groupBy(T, "unit").applyInArrow(search.repair_unit, search.REPAIR_DDL))
+    rows = (members.join(opponents, [T, "id"], "left")
+            .select(T, "unit", "pos", "id", "opponents"))
+    return (spread_groups(rows, T, "unit").groupBy(T, "unit")
+            .applyInArrow(search.repair_unit, search.REPAIR_DDL))
 
 
 def repaired_pairings_of(rnd: Round) -> DataFrame:
