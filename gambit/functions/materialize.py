@@ -2,10 +2,16 @@
 
 from __future__ import annotations
 
+import functools
+import threading
 import uuid
+from contextlib import contextmanager
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+
+# Tables written by ``materialize`` inside the innermost open ``cut_scope`` of a thread.
+_open_scopes = threading.local()
 
 
 def materialize(df: DataFrame) -> DataFrame:
@@ -21,10 +27,50 @@ def materialize(df: DataFrame) -> DataFrame:
     spark = df.sparkSession
     folder = spark.conf.get("spark.checkpoint.dir", None)
     if folder:
-        return written(df, f"{folder.rstrip('/')}/cut-{uuid.uuid4().hex}")
+        path = f"{folder.rstrip('/')}/cut-{uuid.uuid4().hex}"
+        scopes = getattr(_open_scopes, "stack", None)
+        if scopes:
+            scopes[-1].append((spark, path))
+        return written(df, path)
     return df.persist(StorageLevel.MEMORY_AND_DISK)
 
 
+@contextmanager
+def cut_scope():
+    """Delete, on leaving, the tables ``materialize`` wrote inside the block.
+
+    For jobs whose results are written before the block ends (a published snapshot),
+    so a long-running stream does not leave one set of intermediate tables per
+    micro-batch.  Only folders created here, in this run, are removed.
+    """
+    stack = getattr(_open_scopes, "stack", None)
+    if stack is None:
+        stack = _open_scopes.stack = []
+    made: list[tuple[SparkSession, str]] = []
+    stack.append(made)
+    try:
+        yield
+    finally:
+        stack.pop()
+        for spark, path in made:
+            _remove(spark, path)
+
+
+def _remove(spark: SparkSession, path: str) -> None:
+    jvm = spark.sparkContext._jvm
+    target = jvm.org.apache.hadoop.fs.Path(path)
+    target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(target, True)
+
+
+def cleans_cuts(job):
+    """Run ``job`` inside a ``cut_scope``: for functions that write all they produce."""
+    @functools.wraps(job)
+    def run(*args, **kwargs):
+        with cut_scope():
+            return job(*args, **kwargs)
+    return run
+
+
 def written(df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` as a Parquet table at ``path`` and read it back.
 

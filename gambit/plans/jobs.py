@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gambit import TOURNAMENT as T
-from gambit.functions.materialize import materialize
+from gambit.functions.materialize import cleans_cuts, materialize
 from gambit.operators import ingest, integrity, pairing, records
 from gambit.sources.schemas import ID_MARKS, TABLES
 from gambit.sources.snapshots import Snapshot, SnapshotStore, batch_key
@@ -28,6 +28,7 @@ def _marks_after(marks: DataFrame, new_ids: DataFrame, column: str) -> DataFrame
             .select(*[f.name for f in ID_MARKS.fields]))
 
 
+@cleans_cuts
 def registration_intake_job(spark: SparkSession, store: SnapshotStore,
                             registrations: DataFrame) -> Snapshot:
     """Append a sign-up batch to the player store and advance the player id marks."""
@@ -44,6 +45,7 @@ def registration_intake_job(spark: SparkSession, store: SnapshotStore,
                          replace={"id_marks": _marks_after(marks, new_players, "last_player_id")})
 
 
+@cleans_cuts
 def report_intake_job(spark: SparkSession, store: SnapshotStore, reports: DataFrame) -> Snapshot:
     """Judge a report batch, append accepted results, set bye flags, quarantine the rest."""
     key = batch_key("reports", reports)
@@ -63,6 +65,7 @@ def report_intake_job(spark: SparkSession, store: SnapshotStore, reports: DataFr
                                   "id_marks": _marks_after(marks, new_matches, "last_match_id")})
 
 
+@cleans_cuts
 def purge_intake_job(spark: SparkSession, store: SnapshotStore, requests: DataFrame) -> Snapshot:
     """Delete all results or all players of the requested tournaments.
 
@@ -86,6 +89,7 @@ def clustered(df: DataFrame) -> DataFrame:
     return df.repartitionByRange(T, "id").sortWithinPartitions(T, "id")
 
 
+@cleans_cuts
 def store_compaction_job(spark: SparkSession, store: SnapshotStore) -> Snapshot:
     """Rewrite players and matches without exact repeats, clustered by tournament."""
     snap = store.current()
@@ -98,6 +102,7 @@ def store_compaction_job(spark: SparkSession, store: SnapshotStore) -> Snapshot:
                                   "compaction": counts})
 
 
+@cleans_cuts
 def standings_publish_job(spark: SparkSession, store: SnapshotStore) -> Snapshot:
     """Write the standings of the current snapshot, replacing the previous table whole."""
     snap = store.current()
@@ -106,6 +111,7 @@ def standings_publish_job(spark: SparkSession, store: SnapshotStore) -> Snapshot
                          replace={"standings": table})
 
 
+@cleans_cuts
 def store_audit_job(spark: SparkSession, store: SnapshotStore) -> Snapshot:
     """Write the integrity audit next to the snapshot it checked."""
     snap = store.current()
@@ -113,6 +119,7 @@ def store_audit_job(spark: SparkSession, store: SnapshotStore) -> Snapshot:
     return store.publish(f"audit@{snap.version}", based_on=snap, replace={"audit": audit})
 
 
+@cleans_cuts
 def next_round_job(spark: SparkSession, store: SnapshotStore,
                    seed: int = pairing.DEFAULT_SEED) -> Snapshot:
     """Write the next round's pairings and a status row for every tournament."""
@@ -125,6 +132,7 @@ def next_round_job(spark: SparkSession, store: SnapshotStore,
                                   "next_round": rows})
 
 
+@cleans_cuts
 def report_then_pair_job(spark: SparkSession, store: SnapshotStore,
                          reports: DataFrame) -> Snapshot:
     """Round turnover: take in a report batch, publish, then pair from the new store."""

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from gambit import TOURNAMENT as T
-from gambit.functions.materialize import materialize
+from gambit.functions.materialize import cleans_cuts, materialize
 from gambit.operators import ingest, pairing, records
 from gambit.operators.status import round_status
 from gambit.plans.jobs import _marks_after
@@ -46,6 +46,7 @@ def _unseen(batch: DataFrame, store: SnapshotStore, log: str, snap) -> DataFrame
     return batch
 
 
+@cleans_cuts
 def apply_registrations(store: SnapshotStore, batch: DataFrame, key: str) -> None:
     """One micro-batch of sign-ups: new ids in arrival order, players appended."""
     if store.published_batch(key) is not None:
@@ -79,6 +80,7 @@ def _round_status(players: DataFrame, matches: DataFrame) -> DataFrame:
 LIVE_TABLES = {"live_standings": _standings, "live_round_status": _round_status}
 
 
+@cleans_cuts
 def apply_reports(store: SnapshotStore, batch: DataFrame, key: str) -> None:
     """One micro-batch of reports: judged in arrival order, results appended, bye
     flags set, refused rows quarantined, live tables of touched tournaments refreshed.
@@ -117,6 +119,7 @@ def apply_reports(store: SnapshotStore, batch: DataFrame, key: str) -> None:
                            **live})
 
 
+@cleans_cuts
 def apply_counts(store: SnapshotStore, counts: DataFrame, key: str) -> None:
     """One micro-batch of running sign-up counts (update mode): replace those rows."""
     if store.published_batch(key) is not None:

@@ -80,3 +80,15 @@ def test_compaction_round_trip(spark):
     counts = {r.source: r for r in store.read("compaction", snap).collect()}
     assert counts["players"].rows_before == t.players.count()
     assert counts["matches"].rows_after == t.matches.distinct().count()
+
+
+def test_jobs_remove_their_intermediate_tables(spark):
+    import glob
+    import os
+    folder = spark.conf.get("spark.checkpoint.dir")
+    before = set(glob.glob(os.path.join(folder, "cut-*")))
+    store = new_store(spark)
+    t = Tables(spark, data_dir("odd"))
+    jobs.report_then_pair_job(spark, store, t.reports)
+    assert set(glob.glob(os.path.join(folder, "cut-*"))) == before
+    assert store.current().version == 2
