@@ -70,7 +70,9 @@ def fit_strengths(players: DataFrame, matches: DataFrame, max_passes: int = 500)
         own = current.select(T, "id", F.col("theta").alias("own"))
         other = current.select(T, F.col("id").alias("opponent"), F.col("theta").alias("other"))
         p = F.lit(1.0) / (F.lit(1.0) + F.exp(F.col("other") - F.col("own")))
-        fit = (sides.join(own, [T, "id"]).join(other, [T, "opponent"])
+        # Opponent first: the games then arrive partitioned by player for the last
+        # join, and the aggregation reuses that partitioning instead of reshuffling.
+        fit = (sides.join(other, [T, "opponent"]).join(own, [T, "id"])
                .groupBy(T, "id").agg(F.sum(p).alias("expected"), F.sum(p * (1 - p)).alias("spread")))
         ref = F.lit(1.0) / (F.lit(1.0) + F.exp(-F.col("theta")))
         expected = F.coalesce("expected", F.lit(0.0)) + 2 * ref
