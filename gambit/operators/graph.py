@@ -71,7 +71,8 @@ def opponent_components(players: DataFrame, matches: DataFrame,
     for n in range(1, max_rounds + 1):
         stretched = _round_table(_large_star(edges), f"{folder}/round-{n}-large")
         settled = _round_table(_small_star(stretched), f"{folder}/round-{n}-small")
-        if settled.exceptAll(edges).isEmpty() and edges.exceptAll(settled).isEmpty():
+        # Both edge sets are distinct, so equal sizes and inclusion mean equality.
+        if settled.count() == edges.count() and settled.exceptAll(edges).isEmpty():
             break
         edges = settled
     else:
