@@ -142,7 +142,8 @@ def combined(parts: list[np.ndarray]) -> pa.RecordBatch:
     """
     rows = np.concatenate(parts, axis=1)
     bucket, block, doc, _, first, _ = rows
-    rows = rows[:, np.lexsort((first, doc, block, bucket))]
+    order = np.lexsort((first, doc, block, bucket))
+    rows = rows[:, order]
     bucket, block = rows[0], rows[1]
     new_bucket = np.concatenate([[True], bucket[1:] != bucket[:-1]])
     new_block = new_bucket | np.concatenate([[True], block[1:] != block[:-1]])
@@ -154,7 +155,10 @@ def combined(parts: list[np.ndarray]) -> pa.RecordBatch:
     state[~new_block] = REPEATED
     away = state >= REPEATED
     bucket[away] = mix(rows[2, away].view(np.uint64), rows[4, away].astype(np.uint64)).view(np.int64)
-    return pa.RecordBatch.from_arrays([pa.array(c).cast(t.type) for c, t in zip([*rows, state], BLOCK_ARROW, strict=True)], schema=BLOCK_ARROW)
+    # Back in document order, in which neighbouring rows are alike and take less room in a shuffle.
+    back = np.argsort(order)
+    columns = [*rows[:, back], state[back]]
+    return pa.RecordBatch.from_arrays([pa.array(c).cast(t.type) for c, t in zip(columns, BLOCK_ARROW, strict=True)], schema=BLOCK_ARROW)
 
 
 def _emit(made: Iterator[np.ndarray]) -> Iterator[pa.RecordBatch]:
