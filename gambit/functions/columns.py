@@ -36,3 +36,15 @@ def high_id(a: str, b: str) -> Column:
 
 def zero_if_null(column: str) -> Column:
     return F.coalesce(F.col(column), F.lit(0)).cast("long").alias(column)
+
+
+def both_sides(df, keys, left: str, right: str, names: tuple[str, str], **marks):
+    """Every row twice: ``left`` and ``right`` as ``names``, then the other way round.
+
+    ``marks`` adds columns with one value for each direction.  One pass over the rows
+    produces both, so the input is computed once and no union claims a partitioning.
+    """
+    sides = [F.struct(F.col(a).alias(names[0]), F.col(b).alias(names[1]),
+                      *[F.lit(values[n]).alias(name) for name, values in marks.items()])
+             for n, (a, b) in enumerate(((left, right), (right, left)))]
+    return df.select(*keys, F.explode(F.array(*sides)).alias("_side")).select(*keys, "_side.*")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gambit import TOURNAMENT as T
-from gambit.functions.columns import count_where
+from gambit.functions.columns import both_sides, count_where
 from gambit.functions.materialize import spread_groups
 from gambit.operators import search
 from gambit.operators.pairing import (FIRST_ROUND, PAIRED, Round, next_round_of,
@@ -81,10 +81,7 @@ def pairing_feasibility(players: DataFrame, matches: DataFrame) -> DataFrame:
     """
     rnd = Round(players, matches)
     field = rnd.field().select(T, "id")
-    opponents = (rnd.met.where(F.col("lo") != F.col("hi"))
-                 .select(T, F.col("lo").alias("id"), F.col("hi").alias("opp"))
-                 .unionByName(rnd.met.where(F.col("lo") != F.col("hi"))
-                              .select(T, F.col("hi").alias("id"), F.col("lo").alias("opp")))
+    opponents = (both_sides(rnd.met.where(F.col("lo") != F.col("hi")), [T], "lo", "hi", ("id", "opp"))
                  .join(field, [T, "id"], "left_semi")
                  .join(field.select(T, F.col("id").alias("opp")), [T, "opp"], "left_semi")
                  .groupBy(T, "id").agg(F.collect_list("opp").alias("opponents")))

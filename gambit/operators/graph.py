@@ -12,10 +12,13 @@ which cuts the lineage and lets a lost executor resume from the last round.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gambit import TOURNAMENT as T
+from gambit.functions.columns import both_sides
 from gambit.operators.history import directed_games
 from gambit.operators.records import registered_players
 from gambit.session import work_folder
@@ -31,9 +34,7 @@ def game_links(players: DataFrame, matches: DataFrame) -> DataFrame:
 
 def _undirected(pairs: DataFrame) -> DataFrame:
     """Both directions of (tournament_id, u, v) edges, without loops or repeats."""
-    pairs = pairs.where(F.col("u") != F.col("v"))
-    return (pairs.union(pairs.select(T, F.col("v").alias("u"), F.col("u").alias("v")))
-            .distinct())
+    return both_sides(pairs.where(F.col("u") != F.col("v")), [T], "u", "v", ("u", "v")).distinct()
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
@@ -56,8 +57,7 @@ def _round_table(edges: DataFrame, path: str) -> DataFrame:
     return edges.sparkSession.read.parquet(path)
 
 
-def opponent_components(players: DataFrame, matches: DataFrame,
-                        max_rounds: int = 200) -> DataFrame:
+def opponent_components(players: DataFrame, matches: DataFrame) -> DataFrame:
     """Each player's component (smallest id in it) and the component's size.
 
     Rounds of one large-star and one small-star run until a round leaves the edges
@@ -68,15 +68,13 @@ def opponent_components(players: DataFrame, matches: DataFrame,
     links = game_links(players, matches).select(T, F.col("id").alias("u"),
                                                 F.col("opponent").alias("v"))
     edges = _round_table(_undirected(links), f"{folder}/round-0")
-    for n in range(1, max_rounds + 1):
+    for n in count(1):
         stretched = _round_table(_large_star(edges), f"{folder}/round-{n}-large")
         settled = _round_table(_small_star(stretched), f"{folder}/round-{n}-small")
         # Both edge sets are distinct, so equal sizes and inclusion mean equality.
         if settled.count() == edges.count() and settled.exceptAll(edges).isEmpty():
             break
         edges = settled
-    else:
-        raise RuntimeError(f"components did not settle in {max_rounds} rounds")
     centre = edges.groupBy(T, "u").agg(F.min("v").alias("low"))
     labels = (registered_players(players).select(T, "id")
               .join(centre.withColumnRenamed("u", "id"), [T, "id"], "left")

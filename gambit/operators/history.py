@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gambit import TOURNAMENT as T
-from gambit.functions.columns import count_where, high_id, low_id
+from gambit.functions.columns import both_sides, count_where, high_id, low_id
 from gambit.operators.records import RECORDS_CTES, match_rows, registered_players
 
 
@@ -45,9 +45,7 @@ def recorded_rematches(matches: DataFrame) -> DataFrame:
 
 def directed_games(matches: DataFrame) -> DataFrame:
     """Both directions of every game: (tournament_id, id, opponent)."""
-    g = games(matches)
-    return (g.select(T, F.col("winner_pid").alias("id"), F.col("loser_pid").alias("opponent"))
-            .union(g.select(T, F.col("loser_pid").alias("id"), F.col("winner_pid").alias("opponent"))))
+    return both_sides(games(matches), [T], "winner_pid", "loser_pid", ("id", "opponent"))
 
 
 def opponents_met(players: DataFrame, matches: DataFrame) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gambit import TOURNAMENT as T
-from gambit.functions.columns import BYE_LABEL
+from gambit.functions.columns import BYE_LABEL, both_sides
 from gambit.functions.materialize import materialize, spread_groups
 from gambit.functions.ordinal import ordinal
 from gambit.operators import search
@@ -42,7 +42,7 @@ class Round:
         self.table = materialize(player_table(players, matches))
         self.status = round_status_from(self.table)
         self.bye = select_bye_from(self.table, self.status)
-        self.met = met_pairs(matches)
+        self.met = materialize(met_pairs(matches))
         self._brackets: DataFrame | None = None
         self._pairs: DataFrame | None = None
 
@@ -150,8 +150,7 @@ def pair_brackets_of(brackets: DataFrame, met: DataFrame) -> DataFrame:
                        F.lit(True).alias("solved")))
     open_positions = (placed.join(search_from, [T, "segment"])
                       .where(F.col("pos") >= F.col("search_from")))
-    opponents = (met.select(T, F.col("lo").alias("id"), F.col("hi").alias("opp"))
-                 .union(met.select(T, F.col("hi").alias("id"), F.col("lo").alias("opp")))
+    opponents = (both_sides(met, [T], "lo", "hi", ("id", "opp"))
                  .where(F.col("id") != F.col("opp"))
                  .join(open_positions.select(T, "id"), [T, "id"], "left_semi")
                  .groupBy(T, "id").agg(F.collect_list("opp").alias("opponents")))

@@ -8,7 +8,7 @@ count once when repeated exactly; rows that differ all count, even under one mat
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gambit import TOURNAMENT as T
@@ -95,7 +95,10 @@ def leaders_top_k(players: DataFrame, matches: DataFrame, k: int = 3) -> DataFra
     """The first ``k`` places of each tournament's standings."""
     if k < 1:
         raise ValueError("k must be a positive integer")
-    return standings(players, matches).where(F.col("place") <= k)
+    best = Window.partitionBy(T).orderBy(F.desc("wins"), "id")
+    return (player_table(players, matches).withColumn("place", F.row_number().over(best))
+            .where(F.col("place") <= k)
+            .select(T, F.col("place").cast("long").alias("place"), "id", "name", "wins", "matches"))
 
 
 def players_with_wins(players: DataFrame, matches: DataFrame, k: int = 1) -> DataFrame:

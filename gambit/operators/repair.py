@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gambit import TOURNAMENT as T
+from gambit.functions.columns import both_sides
 from gambit.functions.materialize import materialize, spread_groups
 from gambit.operators import search
 from gambit.operators.pairing import NO_VALID_PAIRING, Round, _segments, round_outcome
@@ -29,9 +30,7 @@ UNPAIRABLE = "no_rematch_free_pairing"
 
 
 def _opponents(met: DataFrame, members: DataFrame) -> DataFrame:
-    both = (met.select(T, F.col("lo").alias("id"), F.col("hi").alias("opp"))
-            .union(met.select(T, F.col("hi").alias("id"), F.col("lo").alias("opp")))
-            .where(F.col("id") != F.col("opp")))
+    both = both_sides(met, [T], "lo", "hi", ("id", "opp")).where(F.col("id") != F.col("opp"))
     return (both.join(members.select(T, "id"), [T, "id"], "left_semi")
             .groupBy(T, "id").agg(F.collect_list("opp").alias("opponents")))
 

@@ -15,6 +15,8 @@ no tournament is handled in one task; each pass is written as a table under
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -27,15 +29,14 @@ from gambit.session import work_folder
 def _sides(results: DataFrame) -> DataFrame:
     """(tournament_id, row, player, place): place is the result's position in the
     player's history; a self-match counts once, a NULL side not at all."""
-    sides = (results.select(T, "row", "id", F.col("winner_pid").alias("player"))
-             .union(results.select(T, "row", "id", F.col("loser_pid").alias("player")))
-             .where(F.col("player").isNotNull()).distinct())
-    history = Window.partitionBy(T, "player").orderBy(F.col("id").asc_nulls_last(), "row")
+    players = F.array_distinct(F.array("winner_pid", "loser_pid"))
+    sides = (results.select("*", F.explode(players).alias("player")).where(F.col("player").isNotNull()))
+    history = Window.partitionBy(T, "player").orderBy(F.col("id").asc_nulls_last(), "winner_pid", "loser_pid")
     return (sides.withColumn("place", F.row_number().over(history))
             .withColumn("previous", F.lag("row").over(history)))
 
 
-def round_reconstruction(matches: DataFrame, max_passes: int = 1000) -> DataFrame:
+def round_reconstruction(matches: DataFrame) -> DataFrame:
     """Each distinct result with the round it was played in.
 
     Columns: tournament_id, id, winner_pid, loser_pid, round, and ``in_step`` (true
@@ -52,7 +53,7 @@ def round_reconstruction(matches: DataFrame, max_passes: int = 1000) -> DataFram
     rounds = written(sides.groupBy("row").agg(F.max("place").alias("round"),
                                               F.min("place").alias("low")),
                      f"{folder}/pass-0")
-    for n in range(1, max_passes + 1):
+    for n in count(1):
         pushed = (links.join(rounds.select(F.col("row").alias("previous"),
                                            F.col("round").alias("before")), "previous")
                   .groupBy("row").agg((F.max("before") + 1).alias("floor")))
@@ -63,8 +64,6 @@ def round_reconstruction(matches: DataFrame, max_passes: int = 1000) -> DataFram
         rounds = step.drop("moved")
         if step.where(F.col("moved")).isEmpty():
             break
-    else:
-        raise RuntimeError(f"rounds did not settle in {max_passes} passes")
     return (results.join(rounds, "row", "left")
             .select(T, "id", "winner_pid", "loser_pid", F.col("round").cast("long"),
                     (F.col("round").isNotNull() & (F.col("low") == F.col("round")))

@@ -16,7 +16,7 @@ from gambit.operators.records import match_rows, win_counts
 # Rank error of percentile_approx is about 1 / accuracy of the group size.
 QUANTILE_ACCURACY = 100_000
 # Relative standard deviation asked of the distinct-name estimate (2% allowed).
-NAME_RSD = 0.004
+NAME_SKETCH_BITS = 16
 
 
 def busiest_tournaments(matches: DataFrame, k: int = 10) -> DataFrame:
@@ -57,7 +57,7 @@ def win_quantiles(players: DataFrame, matches: DataFrame) -> DataFrame:
 
 def distinct_player_names(players: DataFrame) -> DataFrame:
     """Estimated number of different stored names, and the exact non-null name rows."""
-    return players.agg(F.approx_count_distinct("name", NAME_RSD).cast("long").alias("names"),
+    return players.agg(F.hll_sketch_estimate(F.hll_sketch_agg("name", NAME_SKETCH_BITS)).alias("names"),
                        F.count("name").alias("rows"))
 
 

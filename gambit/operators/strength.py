@@ -24,10 +24,13 @@ so the plan stays one pass deep and a lost executor does not replay earlier pass
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gambit import TOURNAMENT as T
+from gambit.functions.columns import both_sides
 from gambit.functions.materialize import written
 from gambit.operators.history import games
 from gambit.operators.records import registered_players
@@ -46,16 +49,12 @@ def rated_games(players: DataFrame, matches: DataFrame) -> DataFrame:
     """(tournament_id, id, opponent, won) for both sides of every game between
     registered players; byes, self-matches and unregistered ids are left out."""
     known = registered_players(players).select(T, "id")
-    g = games(matches)
-    sides = (g.select(T, F.col("winner_pid").alias("id"), F.col("loser_pid").alias("opponent"),
-                      F.lit(1).alias("won"))
-             .union(g.select(T, F.col("loser_pid").alias("id"),
-                             F.col("winner_pid").alias("opponent"), F.lit(0).alias("won"))))
+    sides = both_sides(games(matches), [T], "winner_pid", "loser_pid", ("id", "opponent"), won=(1, 0))
     return (sides.join(known, [T, "id"], "left_semi")
             .join(known.select(T, F.col("id").alias("opponent")), [T, "opponent"], "left_semi"))
 
 
-def fit_strengths(players: DataFrame, matches: DataFrame, max_passes: int = 500) -> DataFrame:
+def fit_strengths(players: DataFrame, matches: DataFrame) -> DataFrame:
     """(tournament_id, id, games, wins, strength) for every registered player."""
     spark = players.sparkSession
     folder = work_folder(spark, "strength")
@@ -66,7 +65,7 @@ def fit_strengths(players: DataFrame, matches: DataFrame, max_passes: int = 500)
               .select(T, "id", F.coalesce("games", F.lit(0)).cast("long").alias("games"),
                       F.coalesce("wins", F.lit(0)).cast("long").alias("wins")))
     current = written(totals.withColumn("theta", F.lit(0.0)), f"{folder}/pass-0")
-    for n in range(1, max_passes + 1):
+    for n in count(1):
         own = current.select(T, "id", F.col("theta").alias("own"))
         other = current.select(T, F.col("id").alias("opponent"), F.col("theta").alias("other"))
         p = F.lit(1.0) / (F.lit(1.0) + F.exp(F.col("other") - F.col("own")))
@@ -87,8 +86,6 @@ def fit_strengths(players: DataFrame, matches: DataFrame, max_passes: int = 500)
         current = passed.drop("moved")
         if passed.where(F.col("moved") > TOLERANCE).isEmpty():
             break
-    else:
-        raise RuntimeError(f"strengths did not settle in {max_passes} passes")
     current = current.select(T, "id", "games", "wins", F.exp("theta").alias("strength"))
     return current
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from gambit.operators import (arrival, checks, graph, history, ingest, integrity, movement,
-                              pairing, records, repair, rounds, sketches,
+                              pairing, played, records, repair, rounds, sketches,
                               status, strength)
 from gambit.sources.tables import Tables
 
@@ -297,3 +297,18 @@ def result_prediction(spark: SparkSession, root: str) -> DataFrame:
 def repaired_pairings(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     return repair.repaired_pairings(t.players, t.matches)
+
+
+def bye_history(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return played.bye_history(t.players, t.matches, t.match_times)
+
+
+def round_pairing_audit(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return played.round_pairing_audit(t.players, t.matches, t.match_times)
+
+
+def tiebreak_standings(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return played.tiebreak_standings(t.players, t.matches)

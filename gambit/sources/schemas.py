@@ -23,6 +23,8 @@ REPORTS = _schema(("tournament_id", LongType()), ("seq", LongType()),
                   ("received_at", TimestampType()))
 PURGE_REQUESTS = _schema(("tournament_id", LongType()), ("seq", LongType()),
                          ("scope", StringType()), ("requested_at", TimestampType()))
+MATCH_TIMES = _schema(("tournament_id", LongType()), ("match_id", LongType()),
+                      ("played_at", TimestampType()))
 
 TABLES = {
     "tournaments": TOURNAMENTS,
@@ -32,4 +34,5 @@ TABLES = {
     "registrations": REGISTRATIONS,
     "reports": REPORTS,
     "purge_requests": PURGE_REQUESTS,
+    "match_times": MATCH_TIMES,
 }

@@ -3,7 +3,7 @@
 Each stream reads its table with ``readStream`` and a declared schema and hands every
 micro-batch to ``foreachBatch``.  A micro-batch is applied like a batch job on the
 current snapshot and published as the next snapshot under the key
-``<stream>:<epoch>``; the stream's checkpoint keeps source progress.  When a restarted
+``<stream>:<query id>:<epoch>``; the stream's checkpoint keeps source progress.  When a restarted
 query replays an epoch whose snapshot was already published, the epoch is skipped, and
 rows repeated with a seq already taken in are dropped against the store's log, so
 restarts neither lose nor repeat rows.
@@ -31,12 +31,11 @@ from gambit.sources.snapshots import SnapshotStore
 
 def read_stream(spark: SparkSession, folder: str, table: str,
                 files_per_trigger: int | None = None) -> DataFrame:
-    """Stream the Parquet files of one table (``<table>*.parquet``) in ``folder``."""
-    reader = (spark.readStream.schema(TABLES[table])
-              .option("pathGlobFilter", f"{table}*.parquet"))
+    """Stream one table in ``folder``: all files and folders named ``<table>*.parquet``."""
+    reader = spark.readStream.schema(TABLES[table])
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder.rstrip('/')}/{table}*.parquet")
 
 
 def _unseen(batch: DataFrame, store: SnapshotStore, log: str, snap) -> DataFrame:
@@ -131,12 +130,22 @@ def apply_counts(store: SnapshotStore, counts: DataFrame, key: str) -> None:
                                                     fresh.select(T))})
 
 
+def _batch_name(batch: DataFrame, stream: str, epoch: int) -> str:
+    """Names a micro-batch by its query's id, which lives as long as the checkpoint.
+
+    A new checkpoint counts its epochs from 0 again; its batches must not pass for those
+    of an earlier query on the same store.
+    """
+    query = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+    return f"{stream}:{query}:{epoch}"
+
+
 def start_stream(stream: DataFrame, store: SnapshotStore, checkpoint: str, name: str,
                  apply, output_mode: str = "append", once: bool = True) -> StreamingQuery:
     """Start a query that applies every micro-batch to ``store`` under ``name``."""
     writer = (stream.writeStream.outputMode(output_mode)
               .option("checkpointLocation", checkpoint)
-              .foreachBatch(lambda df, epoch: apply(store, df, f"{name}:{epoch}")))
+              .foreachBatch(lambda df, epoch: apply(store, df, _batch_name(df, name, epoch))))
     if once:
         writer = writer.trigger(availableNow=True)
     return writer.start()

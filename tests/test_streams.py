@@ -104,3 +104,24 @@ STREAM_CASES = [
 def test_stream_query_matches_reference_sql(spark, query, sql):
     root = data_dir("odd")
     assert_same(query(spark, root), duck(root), sql)
+
+
+def test_tables_stored_as_folders_are_streamed_whole(spark, scratch_dir):
+    single = data_dir("sf0.001")
+    root = os.path.join(scratch_dir, "folders")
+    for name in os.listdir(single):
+        table = name.removesuffix(".parquet")
+        if table in ("tournaments", "players", "matches", "id_marks", "registrations"):
+            spark.read.parquet(os.path.join(single, name)).repartition(3).write.parquet(os.path.join(root, name))
+    assert rows(sq.live_player_count_stream(spark, root)) == rows(sq.live_player_count_stream(spark, single))
+    assert sq.registration_stream(spark, root).count() == sq.registration_stream(spark, single).count()
+
+
+def test_a_new_checkpoint_on_an_old_store_loses_nothing(spark, scratch_dir):
+    store = SnapshotStore(spark, os.path.join(scratch_dir, "kept-store"), base=data_dir("sf0.001"))
+    sign_ups = Tables(spark, data_dir("sf0.001")).registrations.dropDuplicates(["tournament_id", "seq"])
+    for n in (0, 1):
+        source = os.path.join(scratch_dir, f"half-{n}")
+        sign_ups.where(F.col("seq") % 2 == n).write.parquet(os.path.join(source, "registrations.parquet"))
+        intake.registration_stream(spark, source, store, os.path.join(scratch_dir, f"checkpoint-{n}")).awaitTermination()
+    assert store.read("registered").count() == sign_ups.count()
