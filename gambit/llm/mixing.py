@@ -85,7 +85,7 @@ def mix(docs: DataFrame, weights: Sequence[float] = WEIGHTS, total_share: float
               .withColumn("from_word", F.greatest(F.lit(0), F.col("block") * block - F.col("start")))
               .withColumn("n_words", F.least("size", (F.col("block") + 1) * block - F.col("start")) - F.col("from_word")))
 
-    mixed = pieces.alias("p").join(schedule(targets, bits, block, max_passes).alias("s"),
+    mixed = pieces.hint("merge").alias("p").join(schedule(targets, bits, block, max_passes).alias("s"),
                                    F.col("p.source").eqNullSafe(F.col("s.source")) & (F.col("p.block") == F.col("s.block")))
     return (sized.alias("d").join(targets.alias("t"), F.col("d.source").eqNullSafe(F.col("t.source")))
             .select("d.doc_id", "d.row_id", "d.size", "t.source_size", "t.target"),
@@ -112,7 +112,8 @@ def schedule(targets: DataFrame, bits: int, block: int, max_passes: float = 2.0)
     stretches = (slots.groupBy("source", "stretch").agg(F.count("*").alias("n"))
                  .select("source", "stretch", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before")))
     within = F.row_number().over(Window.partitionBy("source", "stretch").orderBy("slot"))
-    ranked = (slots.withColumn("within", within).alias("a")
+    # Merge joins: what explode() makes is far larger than its estimate, too large to broadcast.
+    ranked = (slots.withColumn("within", within).hint("merge").alias("a")
               .join(stretches.alias("b"), F.col("a.source").eqNullSafe(F.col("b.source")) & (F.col("a.stretch") == F.col("b.stretch")))
               .select("slot", "a.source", "blocks", (F.col("before") + F.col("within") - 1).alias("rank")))
     return (ranked.where(F.col("rank") < max_passes * F.col("blocks"))
