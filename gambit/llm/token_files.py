@@ -35,9 +35,12 @@ from gambit.llm.tables import read_table
 from gambit.session import work_folder
 
 BATCH = 64
-CACHED_PIECES = 300_000
+CACHED_PIECES = 600_000
+#: Documents encoded together.
+TOGETHER = 128
 #: A space belongs to the word after it: before it, a byte-level tokenizer always splits.
 BEFORE_SPACE = re.compile(r"(?<=\S)(?= )|(?= \S)")
+SPACE = "\u0120"  # how byte-level vocabularies write a space
 ODD_SPACE = re.compile(r"\s (?:\s|$)")
 
 
@@ -53,7 +56,9 @@ class PieceEncoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.type = np.dtype(np.uint16 if self.tokenizer.get_vocab_size() <= 1 << 16 else np.uint32)
         self.added = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.known: dict[str, bytes] = {}
+        self.known: dict[str, bytes] = {}  # ids of a word after a space
+        self.spaced = np.zeros(self.tokenizer.get_vocab_size(), bool)
+        self.spaced[[n for token, n in self.tokenizer.get_vocab().items() if token.startswith(SPACE)]] = True
         self.by_piece = self._splits_at_spaces()
 
     def _splits_at_spaces(self) -> bool:
@@ -66,21 +71,38 @@ class PieceEncoder:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(e.ids, self.type).tobytes() for e in found]
 
-    def encode(self, text: str) -> bytes:
+    def _pieces(self, text: str) -> list[str]:
+        """The start of a text, then its other pieces without the space that each begins with."""
         if not self.by_piece or any(token in text for token in self.added):
-            return self._whole([text])[0]
+            return [text]
         if ODD_SPACE.search(text):
-            pieces = BEFORE_SPACE.split(text)
-        else:
-            first, *rest = text.split(" ")
-            pieces = [first, *[" " + word for word in rest]]
+            first, *rest = BEFORE_SPACE.split(text)
+            return [first, *[piece[1:] for piece in rest]]
+        return text.split(" ")
+
+    def _learn(self, words: set[str]) -> None:
+        """Encode new words as one text: each starts with the token that has its space."""
+        plain = [w for w in words if w and " " not in w and not w[0].isspace() and not w[-1].isspace()]
+        odd = list(words.difference(plain))
+        self.known.update(zip(odd, self._whole([" " + w for w in odd]), strict=True))
+        if plain:
+            ids, = self._whole([" " + " ".join(plain)])
+            size = self.type.itemsize
+            starts = (np.flatnonzero(self.spaced[np.frombuffer(ids, self.type)]) * size).tolist()
+            cuts = zip(starts, [*starts[1:], len(ids)], strict=True)
+            self.known.update(zip(plain, [ids[a:b] for a, b in cuts], strict=True))
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """Ids of some texts; their new words go to the tokenizer together."""
+        split = [self._pieces(text) for text in texts]
+        starts = self._whole([pieces.pop(0) for pieces in split])
+        new = set().union(*split).difference(self.known)
+        if len(self.known) + len(new) > CACHED_PIECES:
+            self.known.clear()
+            new = set().union(*split)
+        self._learn(new)
         known = self.known
-        new = list({piece for piece in pieces if piece not in known})
-        if len(known) + len(new) > CACHED_PIECES:
-            known.clear()
-            new = list(set(pieces))
-        known.update(zip(new, self._whole(new), strict=True))
-        return b"".join([known[piece] for piece in pieces])
+        return [start + b"".join([known[word] for word in words]) for start, words in zip(starts, split, strict=True)]
 
 
 class SequenceWriter:
@@ -158,15 +180,18 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_file: str, length: int =
         encoder = _encoder(tokenizer_file)
         end = np.array([end_id], encoder.type)
         for batch in batches:
-            for doc_id, text in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+            for at in range(0, batch.num_rows, TOGETHER):
+                some = batch.slice(at, TOGETHER)
                 if writer is None:
                     files, folder = pafs.FileSystem.from_uri(path)
                     files.create_dir(folder)
                     name = f"part-{part:06d}-{uuid.uuid4().hex}.arrow"
                     sink = files.open_output_stream(f"{folder}/{name}")
                     writer = SequenceWriter(sink, length, encoder.type)
-                writer.add(doc_id, np.concatenate([np.frombuffer(encoder.encode(text or ""), encoder.type), end]))
-                n_docs += 1
+                encoded = encoder.encode([text or "" for text in some.column(1).to_pylist()])
+                for doc_id, ids in zip(some.column(0).to_pylist(), encoded, strict=True):
+                    writer.add(doc_id, np.concatenate([np.frombuffer(ids, encoder.type), end]))
+                n_docs += some.num_rows
         if writer:
             writer.close()
             sink.close()
