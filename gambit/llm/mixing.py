@@ -96,9 +96,10 @@ def schedule(targets: DataFrame, bits: int, block: int, max_passes: float = 2.0)
     """``(slot, source, block)``: the source's block that fills each of ``2^bits`` slots."""
     in_order = Window.orderBy(F.col("source").asc_nulls_last())
     upto = F.sum("target").over(in_order.rowsBetween(Window.unboundedPreceding, 0))
-    share = F.least(F.lit(1.0), upto / F.sum("target").over(Window.partitionBy()))
+    share = F.least(F.lit(1.0), upto / (block << bits))
     # The points are the multiples of 2^-bits, so a source owns a run of them, and the slot of
-    # a point is its number with the bits reversed.  Runs are dealt out in parts.
+    # a point is its number with the bits reversed.  Runs are dealt out in parts.  As blocks are
+    # whole words, the last few points may belong to no source; their slots stay empty.
     runs = (targets.where("target > 0")
             .select("source", F.ceil(F.col("source_size") / block).alias("blocks"), F.ceil(share * (1 << bits)).alias("end"))
             .withColumn("first", F.lag("end", 1, 0).over(in_order)).where("end > first"))

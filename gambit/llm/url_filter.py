@@ -115,13 +115,14 @@ def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str, str]] = RULES)
 def best_cut(scored: DataFrame) -> DataFrame:
     """One row with the score that best separates allowed from blocked, in steps of 0.01.
 
-    Errors count as shares of their own class; the scores fall into few thousand steps.
+    A cut lies in the middle between neighbouring scores.  Errors count as shares of their own class; the scores fall into few thousand steps.
     """
     steps = (scored.groupBy(F.floor(F.col("score") * 100).alias("step"))
              .agg(F.count_if(F.col("decision") == "allow").alias("good"), F.count_if(F.col("decision") == "block").alias("bad")))
     below, all_steps = Window.orderBy("step").rowsBetween(Window.unboundedPreceding, -1), Window.partitionBy()
     share = {m: F.coalesce(F.sum(m).over(below), F.lit(0)) / F.greatest(F.sum(m).over(all_steps), F.lit(1)) for m in ("good", "bad")}
-    errors = steps.select((F.col("step") / 100).alias("cut"), (share["good"] + 1 - share["bad"]).alias("errors"))
+    last = F.coalesce(F.lag("step").over(Window.orderBy("step")) + 1, "step")
+    errors = steps.select(((last + F.col("step")) / 200).alias("cut"), (share["good"] + 1 - share["bad"]).alias("errors"))
     return errors.agg(F.min_by("cut", F.struct("errors", F.abs("cut"))))
 
 
