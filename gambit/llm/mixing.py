@@ -133,8 +133,8 @@ def mixed_documents(docs: DataFrame, **options) -> DataFrame:
     """``docs`` repeated or left out as the mix takes them, rounded to whole documents."""
     by_id = taken_words(docs, **options).groupBy("doc_id").agg(F.sum("size").alias("_size"), F.sum("taken").alias("_taken"))
     copies = by_id.select(F.col("doc_id").alias("_id"), F.round(F.col("_taken") / F.greatest("_size", F.lit(1))).cast("int").alias("_copies"))
-    return (docs.join(copies.where("_copies > 0"), F.col("doc_id").eqNullSafe(F.col("_id")))
-            .withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies"))).select(*docs.columns))
+    return (docs.alias("d").join(copies.where("_copies > 0").alias("c"), F.col("d.doc_id").eqNullSafe(F.col("c._id")))
+            .select(F.struct("d.*").alias("doc"), F.explode(F.sequence(F.lit(1), F.col("c._copies"))).alias("copy")).select("doc.*"))
 
 
 def mixture_report(spark, folder: str) -> DataFrame:

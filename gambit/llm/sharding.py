@@ -23,9 +23,10 @@ ADDRESS_BITS = 128
 
 
 def _addressed(docs: DataFrame) -> DataFrame:
-    """Adds ``_bytes`` and ``_address``: 64 bits of the row's id and text, 64 of its place."""
+    """``doc`` (the row), ``_bytes`` and ``_address``: 64 bits of its id and text, 64 of its place."""
     bits = [F.lpad(F.bin(h), 64, "0") for h in (F.xxhash64("doc_id", "text"), F.xxhash64(F.monotonically_increasing_id()))]
-    return docs.withColumns({"_bytes": F.coalesce(F.octet_length("text"), F.lit(0)).cast("long"), "_address": F.concat(*bits)})
+    return docs.select(F.struct("*").alias("doc"), F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("_bytes"),
+                       F.concat(*bits).alias("_address"))
 
 
 def directory(sized: DataFrame, limit: int) -> list[tuple[int, DataFrame]]:
@@ -67,7 +68,7 @@ def sharded(docs: DataFrame, limit: int = 64 << 20) -> DataFrame:
         named = entries.select(F.col("_prefix").alias(f"_prefix{k}"), F.col("shard").alias(f"_shard{k}"), F.col("shard_bytes").alias(f"_size{k}"))
         rows = rows.join(named, F.substring("_address", 1, deep) == F.col(f"_prefix{k}"), "left")
         shard, size = F.coalesce(shard, f"_shard{k}"), F.coalesce(size, f"_size{k}")
-    return rows.select(*[rows[c] for c in docs.columns if c not in ("shard", "n_bytes", "shard_bytes")],
+    return rows.select(*[F.col("doc").getField(c).alias(c) for c in docs.columns if c not in ("shard", "n_bytes", "shard_bytes")],
                        shard.alias("shard"), F.col("_bytes").alias("n_bytes"), size.alias("shard_bytes"))
 
 

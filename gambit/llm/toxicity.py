@@ -150,7 +150,7 @@ def learn(docs: DataFrame, labels: DataFrame, sample_size: int = 20_000) -> tupl
     The lexicon comes from three quarters of them, the calibration from the rest, where the
     lexicon meets texts it has not seen.
     """
-    chosen = labelled_documents(docs, labels, "toxic", sample_size).where("text is not null").dropDuplicates(["text"])
+    chosen = labelled_documents(docs.select("doc_id", "text"), labels, "toxic", sample_size).where("text is not null").dropDuplicates(["text"])
     sample = materialize(chosen.select("text", "_label", (F.pmod(F.xxhash64("text"), F.lit(4)) == 0).alias("calibrates")))
     lexicon = learn_lexicon(sample.where("not calibrates"))
     rows = _with_features(sample.where("calibrates").select(F.col("_label").cast("long").alias("doc_id"), "text"), lexicon).collect()
