@@ -12,22 +12,19 @@ neighbours clash, the neighbour pairing is the first candidate and is taken as i
 
 from __future__ import annotations
 
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gambit import TOURNAMENT as T
 from gambit.functions.columns import BYE_LABEL, both_sides
-from gambit.functions.materialize import materialize, spread_groups
+from gambit.functions.materialize import materialize
 from gambit.functions.ordinal import ordinal
-from gambit.operators import search
+from gambit.operators.blocks import BLOCK_PLAYERS, EARLY_PLAYERS, search_segments
 from gambit.operators.history import met_pairs
 from gambit.operators.records import player_table
 from gambit.operators.status import (FIRST_ROUND, READY, round_status_from,
                                      select_bye_from)
 
-cloudpickle.register_pickle_by_value(search)
-
 PAIRED = "paired"
 NO_VALID_PAIRING = "no_valid_pairing"
 DEFAULT_SEED = 42
@@ -97,7 +94,7 @@ def _segments(brackets: DataFrame, met: DataFrame) -> DataFrame:
     widened bracket never grows past 2R + 2 players.  A bracket of at least 4R + 4
     players therefore stays solvable whatever the brackets below take from it, and the
     bracket above it starts where it always did: a safe cut.  Segments between safe
-    cuts are searched independently, which splits a large tournament into many tasks.
+    cuts are searched independently, and only the last bracket of a segment can be large.
     """
     degree = (met.where(F.col("lo") != F.col("hi"))
               .select(T, F.explode(F.array("lo", "hi")).alias("id"))
@@ -113,7 +110,8 @@ def _segments(brackets: DataFrame, met: DataFrame) -> DataFrame:
                                  >= 4 * F.coalesce("degree", F.lit(0)) + 4).cast("int"))
             .withColumn("segment", F.sum(F.coalesce("_cut", F.lit(0))).over(
                 by_start.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-            .select(T, "bracket", "bracket_start", "bracket_end", "segment"))
+            .select(T, "bracket", "bracket_start", "bracket_end", "segment",
+                    F.coalesce("degree", F.lit(0)).alias("degree")))
 
 
 def neighbour_pairs(brackets: DataFrame, met: DataFrame) -> DataFrame:
@@ -129,14 +127,23 @@ def neighbour_pairs(brackets: DataFrame, met: DataFrame) -> DataFrame:
                     F.coalesce(seen["met"], F.lit(False)).alias("met")))
 
 
-def pair_brackets_of(brackets: DataFrame, met: DataFrame) -> DataFrame:
+def opponents_of(players: DataFrame, met: DataFrame) -> DataFrame:
+    """The ids that each of ``players`` has met, in one list: tournament_id, id, opponents."""
+    return (both_sides(met, [T], "lo", "hi", ("id", "opp"))
+            .where(F.col("id") != F.col("opp"))
+            .join(players.select(T, "id"), [T, "id"], "left_semi")
+            .groupBy(T, "id").agg(F.collect_list("opp").alias("opponents")))
+
+
+def pair_brackets_of(brackets: DataFrame, met: DataFrame, block_players: int = BLOCK_PLAYERS,
+                     early_players: int = EARLY_PLAYERS) -> DataFrame:
     """Pairs of every ready tournament: tournament_id, pair_no, id1, id2, solved.
 
     A bracket whose neighbour pairs (positions 2k, 2k+1) have never met takes them
     as they are.  Inside a segment (see ``_segments``), brackets below the first one
     holding a clash are settled that way; from that bracket to the segment's end the
-    grouped search runs, one group per (tournament, segment), with only those players
-    and their opponents.  A tournament whose top bracket cannot be paired gets one row
+    search runs (see ``gambit.operators.blocks``), with only those players and their
+    opponents.  A tournament whose top bracket cannot be paired gets one row
     with solved false and no pairs.
     """
     segments = _segments(brackets, met)
@@ -150,16 +157,11 @@ def pair_brackets_of(brackets: DataFrame, met: DataFrame) -> DataFrame:
                        F.lit(True).alias("solved")))
     open_positions = (placed.join(search_from, [T, "segment"])
                       .where(F.col("pos") >= F.col("search_from")))
-    opponents = (both_sides(met, [T], "lo", "hi", ("id", "opp"))
-                 .where(F.col("id") != F.col("opp"))
-                 .join(open_positions.select(T, "id"), [T, "id"], "left_semi")
-                 .groupBy(T, "id").agg(F.collect_list("opp").alias("opponents")))
-    to_search = (open_positions.join(opponents, [T, "id"], "left")
+    to_search = (open_positions.join(opponents_of(open_positions, met), [T, "id"], "left")
                  .select(T, "segment", "pos", "id", "bracket_end", "opponents"))
-    searched = (spread_groups(to_search, T, "segment").groupBy(T, "segment")
-                .applyInArrow(search.search_tournament, search.SEARCH_DDL))
+    searched = search_segments(to_search, segments, block_players, early_players)
     failed = searched.where(~F.col("solved")).select(T).distinct()
-    return (settled.unionByName(searched.where(F.col("solved")))
+    return (settled.unionByName(searched.where(F.col("solved")).drop("segment"))
             .join(failed, T, "left_anti")
             .unionByName(failed.select(T, F.lit(None).cast("long").alias("pair_no"),
                                        F.lit(None).cast("long").alias("id1"),

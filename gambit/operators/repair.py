@@ -10,8 +10,7 @@ player has met), and by Dirac's theorem any even set of at least 2R + 2 of them
 rematch-free pairing, so the merged run is always solvable.  Only a tournament that
 is one small segment (fewer than 4R + 4 players) can stay without a pairing.
 
-Work is grouped by (tournament, run of positions), never by whole tournament unless
-that tournament is a single segment.
+Long runs are searched in blocks (see ``gambit.operators.blocks``).
 """
 
 from __future__ import annotations
@@ -20,26 +19,23 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gambit import TOURNAMENT as T
-from gambit.functions.columns import both_sides
-from gambit.functions.materialize import materialize, spread_groups
-from gambit.operators import search
-from gambit.operators.pairing import NO_VALID_PAIRING, Round, _segments, round_outcome
+from gambit.functions.materialize import materialize
+from gambit.operators.blocks import search_segments
+from gambit.operators.pairing import NO_VALID_PAIRING, Round, _segments, opponents_of, round_outcome
 
 REPAIRED = "repaired"
 UNPAIRABLE = "no_rematch_free_pairing"
 
 
-def _opponents(met: DataFrame, members: DataFrame) -> DataFrame:
-    both = both_sides(met, [T], "lo", "hi", ("id", "opp")).where(F.col("id") != F.col("opp"))
-    return (both.join(members.select(T, "id"), [T, "id"], "left_semi")
-            .groupBy(T, "id").agg(F.collect_list("opp").alias("opponents")))
-
-
 def _pair_units(members: DataFrame, opponents: DataFrame) -> DataFrame:
-    rows = (members.join(opponents, [T, "id"], "left")
-            .select(T, "unit", "pos", "id", "opponents"))
-    return (spread_groups(rows, T, "unit").groupBy(T, "unit")
-            .applyInArrow(search.repair_unit, search.REPAIR_DDL))
+    """Pair every unit in standings order with no bracket limits."""
+    units = (members.groupBy(T, F.col("unit").alias("segment"))
+             .agg(F.min("pos").alias("bracket_start"), (F.max("pos") + 1).alias("bracket_end"),
+                  F.max("degree").alias("degree")))
+    rows = (members.select(T, F.col("unit").alias("segment"), "pos", "id")
+            .join(units.select(T, "segment", "bracket_end"), [T, "segment"])
+            .join(opponents, [T, "id"], "left"))
+    return search_segments(rows, units).withColumnRenamed("segment", "unit")
 
 
 def repaired_pairings_of(rnd: Round) -> DataFrame:
@@ -52,10 +48,10 @@ def repaired_pairings_of(rnd: Round) -> DataFrame:
     failed = round_outcome(rnd).where(F.col("status") == NO_VALID_PAIRING).select(T)
     brackets = rnd.brackets().join(failed, T, "left_semi")
     segments = _segments(brackets, rnd.met)
-    members = materialize(brackets.join(segments.select(T, "bracket", "segment"), [T, "bracket"])
+    members = materialize(brackets.join(segments.select(T, "bracket", "segment", "degree"), [T, "bracket"])
                           .withColumn("unit", F.col("segment")))
-    opponents = materialize(_opponents(rnd.met, members))
-    first = materialize(_pair_units(members, opponents))
+    opponents = materialize(opponents_of(members, rnd.met))
+    first = _pair_units(members, opponents)
     # A failed segment joins the one below it; runs of failures chain downwards.
     outcome = (members.select(T, "segment").distinct()
                .join(first.groupBy(T, F.col("unit").alias("segment"))

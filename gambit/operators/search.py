@@ -1,4 +1,4 @@
-"""Rematch-free pairing of score brackets: the per-tournament search.
+"""Rematch-free pairing of score brackets: the search inside one block of players.
 
 Self-contained (standard library and pyarrow only) so it can be shipped to executors by
 value.  Players arrive in position order (wins, then id); a bracket is a contiguous
@@ -74,13 +74,33 @@ def _exhaustive(members: list[int], met: dict[int, set[int]]) -> list[tuple[int,
     return solve((1 << size) - 1)
 
 
-def pair_field(order: list[int], bracket_ends: list[int],
-               met: dict[int, set[int]]) -> list[tuple[int, int]] | None:
+def pair_while_possible(alive: deque[int], met: dict[int, set[int]]) -> list[tuple[int, int]]:
+    """Give the first player the earliest partner it has not met, until there is none in ``alive``.
+
+    Removes the paired from ``alive``.  Who is left depends only on the players given, not on
+    those that follow, so the pairing goes on from there once more players have come.
+    """
+    pairs: list[tuple[int, int]] = []
+    while alive:
+        seen = met.get(alive[0], set())
+        at = next((i for i, q in enumerate(alive) if i and q not in seen), None)
+        if at is None:
+            break
+        partner = alive[at]
+        del alive[at]
+        pairs.append((alive.popleft(), partner))
+    return pairs
+
+
+def pair_field(order: list[int], bracket_ends: list[int], met: dict[int, set[int]],
+               goes_on: bool = False) -> tuple[list[tuple[int, int]], list[int]] | None:
     """Pair brackets from the lowest up, widening a failed bracket by two players.
 
     ``order`` lists the players by position; ``bracket_ends`` are the exclusive end
-    positions of the brackets, ascending, the last equal to ``len(order)``.  Returns
-    the pairs in board order, or None when the top bracket cannot be paired.
+    positions of the brackets, ascending, the last equal to ``len(order)``.  With
+    ``goes_on`` the last bracket continues beyond ``order`` by at least 2R + 4 players (R:
+    most opponents met), so it needs no backtracking here.  Returns the pairs in board order
+    and the players left for what follows, or None when the top bracket cannot be paired.
     """
     n = len(order)
     pairs: list[tuple[int, int]] = []
@@ -88,6 +108,9 @@ def pair_field(order: list[int], bracket_ends: list[int],
     while lo < n:
         hi = next(end for end in bracket_ends if end > lo)
         while True:
+            if goes_on and hi >= n:
+                alive = deque(order[lo:])
+                return pairs + pair_while_possible(alive, met), list(alive)
             found = first_pairing(order[lo:hi], met)
             if found is not None:
                 pairs.extend(found)
@@ -96,37 +119,41 @@ def pair_field(order: list[int], bracket_ends: list[int],
             if hi >= n:
                 return None
             hi += 2
-    return pairs
+    return pairs, []
 
 
-SEARCH_SCHEMA = pa.schema([("tournament_id", pa.int64()), ("pair_no", pa.int64()),
-                           ("id1", pa.int64()), ("id2", pa.int64()), ("solved", pa.bool_())])
-SEARCH_DDL = "tournament_id long, pair_no long, id1 long, id2 long, solved boolean"
+PAIR = pa.struct([("id1", pa.int64()), ("id2", pa.int64())])
+SEARCH_SCHEMA = pa.schema([("tournament_id", pa.int64()), ("segment", pa.int64()), ("block", pa.int64()),
+                           ("came", pa.list_(pa.int64())), ("remained", pa.list_(pa.int64())),
+                           ("first_pair", pa.int64()), ("pairs", pa.list_(PAIR)), ("solved", pa.bool_())])
+SEARCH_DDL = ("tournament_id long, segment long, block long, came array<long>, remained array<long>, "
+              "first_pair long, pairs array<struct<id1: long, id2: long>>, solved boolean")
 
 
-def search_tournament(table: pa.Table) -> pa.Table:
-    """Grouped function: one search segment of a tournament in, its pairs out.
+def search_block(table: pa.Table) -> pa.Table:
+    """Grouped function: one block of a search segment in, one row with its pairs out.
 
-    Input columns: tournament_id, pos, id, bracket_end (exclusive end position of the
-    player's bracket), opponents (ids met).  The segment's positions are contiguous;
-    pair numbers continue from the pairs below its first position.  A segment whose
-    top bracket cannot be paired gives one row with solved false.
+    Input columns: tournament_id, segment, block, early, goes_on (more blocks follow), pos, id,
+    bracket_end (exclusive end position of the player's bracket), opponents (ids met).  Early
+    players belong to the blocks below: those of them that find no partner among themselves
+    come into this one (``came``), and ``remained`` are those that this block leaves to the
+    next.  Pair numbers continue from the pairs below.
     """
-    rows = sorted(zip(table.column("pos").to_pylist(), table.column("id").to_pylist(),
-                      table.column("bracket_end").to_pylist(),
-                      table.column("opponents").to_pylist()))
-    tid = table.column("tournament_id")[0].as_py()
-    first = rows[0][0]
-    order = [r[1] for r in rows]
-    ends = sorted({r[2] - first for r in rows})
-    met = {r[1]: set(r[3] or ()) for r in rows}
-    pairs = pair_field(order, ends, met)
-    if pairs is None:
-        return pa.table([[tid], [None], [None], [None], [False]], schema=SEARCH_SCHEMA)
-    base = first // 2
-    return pa.table([[tid] * len(pairs), [base + i + 1 for i in range(len(pairs))],
-                     [p[0] for p in pairs], [p[1] for p in pairs], [True] * len(pairs)],
-                    schema=SEARCH_SCHEMA)
+    rows = sorted(table.to_pylist(), key=lambda r: r["pos"])
+    own = [r for r in rows if not r["early"]]
+    tid, segment, block, start, goes_on = (own[0][c] for c in ("tournament_id", "segment", "block", "pos", "goes_on"))
+    met = {r["id"]: set(r["opponents"] or ()) for r in rows}
+    before = deque(r["id"] for r in rows if r["early"])
+    pair_while_possible(before, met)
+    came = list(before)
+    order = came + [r["id"] for r in own]
+    ends = sorted({min(r["bracket_end"] - start + len(came), len(order)) for r in own})
+    found = pair_field(order, ends, met, goes_on)
+    pairs, remained = found or ([], [])
+    row = {"tournament_id": tid, "segment": segment, "block": block, "came": came, "remained": remained,
+           "first_pair": (start - len(came)) // 2 + 1, "pairs": [{"id1": a, "id2": b} for a, b in pairs],
+           "solved": found is not None}
+    return pa.Table.from_pylist([row], schema=SEARCH_SCHEMA)
 
 
 FEASIBILITY_SCHEMA = pa.schema([("tournament_id", pa.int64()), ("feasible", pa.bool_())])
@@ -143,30 +170,3 @@ def feasibility(table: pa.Table) -> pa.Table:
                    (set(o or ()) for o in table.column("opponents").to_pylist())))
     tid = table.column("tournament_id")[0].as_py()
     return pa.table([[tid], [first_pairing(ids, met) is not None]], schema=FEASIBILITY_SCHEMA)
-
-
-REPAIR_SCHEMA = pa.schema([("tournament_id", pa.int64()), ("unit", pa.int64()),
-                           ("pair_no", pa.int64()), ("id1", pa.int64()), ("id2", pa.int64()),
-                           ("solved", pa.bool_())])
-REPAIR_DDL = "tournament_id long, unit long, pair_no long, id1 long, id2 long, solved boolean"
-
-
-def repair_unit(table: pa.Table) -> pa.Table:
-    """Grouped function: the first rematch-free pairing of a run of positions.
-
-    Input columns: tournament_id, unit, pos, id, opponents.  Players are taken in
-    position order with no bracket limits, so each takes the nearest partner it has
-    not met.  Pair numbers continue from the pairs below the run's first position.
-    """
-    rows = sorted(zip(table.column("pos").to_pylist(), table.column("id").to_pylist(),
-                      table.column("opponents").to_pylist()))
-    tid = table.column("tournament_id")[0].as_py()
-    unit = table.column("unit")[0].as_py()
-    pairs = first_pairing([r[1] for r in rows], {r[1]: set(r[2] or ()) for r in rows})
-    if pairs is None:
-        return pa.table([[tid], [unit], [None], [None], [None], [False]], schema=REPAIR_SCHEMA)
-    base = rows[0][0] // 2
-    return pa.table([[tid] * len(pairs), [unit] * len(pairs),
-                     [base + i + 1 for i in range(len(pairs))],
-                     [p[0] for p in pairs], [p[1] for p in pairs], [True] * len(pairs)],
-                    schema=REPAIR_SCHEMA)

@@ -1,10 +1,14 @@
 """Next-round pairing on hand-traced tournaments and on the sample stores."""
 
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
-from gambit.operators import pairing
+from gambit.operators import pairing, search
+from gambit.sources.tables import Tables
 from tests.fixtures import EXPECTED, case_store
+from tests.oracle import data_dir
 
 
 @pytest.fixture(scope="module")
@@ -67,36 +71,44 @@ def test_tournaments_do_not_affect_each_other(spark):
     assert alone <= whole
 
 
-def test_segmented_search_equals_whole_tournament_search(spark):
-    """The distributed search (neighbour pairs, segments, grouped search) gives what
-    one sequential search over each whole tournament gives."""
-    from gambit.operators import search
-    from gambit.sources.tables import Tables
-    from tests.oracle import data_dir
-
-    t = Tables(spark, data_dir("odd"))
-    rnd = pairing.Round(t.players, t.matches)
-    brackets = rnd.brackets().collect()
-    met = {}
-    for r in rnd.met.where(F.col("lo") != F.col("hi")).collect():
-        met.setdefault((r.tournament_id, r.lo), set()).add(r.hi)
-        met.setdefault((r.tournament_id, r.hi), set()).add(r.lo)
-    fields = {}
+def _searched_whole(brackets, met):
+    """What one sequential search over each whole tournament gives."""
+    opponents, fields, expected = {}, {}, {}
+    for r in met:
+        if r.lo != r.hi:
+            opponents.setdefault((r.tournament_id, r.lo), set()).add(r.hi)
+            opponents.setdefault((r.tournament_id, r.hi), set()).add(r.lo)
     for r in brackets:
         fields.setdefault(r.tournament_id, []).append(r)
-    expected = {}
     for tid, rs in fields.items():
         rs.sort(key=lambda r: r.pos)
-        order = [r.id for r in rs]
-        ends = sorted({max(x.pos for x in rs if x.bracket == b) + 1 for b in {r.bracket for r in rs}})
-        tmet = {i: met.get((tid, i), set()) for i in order}
-        pairs = search.pair_field(order, ends, tmet)
-        expected[tid] = None if pairs is None else [(i + 1, a, b) for i, (a, b) in enumerate(pairs)]
+        ends = sorted({r.bracket: r.pos + 1 for r in rs}.values())
+        found = search.pair_field([r.id for r in rs], ends, {r.id: opponents.get((tid, r.id), set()) for r in rs})
+        expected[tid] = None if found is None else [(i + 1, a, b) for i, (a, b) in enumerate(found[0])]
+    return expected
+
+
+def _by_tournament(pairs):
     got = {}
-    for r in rnd.pairs().collect():
-        if not r.solved:
-            got[r.tournament_id] = None
-        else:
-            got.setdefault(r.tournament_id, []).append((r.pair_no, r.id1, r.id2))
-    got = {k: (None if v is None else sorted(v)) for k, v in got.items()}
-    assert got == expected
+    for r in pairs:
+        got.setdefault(r.tournament_id, []).append((r.pair_no, r.id1, r.id2) if r.solved else None)
+    return {k: None if v == [None] else sorted(v) for k, v in got.items()}
+
+
+def test_segmented_search_equals_whole_tournament_search(spark):
+    t = Tables(spark, data_dir("odd"))
+    rnd = pairing.Round(t.players, t.matches)
+    assert _by_tournament(rnd.pairs().collect()) == _searched_whole(rnd.brackets().collect(), rnd.met.collect())
+
+
+@pytest.mark.parametrize("players, size, early, near", [(100_000, 4096, 128, 50_000), (600, 40, 2, 6)])
+def test_long_brackets_are_searched_in_blocks(spark, players, size, early, near):
+    """``near``: how far apart earlier opponents stand.  Close ones carry players over block ends,
+    and with few early players blocks start wrong at first."""
+    rng = random.Random(players)
+    brackets = spark.createDataFrame([(1, k, 0 if k < 10 else 1, k, 0 if k < 10 else 1) for k in range(players)],
+                                     "tournament_id long, id long, wins long, pos long, bracket long")
+    met = {(1, k, k + rng.randint(1, near)) for k in range(players) for _ in range(3)}
+    met = spark.createDataFrame(sorted(m for m in met if m[2] < players), "tournament_id long, lo long, hi long")
+    got = pairing.pair_brackets_of(brackets, met, block_players=size, early_players=early)
+    assert _by_tournament(got.collect()) == _searched_whole(brackets.collect(), met.collect())

@@ -1,5 +1,6 @@
 """The bounded pairing search against plain enumeration, on random fields."""
 
+import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -44,19 +45,15 @@ def test_first_pairing_equals_enumeration(field):
 
 @settings(max_examples=200, deadline=None)
 @given(fields())
-def test_repair_unit_pairs_everyone_without_rematches(field):
-    import pyarrow as pa
+def test_a_block_pairs_everyone_without_rematches(field):
     members, met = field
     if not members:
         return
-    table = pa.table({"tournament_id": [1] * len(members), "unit": [0] * len(members),
-                      "pos": list(range(len(members))), "id": members,
-                      "opponents": [sorted(met.get(m, ())) for m in members]})
-    out = search.repair_unit(table).to_pylist()
-    if not out[0]["solved"]:
-        assert _enumerate_first(members, met) is None
-        return
-    seated = sorted(x for r in out for x in (r["id1"], r["id2"]))
-    assert seated == sorted(members)
-    assert all(r["id2"] not in met.get(r["id1"], set()) for r in out)
-    assert [r["pair_no"] for r in out] == list(range(1, len(out) + 1))
+    table = pa.Table.from_pylist([
+        {"tournament_id": 1, "segment": 0, "block": 0, "early": False, "goes_on": False, "pos": pos, "id": m,
+         "bracket_end": len(members), "opponents": sorted(met.get(m, ()))} for pos, m in enumerate(members)])
+    row, = search.search_block(table).to_pylist()
+    expected = _enumerate_first(members, met)
+    assert row["solved"] == (expected is not None)
+    assert [(p["id1"], p["id2"]) for p in row["pairs"]] == (expected or [])
+    assert (row["came"], row["remained"], row["first_pair"]) == ([], [], 1)
