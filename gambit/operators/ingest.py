@@ -99,6 +99,14 @@ def judge_reports(reports: DataFrame, players: DataFrame, matches: DataFrame,
             .select(T, "seq", "winner_pid", "loser_pid", "status", "match_id"))
 
 
+def judge_withdrawals(withdrawals: DataFrame, players: DataFrame) -> DataFrame:
+    """Status of every distinct request to leave: 'unknown_player' if nobody registered is named."""
+    known = registered_players(players).select(T, F.col("id").alias("player_id"), F.lit(True).alias("_known"))
+    status = F.when(F.col("_known").isNull(), F.lit(UNKNOWN_PLAYER)).otherwise(F.lit(ACCEPTED))
+    return (distinct_batch(withdrawals).join(known, [T, "player_id"], "left")
+            .select(T, "seq", "player_id", "requested_at", status.alias("status")))
+
+
 def accepted_matches(judged: DataFrame) -> DataFrame:
     """Accepted reports as match rows (a bye request becomes a row with NULL loser)."""
     return (judged.where(F.col("status") == ACCEPTED)

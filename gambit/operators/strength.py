@@ -33,6 +33,7 @@ from gambit import TOURNAMENT as T
 from gambit.functions.columns import both_sides
 from gambit.functions.materialize import written
 from gambit.operators.history import games
+from gambit.operators.ingest import distinct_batch
 from gambit.operators.records import registered_players
 from gambit.session import work_folder
 
@@ -133,3 +134,23 @@ def result_prediction(players: DataFrame, matches: DataFrame, reports: DataFrame
                  .otherwise(F.least("winner_pid", "loser_pid")))
     return scored.select(T, "seq", "winner_pid", "loser_pid", p.alias("p_reported"),
                          favourite.alias("favourite"), (p < 0.5).alias("upset"))
+
+
+def strength_calibration(players: DataFrame, matches: DataFrame, reports: DataFrame) -> DataFrame:
+    """Predicted chances against the results that arrived, per tournament and band of chances.
+
+    Every reported game between two registered players counts once, seen from the smaller id:
+    ``band`` is its chance to win in tenths, ``wins`` counts the games it won, and ``gap`` is the
+    share of games won less the mean chance.  Strengths come from the stored matches alone.
+    """
+    known = registered_players(players).select(T, "id")
+    w, l = F.col("winner_pid"), F.col("loser_pid")
+    reported = (distinct_batch(reports).where(w != l)
+                .select(T, F.least(w, l).alias("low"), F.greatest(w, l).alias("high"), (w < l).cast("int").alias("won"))
+                .join(known.withColumnRenamed("id", "low"), [T, "low"], "left_semi")
+                .join(known.withColumnRenamed("id", "high"), [T, "high"], "left_semi"))
+    scored = win_chance(fit_strengths(players, matches), reported, "low", "high")
+    band = F.least(F.floor(F.col("p_first") * 10), F.lit(9)).cast("long")
+    return (scored.groupBy(T, band.alias("band"))
+            .agg(F.count(F.lit(1)).alias("games"), F.sum("won").alias("wins"), F.avg("p_first").alias("mean_chance"))
+            .withColumn("gap", F.col("wins") / F.col("games") - F.col("mean_chance")))

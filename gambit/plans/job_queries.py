@@ -73,3 +73,17 @@ def store_compaction(spark: SparkSession, root: str) -> DataFrame:
     store = new_store(spark, root, "compaction")
     jobs.store_compaction_job(spark, store)
     return store.read("compaction")
+
+
+def withdraw_then_pair(spark: SparkSession, root: str) -> DataFrame:
+    """Take out the players who asked to leave, then pair the next round of those who remain."""
+    store = new_store(spark, root, "withdraw-then-pair")
+    jobs.withdraw_then_pair_job(spark, store, Tables(spark, root).withdrawals)
+    return store.read("next_round")
+
+
+def store_repair(spark: SparkSession, root: str) -> DataFrame:
+    """Repair keys, references, bye flags and id marks; returns the list of repairs."""
+    store = new_store(spark, root, "repair")
+    jobs.store_repair_job(spark, store)
+    return store.read("repairs")

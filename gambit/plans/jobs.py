@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from gambit import TOURNAMENT as T
 from gambit.functions.materialize import cleans_cuts, materialize
 from gambit.operators import ingest, integrity, pairing, records
+from gambit.operators.store_repair import repair_store
 from gambit.sources.schemas import ID_MARKS, TABLES
 from gambit.sources.snapshots import Snapshot, SnapshotStore, batch_key
 
@@ -122,9 +123,15 @@ def store_audit_job(spark: SparkSession, store: SnapshotStore) -> Snapshot:
 @cleans_cuts
 def next_round_job(spark: SparkSession, store: SnapshotStore,
                    seed: int = pairing.DEFAULT_SEED) -> Snapshot:
-    """Write the next round's pairings and a status row for every tournament."""
+    """Write the next round's pairings and a status row for every tournament.
+
+    Players who have withdrawn (see ``withdrawal_intake_job``) take no part.
+    """
     snap = store.current()
-    rnd = pairing.Round(store.read("players", snap), store.read("matches", snap))
+    players = store.read("players", snap)
+    if "withdrawn" in snap.tables:
+        players = players.join(store.read("withdrawn", snap), [T, "id"], "left_anti")
+    rnd = pairing.Round(players, store.read("matches", snap))
     rows = materialize(pairing.next_round_of(rnd, seed))
     return store.publish(f"next_round@{snap.version}", based_on=snap,
                          replace={"pairings": rows.where(F.col("board").isNotNull()).drop("status"),
@@ -138,3 +145,44 @@ def report_then_pair_job(spark: SparkSession, store: SnapshotStore,
     """Round turnover: take in a report batch, publish, then pair from the new store."""
     report_intake_job(spark, store, reports)
     return next_round_job(spark, store)
+
+
+@cleans_cuts
+def withdrawal_intake_job(spark: SparkSession, store: SnapshotStore, withdrawals: DataFrame) -> Snapshot:
+    """Record who has left a running tournament; quarantine requests that name nobody registered.
+
+    The players, their results and their flags stay in the store.
+    """
+    key = batch_key("withdrawals", withdrawals)
+    done = store.published_batch(key)
+    if done is not None:
+        return done
+    snap = store.current()
+    judged = materialize(ingest.judge_withdrawals(withdrawals, store.read("players", snap)))
+    left = judged.where(F.col("status") == ingest.ACCEPTED).select(T, F.col("player_id").alias("id")).distinct()
+    return store.publish(key, based_on=snap,
+                         append={"withdrawn": left,
+                                 "withdrawal_quarantine": judged.where(F.col("status") != ingest.ACCEPTED)})
+
+
+def withdraw_then_pair_job(spark: SparkSession, store: SnapshotStore, withdrawals: DataFrame) -> Snapshot:
+    """Take in requests to leave, then pair the next round from the players who remain."""
+    withdrawal_intake_job(spark, store, withdrawals)
+    return next_round_job(spark, store)
+
+
+@cleans_cuts
+def store_repair_job(spark: SparkSession, store: SnapshotStore) -> Snapshot:
+    """Publish repaired players, matches and id marks together, with the list of repairs.
+
+    Nothing is published if the repaired tables still have invalid keys or unknown players.
+    """
+    snap = store.current()
+    repair = repair_store(store.read("players", snap), store.read("matches", snap), store.read("id_marks", snap))
+    for check in (integrity.key_violations, integrity.reference_violations):
+        if not check(repair.players, repair.matches).isEmpty():
+            raise RuntimeError(f"{check.__name__} finds problems in the repaired store")
+    return store.publish(f"repair@{snap.version}", based_on=snap,
+                         replace={"players": clustered(repair.players), "matches": clustered(repair.matches),
+                                  "id_marks": repair.id_marks, "repairs": repair.repairs},
+                         append={"repair_quarantine": repair.removed})

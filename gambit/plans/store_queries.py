@@ -294,6 +294,11 @@ def result_prediction(spark: SparkSession, root: str) -> DataFrame:
     return strength.result_prediction(t.players, t.matches, t.reports)
 
 
+def strength_calibration(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return strength.strength_calibration(t.players, t.matches, t.reports)
+
+
 def repaired_pairings(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     return repair.repaired_pairings(t.players, t.matches)

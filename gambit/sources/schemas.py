@@ -25,6 +25,8 @@ PURGE_REQUESTS = _schema(("tournament_id", LongType()), ("seq", LongType()),
                          ("scope", StringType()), ("requested_at", TimestampType()))
 MATCH_TIMES = _schema(("tournament_id", LongType()), ("match_id", LongType()),
                       ("played_at", TimestampType()))
+WITHDRAWALS = _schema(("tournament_id", LongType()), ("seq", LongType()),
+                      ("player_id", LongType()), ("requested_at", TimestampType()))
 
 TABLES = {
     "tournaments": TOURNAMENTS,
@@ -35,4 +37,5 @@ TABLES = {
     "reports": REPORTS,
     "purge_requests": PURGE_REQUESTS,
     "match_times": MATCH_TIMES,
+    "withdrawals": WITHDRAWALS,
 }

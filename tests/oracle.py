@@ -10,7 +10,7 @@ import duckdb
 from pyspark.sql import DataFrame
 
 STORE_TABLES = ["tournaments", "players", "matches", "id_marks", "registrations", "reports",
-                "purge_requests", "match_times"]
+                "purge_requests", "match_times", "withdrawals"]
 
 
 def data_dir(name: str) -> str:

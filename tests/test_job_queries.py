@@ -1,8 +1,15 @@
 """Job queries change a store of their own: the published snapshot holds the change."""
 
+import pytest
+
+from gambit.operators.store_repair import STORE_REPAIRS_SQL
 from gambit.plans import job_queries, jobs
+from gambit.session import work_folder
+from gambit.sources.schemas import WITHDRAWALS
+from gambit.sources.snapshots import SnapshotStore
 from gambit.sources.tables import Tables
-from tests.oracle import data_dir
+from tests.fixtures import case_store
+from tests.oracle import assert_same, data_dir, duck
 
 
 def test_sign_ups_are_published_once(spark):
@@ -26,3 +33,31 @@ def test_reports_purges_and_tables_are_published(spark):
     assert job_queries.standings_publish(spark, root).count()
     assert job_queries.store_audit(spark, root).columns
     assert job_queries.store_compaction(spark, root).count() == 2
+
+
+@pytest.mark.parametrize("folder", ["odd", "sf0.01"])
+def test_store_repairs(spark, folder):
+    root = data_dir(folder)
+    store = job_queries.new_store(spark, root, "repair-test")
+    jobs.store_repair_job(spark, store)
+    assert assert_same(store.read("repairs"), duck(root), STORE_REPAIRS_SQL)
+    assert store.read("repair_quarantine").count()
+    jobs.store_repair_job(spark, store)
+    assert store.read("repairs").isEmpty()
+
+
+def test_who_withdraws_is_not_paired_again(spark):
+    players, matches = case_store(spark)
+    asked = [(1, 1, 4), (1, 2, 4), (1, 2, 4), (1, 3, None), (2, 4, 99), (3, 5, 2), (12, 6, 1)]
+    requests = spark.createDataFrame([(*r, None) for r in asked], WITHDRAWALS)
+    store = SnapshotStore(spark, f"{work_folder(spark, 'withdrawals')}/store")
+    store.publish("start", replace={"players": players, "matches": matches})
+    jobs.next_round_job(spark, store)
+    whole = {tuple(r) for r in store.read("next_round").collect()}
+    jobs.withdraw_then_pair_job(spark, store, requests)
+    rest = {tuple(r) for r in store.read("next_round").collect()}
+    assert {r for r in rest if r[0] not in (1, 3, 12)} == {r for r in whole if r[0] not in (1, 3, 12)}
+    # Of 1, 2 and 3 the loser 2 has the bye; of 1, 3, 4 and 5 the loser 4 meets the first winner.
+    assert sorted(r[:3] + r[4:5] for r in rest if r[0] in (1, 3, 12)) == [(1, 1, 2, 2), (1, 2, 1, 3), (3, 1, 4, 1), (3, 2, 3, 5)]
+    assert sorted(r.seq for r in store.read("withdrawal_quarantine").collect()) == [3, 4]
+    assert store.read("players").count() == players.count()

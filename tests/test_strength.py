@@ -7,6 +7,8 @@ import numpy as np
 
 from gambit.operators import strength
 from gambit.sources.schemas import MATCHES, PLAYERS, REPORTS
+from gambit.sources.tables import Tables
+from tests.oracle import data_dir
 
 
 def _direct_fit(players, results):
@@ -75,3 +77,15 @@ def test_predictions_beat_a_coin_on_held_out_games(spark):
     log_loss = -sum(math.log(r["p_reported"]) for r in scored) / len(scored)
     assert hits > 0.65
     assert log_loss < math.log(2) - 0.05
+
+
+def test_calibration_counts_every_reported_game(spark):
+    t = Tables(spark, data_dir("sf0.001"))
+    rows = strength.strength_calibration(t.players, t.matches, t.reports).collect()
+    known = {tuple(r) for r in t.players.select("tournament_id", "id").collect()}
+    reports = {r.seq: r for r in t.reports.collect()}.values()
+    games = [r for r in reports if r.winner_pid != r.loser_pid
+             and {(r.tournament_id, r.winner_pid), (r.tournament_id, r.loser_pid)} <= known]
+    assert sum(r.games for r in rows) == len(games)
+    assert sum(r.wins for r in rows) == sum(r.winner_pid < r.loser_pid for r in games)
+    assert all(r.band / 10 <= r.mean_chance <= (r.band + 1) / 10 for r in rows)
