@@ -9,6 +9,7 @@ from contextlib import contextmanager
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 # Tables written by ``materialize`` inside the innermost open ``cut_scope`` of a thread.
 _open_scopes = threading.local()
@@ -82,6 +83,17 @@ def written(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def latest(spark: SparkSession, paths: list[str], key: str) -> DataFrame:
+    """For every ``key``, its rows in the last of the tables at ``paths`` that has any.
+
+    Gathers the result of an iteration whose passes leave out what has settled.
+    """
+    pass_number = F.regexp_extract(F.col("_metadata.file_path"), r"-(\d+)/[^/]*$", 1).cast("int")
+    rows = spark.read.parquet(*paths).withColumn("_pass", pass_number)
+    last = rows.groupBy(key).agg(F.max("_pass").alias("_pass"))
+    return rows.join(last, [key, "_pass"], "left_semi").drop("_pass")
+
+
 def spread_groups(df: DataFrame, *keys: str) -> DataFrame:
     """Hash-partition ``df`` by ``keys`` over ``spark.sql.shuffle.partitions`` tasks.
 

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from gambit import TOURNAMENT as T
 from gambit.functions.columns import both_sides
+from gambit.functions.materialize import latest, written
 from gambit.operators.history import directed_games
 from gambit.operators.records import registered_players
 from gambit.session import work_folder
@@ -48,34 +49,38 @@ def _small_star(edges: DataFrame) -> DataFrame:
     """Link u and its smaller neighbours to the smallest of them."""
     smaller = edges.where(F.col("v") < F.col("u"))
     low = smaller.groupBy(T, "u").agg(F.min("v").alias("low"))
-    spokes = smaller.join(low, [T, "u"]).select(T, F.col("v").alias("u"), F.col("low").alias("v"))
-    return _undirected(spokes.union(low.select(T, "u", F.col("low").alias("v"))))
+    return _undirected(smaller.join(low, [T, "u"])
+                       .select(T, F.explode(F.array("u", "v")).alias("u"), F.col("low").alias("v")))
 
 
-def _round_table(edges: DataFrame, path: str) -> DataFrame:
-    edges.write.mode("errorifexists").parquet(path)
-    return edges.sparkSession.read.parquet(path)
+def _unsettled(edges: DataFrame) -> DataFrame:
+    """Tournaments whose edges are not all stars around their smallest id.
+
+    In such stars a player with a smaller neighbour has no other neighbour.
+    """
+    return (edges.groupBy(T, "u").agg(F.min("v").alias("low"), F.count(F.lit(1)).alias("n"))
+            .where((F.col("low") < F.col("u")) & (F.col("n") > 1)).select(T).distinct())
 
 
 def opponent_components(players: DataFrame, matches: DataFrame) -> DataFrame:
     """Each player's component (smallest id in it) and the component's size.
 
-    Rounds of one large-star and one small-star run until a round leaves the edges
-    as they are; every component is then a star whose centre is its smallest id.
+    Rounds of one large-star and one small-star run on the tournaments that are not yet
+    stars; a tournament leaves as soon as all its components are.
     """
     spark = players.sparkSession
     folder = work_folder(spark, "components")
     links = game_links(players, matches).select(T, F.col("id").alias("u"),
                                                 F.col("opponent").alias("v"))
-    edges = _round_table(_undirected(links), f"{folder}/round-0")
+    edges = written(_undirected(links), f"{folder}/round-0")
     for n in count(1):
-        stretched = _round_table(_large_star(edges), f"{folder}/round-{n}-large")
-        settled = _round_table(_small_star(stretched), f"{folder}/round-{n}-small")
-        # Both edge sets are distinct, so equal sizes and inclusion mean equality.
-        if settled.count() == edges.count() and settled.exceptAll(edges).isEmpty():
+        unsettled = written(_unsettled(edges), f"{folder}/unsettled-{n}")
+        if unsettled.isEmpty():
             break
-        edges = settled
-    centre = edges.groupBy(T, "u").agg(F.min("v").alias("low"))
+        stretched = written(_large_star(edges.join(unsettled, T, "left_semi")), f"{folder}/stretched-{n}")
+        edges = written(_small_star(stretched), f"{folder}/round-{n}")
+    stars = latest(spark, [f"{folder}/round-{k}" for k in range(n)], T)
+    centre = stars.groupBy(T, "u").agg(F.min("v").alias("low"))
     labels = (registered_players(players).select(T, "id")
               .join(centre.withColumnRenamed("u", "id"), [T, "id"], "left")
               .select(T, "id", F.least("id", F.coalesce("low", "id")).alias("component")))

@@ -20,6 +20,8 @@ passes from overshooting.
 Each pass is a join of the games with the current strengths and an aggregation per
 (tournament, player); every pass is written as a table under ``spark.checkpoint.dir``
 so the plan stays one pass deep and a lost executor does not replay earlier passes.
+Tournaments don't affect each other, so one whose strengths have settled is left out of
+the passes that follow.
 """
 
 from __future__ import annotations
@@ -31,13 +33,13 @@ from pyspark.sql import functions as F
 
 from gambit import TOURNAMENT as T
 from gambit.functions.columns import both_sides
-from gambit.functions.materialize import written
+from gambit.functions.materialize import latest, written
 from gambit.operators.history import games
 from gambit.operators.ingest import distinct_batch
 from gambit.operators.records import registered_players
 from gambit.session import work_folder
 
-# Stop when no log-strength moves by more than this in one pass (about 0.004 rating points).
+# A tournament has settled when none of its log-strengths moves by more than this in one pass (about 0.004 rating points).
 TOLERANCE = 1e-5
 # Largest change of a log-strength in one pass.
 MAX_STEP = 1.0
@@ -47,11 +49,12 @@ RATING_BASE = 1500.0
 
 
 def rated_games(players: DataFrame, matches: DataFrame) -> DataFrame:
-    """(tournament_id, id, opponent, won) for both sides of every game between
-    registered players; byes, self-matches and unregistered ids are left out."""
+    """(tournament_id, id, opponent, games, won) for both sides of every pair of registered
+    players who have met; byes, self-matches and unregistered ids are left out."""
     known = registered_players(players).select(T, "id")
     sides = both_sides(games(matches), [T], "winner_pid", "loser_pid", ("id", "opponent"), won=(1, 0))
-    return (sides.join(known, [T, "id"], "left_semi")
+    return (sides.groupBy(T, "id", "opponent").agg(F.count(F.lit(1)).alias("games"), F.sum("won").alias("won"))
+            .join(known, [T, "id"], "left_semi")
             .join(known.select(T, F.col("id").alias("opponent")), [T, "opponent"], "left_semi"))
 
 
@@ -61,19 +64,25 @@ def fit_strengths(players: DataFrame, matches: DataFrame) -> DataFrame:
     folder = work_folder(spark, "strength")
     sides = written(rated_games(players, matches), f"{folder}/games")
     totals = (registered_players(players).select(T, "id")
-              .join(sides.groupBy(T, "id").agg(F.count(F.lit(1)).alias("games"),
+              .join(sides.groupBy(T, "id").agg(F.sum("games").alias("games"),
                                                F.sum("won").alias("wins")), [T, "id"], "left")
               .select(T, "id", F.coalesce("games", F.lit(0)).cast("long").alias("games"),
                       F.coalesce("wins", F.lit(0)).cast("long").alias("wins")))
-    current = written(totals.withColumn("theta", F.lit(0.0)), f"{folder}/pass-0")
+    current = written(totals.select("*", F.lit(0.0).alias("theta"), F.lit(MAX_STEP).alias("moved")), f"{folder}/pass-0")
     for n in count(1):
+        moving = current.where(F.col("moved") > TOLERANCE)
+        if moving.isEmpty():
+            break
+        unsettled = moving.select(T).distinct()
+        current = current.join(unsettled, T, "left_semi").drop("moved")
         own = current.select(T, "id", F.col("theta").alias("own"))
         other = current.select(T, F.col("id").alias("opponent"), F.col("theta").alias("other"))
         p = F.lit(1.0) / (F.lit(1.0) + F.exp(F.col("other") - F.col("own")))
         # Opponent first: the games then arrive partitioned by player for the last
         # join, and the aggregation reuses that partitioning instead of reshuffling.
-        fit = (sides.join(other, [T, "opponent"]).join(own, [T, "id"])
-               .groupBy(T, "id").agg(F.sum(p).alias("expected"), F.sum(p * (1 - p)).alias("spread")))
+        fit = (sides.join(unsettled, T, "left_semi").join(other, [T, "opponent"]).join(own, [T, "id"])
+               .groupBy(T, "id").agg(F.sum(F.col("games") * p).alias("expected"),
+                                     F.sum(F.col("games") * p * (1 - p)).alias("spread")))
         ref = F.lit(1.0) / (F.lit(1.0) + F.exp(-F.col("theta")))
         expected = F.coalesce("expected", F.lit(0.0)) + 2 * ref
         spread = F.coalesce("spread", F.lit(0.0)) + 2 * ref * (1 - ref)
@@ -83,12 +92,9 @@ def fit_strengths(players: DataFrame, matches: DataFrame) -> DataFrame:
                    .select(T, "id", "games", "wins", "theta", step.alias("step"))
                    .select(T, "id", "games", "wins", (F.col("theta") + F.col("step")).alias("theta"),
                            F.abs("step").alias("moved")))
-        passed = written(stepped, f"{folder}/pass-{n}")
-        current = passed.drop("moved")
-        if passed.where(F.col("moved") > TOLERANCE).isEmpty():
-            break
-    current = current.select(T, "id", "games", "wins", F.exp("theta").alias("strength"))
-    return current
+        current = written(stepped, f"{folder}/pass-{n}")
+    fitted = latest(spark, [f"{folder}/pass-{k}" for k in range(n)], T)
+    return fitted.select(T, "id", "games", "wins", F.exp("theta").alias("strength"))
 
 
 def player_strength_model(players: DataFrame, matches: DataFrame) -> DataFrame:
