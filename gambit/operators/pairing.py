@@ -34,12 +34,19 @@ class Round:
     """The shared intermediate results of one pairing run over one store snapshot."""
 
     def __init__(self, players: DataFrame, matches: DataFrame):
-        self.players = players
-        self.matches = matches
-        self.table = materialize(player_table(players, matches))
-        self.status = round_status_from(self.table)
-        self.bye = select_bye_from(self.table, self.status)
-        self.met = materialize(met_pairs(matches))
+        self._start(materialize(player_table(players, matches)), materialize(met_pairs(matches)))
+
+    @classmethod
+    def after(cls, table: DataFrame, met: DataFrame) -> Round:
+        """A run over stored tables: the players with their records, and who has met whom."""
+        rnd = cls.__new__(cls)
+        rnd._start(table, met)
+        return rnd
+
+    def _start(self, table: DataFrame, met: DataFrame) -> None:
+        self.table, self.met = table, met
+        self.status = round_status_from(table)
+        self.bye = select_bye_from(table, self.status)
         self._brackets: DataFrame | None = None
         self._pairs: DataFrame | None = None
 

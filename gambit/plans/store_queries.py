@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gambit.operators import (arrival, checks, graph, history, ingest, integrity, movement,
+from gambit.operators import (arrival, checks, forecast, graph, history, ingest, integrity, movement,
                               pairing, played, records, repair, rounds, sketches,
                               status, strength)
 from gambit.sources.tables import Tables
@@ -175,6 +175,11 @@ def next_round(spark: SparkSession, root: str) -> DataFrame:
     return pairing.next_round(t.players, t.matches)
 
 
+def rounds_to_winner(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return forecast.rounds_to_winner(t.players, t.matches)
+
+
 def pairing_check(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     return checks.pairing_check(t.players, t.matches)
