@@ -83,15 +83,15 @@ def written(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def latest(spark: SparkSession, paths: list[str], key: str) -> DataFrame:
-    """For every ``key``, its rows in the last of the tables at ``paths`` that has any.
+def latest(spark: SparkSession, paths: list[str], *keys: str) -> DataFrame:
+    """For every ``keys`` a row from the last of the tables at ``paths`` that has one.
 
     Gathers the result of an iteration whose passes leave out what has settled.
     """
+    rows = spark.read.parquet(*paths)
+    rest = [c for c in rows.columns if c not in keys]
     pass_number = F.regexp_extract(F.col("_metadata.file_path"), r"-(\d+)/[^/]*$", 1).cast("int")
-    rows = spark.read.parquet(*paths).withColumn("_pass", pass_number)
-    last = rows.groupBy(key).agg(F.max("_pass").alias("_pass"))
-    return rows.join(last, [key, "_pass"], "left_semi").drop("_pass")
+    return rows.groupBy(*keys).agg(F.max_by(F.struct(*rest), pass_number).alias("_last")).select(*keys, "_last.*")
 
 
 def spread_groups(df: DataFrame, *keys: str) -> DataFrame:

@@ -79,11 +79,11 @@ def opponent_components(players: DataFrame, matches: DataFrame) -> DataFrame:
             break
         stretched = written(_large_star(edges.join(unsettled, T, "left_semi")), f"{folder}/stretched-{n}")
         edges = written(_small_star(stretched), f"{folder}/round-{n}")
-    stars = latest(spark, [f"{folder}/round-{k}" for k in range(n)], T)
-    centre = stars.groupBy(T, "u").agg(F.min("v").alias("low"))
+    # In a star any neighbour tells the centre: it is the smaller of the two.
+    stars = latest(spark, [f"{folder}/round-{k}" for k in range(n)], T, "u")
     labels = (registered_players(players).select(T, "id")
-              .join(centre.withColumnRenamed("u", "id"), [T, "id"], "left")
-              .select(T, "id", F.least("id", F.coalesce("low", "id")).alias("component")))
+              .join(stars.withColumnRenamed("u", "id"), [T, "id"], "left")
+              .select(T, "id", F.least("id", "v").alias("component")))
     sizes = labels.groupBy(T, "component").agg(F.count(F.lit(1)).alias("size"))
     return labels.join(sizes, [T, "component"]).select(T, "id", "component", "size")
 

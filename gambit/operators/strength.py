@@ -93,7 +93,7 @@ def fit_strengths(players: DataFrame, matches: DataFrame) -> DataFrame:
                    .select(T, "id", "games", "wins", (F.col("theta") + F.col("step")).alias("theta"),
                            F.abs("step").alias("moved")))
         current = written(stepped, f"{folder}/pass-{n}")
-    fitted = latest(spark, [f"{folder}/pass-{k}" for k in range(n)], T)
+    fitted = latest(spark, [f"{folder}/pass-{k}" for k in range(n)], T, "id")
     return fitted.select(T, "id", "games", "wins", F.exp("theta").alias("strength"))
 
 
