@@ -1,11 +1,13 @@
 """Mixing document sources to target weights with a low-discrepancy schedule.
 
-The mix is a row of equal slots.  Slot ``i`` of ``2^k`` takes the source that the i-th van
-der Corput point falls on in the row of cumulative target shares.  The first ``2^k``
-points are evenly spaced, so every source gets its share of the slots to within one slot,
-and every stretch of the mix is close to the target weights as well.  The r-th slot of a
-source is filled with its r-th block: the source's documents, shuffled by hash and laid end
-to end, are cut into blocks of equal word counts; after the last block the next pass begins.
+Each source's documents, shuffled by hash and laid end to end, are cut into blocks of equal word
+counts.  A source gets as many slots of the mix as its target needs, at least one: the r-th is
+filled with its r-th block, after the last block the next pass begins, and the last slot takes
+only the words still missing.  So every source reaches its target to the word, however small.
+
+The slots of all sources are numbered one source after the other, and the bit-reversed number
+(the van der Corput sequence) is the slot's place in the mix.  Numbers in an aligned stretch of
+places are evenly spaced, so in every such stretch each source has its share of slots to within one.
 
 Edge cases: null sources form one source, null texts have no words; documents without words
 take up no room in any block; repeated ids are separate documents; an empty table gives an
@@ -53,22 +55,35 @@ def source_targets(sizes: DataFrame, weights: Sequence[float] = WEIGHTS, total_s
                           F.least("cap", F.max("level").over(everything) * F.col("weight")).alias("target"))
 
 
+def slot_counts(targets: DataFrame, block_words: int) -> DataFrame:
+    """How each source with a target fills its slots.
+
+    ``block``: words in a block; ``blocks``: blocks in a pass; ``slots``: slots that the target
+    takes; ``last_words``: words in the last of them.
+    """
+    last = F.greatest(F.lit(1), F.round("target").cast("long")) - 1
+    return (targets.where("target > 0").withColumn("last", last)
+            .withColumn("block", F.ceil(F.col("source_size") / F.ceil(F.col("source_size") / block_words)))
+            .withColumn("blocks", F.ceil(F.col("source_size") / F.col("block")))
+            .selectExpr("source", "block", "blocks", "last div source_size * blocks + last % source_size div block + 1 as slots",
+                        "last % source_size % block + 1 as last_words"))
+
+
 def mix(docs: DataFrame, weights: Sequence[float] = WEIGHTS, total_share: float = 1.5,
         max_passes: float = 2.0, block_words: int = 256) -> tuple[DataFrame, DataFrame]:
     """The sized documents with their targets, and the mix itself.
 
-    The mix has one row per slot and document piece: ``slot``, ``row_id`` (joins the sized
-    documents), ``from_word`` and ``n_words`` of the piece.  Blocks hold at most ``block_words``
-    words; at larger inputs choose a larger block, since the schedule has one row per slot.
+    The mix has one row per slot and document piece: ``slot`` (numbers in the order of the mix,
+    with gaps), ``row_id`` (joins the sized documents), ``from_word`` and ``n_words`` of the piece.
+    Blocks hold at most ``block_words`` words; at larger inputs choose a larger block, since the
+    schedule has one row per slot.
     """
     sized = docs.select("doc_id", "source", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
                         F.xxhash64("doc_id", "text").alias("shuffle"))
     sized = materialize(sized.withColumn("row_id", F.monotonically_increasing_id()))
     targets = materialize(source_targets(sized, weights, total_share, max_passes))
+    counts = materialize(slot_counts(targets, block_words))
     n_docs, = sized.agg(F.count("*")).first()
-    total, = targets.agg(F.coalesce(F.sum("target"), F.lit(0.0))).first()
-    bits = max(0, int(-(-total // block_words)) - 1).bit_length()
-    block = max(1, -int(-total // (1 << bits)))
 
     # Where each document starts in its shuffled source: running sums over hash ranges, then
     # within a range, so that no task orders a whole source.
@@ -76,49 +91,50 @@ def mix(docs: DataFrame, weights: Sequence[float] = WEIGHTS, total_share: float
     ranged = sized.where("size > 0").withColumn("range", F.shiftrightunsigned("shuffle", 64 - range_bits))
     before_range = Window.partitionBy("source").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
     ranges = (ranged.groupBy("source", "range").agg(F.sum("size").alias("words"))
-              .select("source", "range", F.coalesce(F.sum("words").over(before_range), F.lit(0)).alias("range_start")))
+              .select("source", "range", F.coalesce(F.sum("words").over(before_range), F.lit(0)).alias("range_start")).alias("w")
+              .join(counts.alias("c"), F.col("w.source").eqNullSafe(F.col("c.source"))).select("w.*", F.col("c.block").alias("length")))
     before = Window.partitionBy("source", "range").orderBy("shuffle", "row_id").rowsBetween(Window.unboundedPreceding, -1)
     placed = (ranged.withColumn("in_range", F.coalesce(F.sum("size").over(before), F.lit(0))).alias("d")
               .join(ranges.alias("r"), F.col("d.source").eqNullSafe(F.col("r.source")) & (F.col("d.range") == F.col("r.range")))
-              .select("d.source", "row_id", "size", (F.col("range_start") + F.col("in_range")).alias("start")))
-    pieces = (placed.select("*", F.explode(F.expr(f"sequence(start div {block}, (start + size - 1) div {block})")).alias("block"))
-              .withColumn("from_word", F.greatest(F.lit(0), F.col("block") * block - F.col("start")))
-              .withColumn("n_words", F.least("size", (F.col("block") + 1) * block - F.col("start")) - F.col("from_word")))
-
-    mixed = pieces.hint("merge").alias("p").join(schedule(targets, bits, block, max_passes).alias("s"),
-                                   F.col("p.source").eqNullSafe(F.col("s.source")) & (F.col("p.block") == F.col("s.block")))
+              .select("d.source", "row_id", "size", "length", (F.col("range_start") + F.col("in_range")).alias("start")))
+    pieces = (placed.select("*", F.explode(F.expr("sequence(start div length, (start + size - 1) div length)")).alias("block"))
+              .withColumn("from_word", F.greatest(F.lit(0), F.col("block") * F.col("length") - F.col("start")))
+              .withColumn("in_block", F.greatest(F.lit(0), F.col("start") - F.col("block") * F.col("length")))
+              .withColumn("n_words", F.least(F.col("size") - F.col("from_word"), F.col("length") - F.col("in_block"))))
+
+    mixed = (pieces.hint("merge").alias("p")
+             .join(schedule(counts).alias("s"), F.col("p.source").eqNullSafe(F.col("s.source")) & (F.col("p.block") == F.col("s.block")))
+             .select("slot", "row_id", "from_word", F.least("n_words", F.col("words") - F.col("in_block")).alias("n_words")))
     return (sized.alias("d").join(targets.alias("t"), F.col("d.source").eqNullSafe(F.col("t.source")))
             .select("d.doc_id", "d.row_id", "d.size", "t.source_size", "t.target"),
-            mixed.select("slot", "row_id", "from_word", "n_words"))
+            mixed.where("n_words > 0"))
 
 
-def schedule(targets: DataFrame, bits: int, block: int, max_passes: float = 2.0) -> DataFrame:
-    """``(slot, source, block)``: the source's block that fills each of ``2^bits`` slots."""
-    in_order = Window.orderBy(F.col("source").asc_nulls_last())
-    upto = F.sum("target").over(in_order.rowsBetween(Window.unboundedPreceding, 0))
-    share = F.least(F.lit(1.0), upto / (block << bits))
-    # The points are the multiples of 2^-bits, so a source owns a run of them, and the slot of
-    # a point is its number with the bits reversed.  Runs are dealt out in parts.  As blocks are
-    # whole words, the last few points may belong to no source; their slots stay empty.
-    runs = (targets.where("target > 0")
-            .select("source", F.ceil(F.col("source_size") / block).alias("blocks"), F.ceil(share * (1 << bits)).alias("end"))
-            .withColumn("first", F.lag("end", 1, 0).over(in_order)).where("end > first"))
+def schedule(counts: DataFrame) -> DataFrame:
+    """``(slot, source, block, words)``: the source's block that fills each slot, and how many of its words."""
+    total, = counts.agg(F.coalesce(F.sum("slots"), F.lit(0))).first()
+    bits = max(1, (total - 1).bit_length())
+    upto = F.sum("slots").over(Window.orderBy(F.col("source").asc_nulls_last()).rowsBetween(Window.unboundedPreceding, 0))
+    # A source owns a run of the numbers.  Runs are dealt out in parts.
+    runs = counts.withColumn("end", upto).withColumn("first", F.col("end") - F.col("slots"))
     points = (runs.select("*", F.explode(F.expr("sequence(first, end - 1, 4096)")).alias("part"))
               .repartition("source", "part")
-              .select("source", "blocks", F.explode(F.expr("sequence(part, least(end, part + 4096) - 1)")).alias("point")))
-    slots = (points.withColumn("slot", F.conv(F.reverse(F.lpad(F.bin("point"), max(1, bits), "0")), 2, 10).cast("long"))
+              .select("source", F.explode(F.expr("sequence(part, least(end, part + 4096) - 1)")).alias("point")))
+    slots = (points.withColumn("slot", F.conv(F.reverse(F.lpad(F.bin("point"), bits, "0")), 2, 10).cast("long"))
              .withColumn("stretch", F.shiftright("slot", (bits + 1) // 2)))
     # The rank of a slot among its source's: slots in earlier stretches, then within its own.
     earlier = Window.partitionBy("source").orderBy("stretch").rowsBetween(Window.unboundedPreceding, -1)
     stretches = (slots.groupBy("source", "stretch").agg(F.count("*").alias("n"))
-                 .select("source", "stretch", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before")))
+                 .select("source", "stretch", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before")).alias("b")
+                 .join(counts.alias("c"), F.col("b.source").eqNullSafe(F.col("c.source")))
+                 .select("b.*", "block", "blocks", "slots", "last_words"))
     within = F.row_number().over(Window.partitionBy("source", "stretch").orderBy("slot"))
     # Merge joins: what explode() makes is far larger than its estimate, too large to broadcast.
     ranked = (slots.withColumn("within", within).hint("merge").alias("a")
               .join(stretches.alias("b"), F.col("a.source").eqNullSafe(F.col("b.source")) & (F.col("a.stretch") == F.col("b.stretch")))
-              .select("slot", "a.source", "blocks", (F.col("before") + F.col("within") - 1).alias("rank")))
-    return (ranked.where(F.col("rank") < max_passes * F.col("blocks"))
-            .select("slot", "source", (F.col("rank") % F.col("blocks")).alias("block")))
+              .withColumn("rank", F.col("before") + F.col("within") - 1))
+    words = F.when(F.col("rank") == F.col("slots") - 1, F.col("last_words")).otherwise(F.col("b.block"))
+    return ranked.select("slot", "a.source", (F.col("rank") % F.col("blocks")).alias("block"), words.alias("words"))
 
 
 def taken_words(docs: DataFrame, **options) -> DataFrame:

@@ -159,6 +159,15 @@ def test_mixing_reaches_targets(spark, docs):
     assert mixing.mixed_documents(docs).columns == docs.columns and mixing.taken_words(empty(spark)).count() == 0
 
 
+def test_small_sources_reach_their_targets(spark):
+    sizes = {f"big{k}": 40_000 for k in range(3)} | {f"small{k:02}": 20 + 13 * k for k in range(30)}
+    rows = [(k, "w " * n, "en", source, 0, 0) for k, (source, n) in enumerate(sizes.items())]
+    docs = spark.createDataFrame(rows, SCHEMA)
+    got = mixing.taken_words(docs).collect()
+    assert len(got) == len(sizes) and all(abs(r.taken - r.target) <= 0.5 for r in got)
+    assert {r.source for r in mixing.mixed_documents(docs).select("source").collect()} == set(sizes)
+
+
 def test_excess_over_two_passes_goes_to_the_others(spark):
     sizes = spark.createDataFrame([("a", 100), ("b", 1000), (None, 1000)], "source string, size long")
     assert {r.source: r.target for r in mixing.source_targets(sizes).collect()} == pytest.approx({"a": 200, "b": 2950 / 3, None: 5900 / 3})
