@@ -1,8 +1,9 @@
-"""Logistic regression on small dense samples."""
+"""Logistic regression on dense features, from rows at hand or from sums over a table."""
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Callable
+from dataclasses import dataclass, replace
 
 import numpy as np
 
@@ -16,8 +17,10 @@ class Logistic:
     weights: np.ndarray
 
     def logit(self, x: np.ndarray) -> np.ndarray:
-        z = np.clip((x - self.centre) / self.scale, -10, 10)
-        return z @ self.weights[:-1] + self.weights[-1]
+        return self.standardised(x) @ self.weights[:-1] + self.weights[-1]
+
+    def standardised(self, x: np.ndarray) -> np.ndarray:
+        return np.clip((x - self.centre) / self.scale, -10, 10)
 
     def probability(self, x: np.ndarray) -> np.ndarray:
         return sigmoid(self.logit(x))
@@ -55,3 +58,46 @@ def fit(x: np.ndarray, y: np.ndarray, ridge: float = 1.0, steps: int = 25) -> Lo
         if gain < 1e-6 * (1 + abs(now)):
             break
     return Logistic(centre, scale, w)
+
+
+def newton_sums(model: Logistic, x: np.ndarray, y: np.ndarray) -> np.ndarray:
+    """Loss, gradient and Hessian of ``model`` in one row of numbers; those of parts of a table add up."""
+    z = np.hstack([model.standardised(x), np.ones((len(y), 1))])
+    m = z @ model.weights
+    p = sigmoid(m)
+    return np.concatenate([[np.sum(np.logaddexp(0, m) - y * m)], z.T @ (p - y), ((z * (p * (1 - p))[:, None]).T @ z).ravel()])
+
+
+def fit_by_sums(models: list[Logistic], sums: Callable[[list[Logistic]], list[np.ndarray]], ridge: float = 1.0,
+                steps: int = 25) -> list[Logistic]:
+    """Newton steps for several models at once, from where they stand.
+
+    ``sums`` returns the ``newton_sums`` of each model over all its rows.  Every call may be a
+    pass over a table, so the steps end once one gains less than a ten-thousandth.
+    """
+    def at(models: list[Logistic]) -> tuple[float, list[np.ndarray]]:
+        loss, moves = 0.0, []
+        for model, total in zip(models, sums(models), strict=True):
+            w = model.weights
+            penalty = np.full(len(w), ridge)
+            penalty[-1] = 1e-2
+            loss += total[0] + 0.5 * np.sum(penalty * w * w)
+            curve = total[1 + len(w):].reshape(len(w), -1) + np.diag(penalty)
+            moves.append(np.linalg.solve(curve, total[1:1 + len(w)] + penalty * w))
+        return loss, moves
+
+    now, moves = at(models)
+    for _ in range(steps):
+        part = 1.0
+        while True:
+            tried = [replace(m, weights=m.weights - part * move) for m, move in zip(models, moves, strict=True)]
+            after, next_moves = at(tried)
+            if after <= now:
+                break
+            part /= 2
+            if part < 1e-6:
+                return models
+        gain, models, now, moves = now - after, tried, after, next_moves
+        if gain < 1e-4 * (1 + abs(now)):
+            break
+    return models

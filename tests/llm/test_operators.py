@@ -226,3 +226,14 @@ def test_quality_of_held_out_documents(spark):
     scores = {r.doc_id: r.score for r in quality.quality_scores(docs, model).collect()}
     assert all((scores[k] >= 0.5) == (k % 3 > 0) for k in range(300, 600)) and len(scores) == 602
     assert quality.good_documents(docs, model).where(F.col("doc_id") < 600).count() == 400
+
+
+def test_quality_learns_from_rare_sources_of_a_large_table(spark):
+    texts = F.when(F.col("id") % 3 > 0, F.lit(" ".join(WORDS))).otherwise(F.lit(" | ".join(WORDS[:9])))
+    rare = F.col("id").isin(30_000, 30_003, 30_006)
+    docs = spark.range(60_000).select(F.col("id").alias("doc_id"), texts.alias("text"), F.lit("en").alias("lang"),
+                                      F.when(rare, "rare").otherwise("common").alias("source"))
+    labels = spark.range(300).select(F.col("id").alias("doc_id"), (F.col("id") % 3 > 0).cast("int").alias("quality"))
+    model = quality.learn_quality(docs, labels)
+    at = zlib.crc32(repr("rare").encode()) % quality.SOURCES
+    assert model.metadata.weights[at] < 0
