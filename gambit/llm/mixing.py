@@ -70,17 +70,18 @@ def slot_counts(targets: DataFrame, block_words: int) -> DataFrame:
 
 
 def mix(docs: DataFrame, weights: Sequence[float] = WEIGHTS, total_share: float = 1.5,
-        max_passes: float = 2.0, block_words: int = 256) -> tuple[DataFrame, DataFrame]:
+        max_passes: float = 2.0, block_words: int = 256, row_key: str | None = None) -> tuple[DataFrame, DataFrame]:
     """The sized documents with their targets, and the mix itself.
 
     The mix has one row per slot and document piece: ``slot`` (numbers in the order of the mix,
     with gaps), ``row_id`` (joins the sized documents), ``from_word`` and ``n_words`` of the piece.
     Blocks hold at most ``block_words`` words; at larger inputs choose a larger block, since the
-    schedule has one row per slot.
+    schedule has one row per slot.  ``row_key`` names a column of distinct numbers to use as ``row_id``.
     """
+    row_id = F.col(row_key) if row_key else F.monotonically_increasing_id()
     sized = docs.select("doc_id", "source", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
-                        F.xxhash64("doc_id", "text").alias("shuffle"))
-    sized = materialize(sized.withColumn("row_id", F.monotonically_increasing_id()))
+                        F.xxhash64("doc_id", "text").alias("shuffle"), row_id.alias("row_id"))
+    sized = materialize(sized)
     targets = materialize(source_targets(sized, weights, total_share, max_passes))
     counts = materialize(slot_counts(targets, block_words))
     n_docs, = sized.agg(F.count("*")).first()
@@ -147,10 +148,13 @@ def taken_words(docs: DataFrame, **options) -> DataFrame:
 
 def mixed_documents(docs: DataFrame, **options) -> DataFrame:
     """``docs`` repeated or left out as the mix takes them, rounded to whole documents."""
-    by_id = taken_words(docs, **options).groupBy("doc_id").agg(F.sum("size").alias("_size"), F.sum("taken").alias("_taken"))
-    copies = by_id.select(F.col("doc_id").alias("_id"), F.round(F.col("_taken") / F.greatest("_size", F.lit(1))).cast("int").alias("_copies"))
-    return (docs.alias("d").join(copies.where("_copies > 0").alias("c"), F.col("d.doc_id").eqNullSafe(F.col("c._id")))
-            .select(F.struct("d.*").alias("doc"), F.explode(F.sequence(F.lit(1), F.col("c._copies"))).alias("copy")).select("doc.*"))
+    rows = materialize(docs.withColumn("_row", F.monotonically_increasing_id()))
+    sized, mixed = mix(rows, row_key="_row", **options)
+    taken = mixed.groupBy("row_id").agg(F.sum("n_words").alias("taken"))
+    copies = sized.join(taken, "row_id").select(F.col("row_id").alias("_row"), F.round(F.col("taken") / F.col("size")).cast("int").alias("_copies"))
+    return (rows.alias("d").join(copies.where("_copies > 0").alias("c"), F.col("d._row") == F.col("c._row"))
+            .select(F.struct(*[F.col(f"d.`{c}`") for c in docs.columns]).alias("doc"), F.explode(F.sequence(F.lit(1), F.col("c._copies"))).alias("copy"))
+            .select("doc.*"))
 
 
 def mixture_report(spark, folder: str) -> DataFrame:

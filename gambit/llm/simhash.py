@@ -8,13 +8,14 @@ agree on ``8 - d`` positional bytes, the guaranteed minimum, and its members are
 their bit distance.
 
 Edge cases: a text without words has fingerprint zero and is linked like any other; a text
-with fewer words than a shingle is one shingle; documents with a null id are left out;
-repeated rows of one id fall into one group.
+with fewer words than a shingle is one shingle; groups are named by ids, so documents with a null
+id are in none.  Removal goes by row: of repeated rows one stays, and texts that share an id, or have
+none, are documents of their own.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from itertools import combinations
 
 import numpy as np
@@ -25,7 +26,7 @@ from xxhash import xxh64_intdigest
 
 from gambit.functions.materialize import materialize
 from gambit.llm.components import components
-from gambit.llm.tables import id_and_bytes, read_table
+from gambit.llm.tables import read_table
 
 SEED = 42
 CHUNK = 1 << 16
@@ -50,16 +51,18 @@ def fingerprint(text: bytes, shingle_words: int = 3) -> int:
     return int(np.packbits(2 * ones > n, bitorder="little").view("<u8")[0])
 
 
-def fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
-    """``(doc_id, fp)`` with the fingerprint as a signed 64-bit number."""
-    schema = pa.schema([("doc_id", pa.int64()), ("fp", pa.int64())])
+def fingerprints(docs: DataFrame, shingle_words: int = 3, keys: Sequence[str] = ("doc_id",)) -> DataFrame:
+    """The ``keys`` of every row and ``fp``, the fingerprint as a signed 64-bit number."""
+    names = [*keys, "fp"]
+    schema = pa.schema([(name, pa.int64()) for name in names])
 
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            prints = np.array([fingerprint(t, shingle_words) for t in batch.column(1).to_pylist()], np.uint64)
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(prints.view(np.int64))], schema=schema)
+            prints = np.array([fingerprint(t, shingle_words) for t in batch.column(len(keys)).to_pylist()], np.uint64)
+            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(prints.view(np.int64))], schema=schema)
 
-    return id_and_bytes(docs).where("doc_id is not null").mapInArrow(compute, "doc_id long, fp long")
+    text = F.coalesce(docs["text"].cast("binary"), F.lit(b"")).alias("text")
+    return docs.select(*[docs[k].cast("long").alias(k) for k in keys], text).mapInArrow(compute, ", ".join(f"{n} long" for n in names))
 
 
 def _byte_masks(free: int) -> list[int]:
@@ -115,23 +118,30 @@ def links(prints: DataFrame, max_bits: int = 2) -> DataFrame:
     return postings.mapInArrow(verify, "a long, b long").distinct()
 
 
-def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2) -> DataFrame:
-    """``(doc_id, fp, component_id)``: the smallest id reachable over near-duplicate links."""
-    prints = materialize(fingerprints(docs, shingle_words))
-    groups = materialize(prints.groupBy("fp").agg(F.min("doc_id").alias("first")))
+def _with_first(prints: DataFrame, order: Column, max_bits: int) -> DataFrame:
+    """``prints`` with ``first``, the smallest ``order`` reachable over near-duplicate links."""
+    groups = materialize(prints.groupBy("fp").agg(F.min(order).alias("first")))
     roots = materialize(components(links(groups, max_bits)))
     rooted = groups.join(roots, groups.fp == roots.node, "left").select(
         "fp", "first", F.coalesce("root", "fp").alias("root"))
-    smallest = materialize(rooted.where("root is not null").groupBy("root").agg(F.min("first").alias("component_id")))
-    named = materialize(rooted.join(smallest, "root").select("fp", "component_id"))
-    return prints.join(named, "fp").select("doc_id", "fp", "component_id")
+    smallest = materialize(rooted.where("root is not null").groupBy("root").agg(F.min("first").alias("smallest")))
+    named = materialize(rooted.join(smallest, "root").select("fp", F.col("smallest").alias("first")))
+    return prints.join(named, "fp")
+
+
+def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2) -> DataFrame:
+    """``(doc_id, fp, component_id)``: the smallest id reachable over near-duplicate links."""
+    prints = materialize(fingerprints(docs.where(docs["doc_id"].cast("long").isNotNull()), shingle_words))
+    return _with_first(prints, F.col("doc_id"), max_bits).select("doc_id", "fp", F.col("first").alias("component_id"))
 
 
 def one_per_group(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2) -> DataFrame:
-    """``docs`` with only the smallest id of each near-duplicate group (null ids stay)."""
-    groups = near_duplicate_groups(docs, shingle_words, max_bits)
-    extra = groups.where("doc_id <> component_id").select("doc_id")
-    return docs.join(extra, "doc_id", "left_anti").select(*docs.columns)
+    """``docs`` with exactly one row of each near-duplicate group: one with the smallest id, null last."""
+    rows = materialize(docs.withColumn("_row", F.monotonically_increasing_id()))
+    prints = materialize(fingerprints(rows, shingle_words, ("doc_id", "_row")))
+    order = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "_row")
+    extra = _with_first(prints, order, max_bits).where(F.col("_row") != F.col("first._row")).select("_row")
+    return rows.join(extra, "_row", "left_anti").select(*docs.columns)
 
 
 def near_duplicate_report(spark, folder: str) -> DataFrame:

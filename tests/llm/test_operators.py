@@ -97,6 +97,20 @@ def test_near_duplicate_groups(spark, docs, texts):
     assert simhash.near_duplicate_groups(empty(spark)).count() == 0
 
 
+def test_one_row_stays_of_each_group_when_ids_repeat(spark):
+    rng = random.Random(8)
+    a, b, c = (sentence(rng, 80) for _ in range(3))
+    rows = [(1, a), (1, a), (2, a), (2, b), (3, c), (3, c), (None, c)]
+    docs = spark.createDataFrame([(k, t, "en", "s", 0, 0) for k, t in rows], SCHEMA).repartition(3)
+    assert sorted((r.doc_id, r.text) for r in simhash.one_per_group(docs).collect()) == [(1, a), (2, b), (3, c)]
+
+
+def test_mixing_counts_copies_by_row_when_ids_repeat(spark):
+    rows = [(1, "a " * 10, "en", "small", 0, 0), (1, "b " * 9000, "en", "large", 0, 0), (2, "c " * 3000, "en", "large", 0, 0)]
+    got = Counter(r.text[0] for r in mixing.mixed_documents(spark.createDataFrame(rows, SCHEMA), weights=(1, 3), total_share=0.5).collect())
+    assert got["a"] == 2
+
+
 def test_links_of_a_dense_posting(spark):
     prints = [a << 8 | b for a in range(0, 256, 3) for b in (0, 1, 7)]
     links = simhash.links(spark.createDataFrame([(p,) for p in prints], "fp long"))
