@@ -8,7 +8,7 @@ numbered with the two-level ``ordinal`` so one busy tournament does not become o
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gambit import TOURNAMENT as T
@@ -74,19 +74,19 @@ def judge_reports(reports: DataFrame, players: DataFrame, matches: DataFrame,
     winners = known.select(T, F.col("id").alias("winner_pid"), F.lit(True).alias("w_known"),
                            F.col("had_bye").alias("w_flag"))
     losers = known.select(T, F.col("id").alias("loser_pid"), F.lit(True).alias("l_known"))
-    judged = (batch.join(winners, [T, "winner_pid"], "left").join(losers, [T, "loser_pid"], "left"))
+    # Whether a player may have a bye is the same for all their requests: the first one decides.
+    order = F.struct("received_at", "seq") if arrival else F.struct("seq")
+    first = (batch.where(F.col("loser_pid").isNull() & F.col("winner_pid").isNotNull())
+             .groupBy(T, "winner_pid").agg(F.min(order).alias("_request"))
+             .select(T, "_request.seq", F.lit(True).alias("_first")))
+    judged = (batch.join(first, [T, "seq"], "left")
+              .join(winners, [T, "winner_pid"], "left").join(losers, [T, "loser_pid"], "left"))
     w, l = F.col("winner_pid"), F.col("loser_pid")
     unknown = ((w.isNull() & l.isNull())
                | (w.isNotNull() & F.col("w_known").isNull())
                | (l.isNotNull() & F.col("l_known").isNull()))
-    bye_request = l.isNull() & ~unknown
-    order = ["received_at", "seq"] if arrival else ["seq"]
-    first_request = F.row_number().over(Window.partitionBy(T, "winner_pid", "_bye").orderBy(*order))
-    judged = (judged.withColumn("_unknown", unknown)
-              .withColumn("_bye", bye_request & ~F.coalesce(F.col("w_flag"), F.lit(False)))
-              .withColumn("_first", first_request))
-    status = (F.when(F.col("_unknown"), F.lit(UNKNOWN_PLAYER))
-              .when(l.isNull() & (F.coalesce(F.col("w_flag"), F.lit(False)) | (F.col("_first") > 1)),
+    status = (F.when(unknown, F.lit(UNKNOWN_PLAYER))
+              .when(l.isNull() & (F.coalesce("w_flag", F.lit(False)) | F.col("_first").isNull()),
                     F.lit(ALREADY_HAD_BYE))
               .otherwise(F.lit(ACCEPTED)))
     judged = judged.select(T, "seq", "winner_pid", "loser_pid", "received_at",
@@ -210,12 +210,16 @@ def judge_purges(purge_requests: DataFrame, players: DataFrame, matches: DataFra
         .cast("long").alias("match_rows"))
 
 
+def purged_tournaments(purges: DataFrame, table: str) -> DataFrame:
+    """Tournaments that lose all their rows in ``table`` ('players' or 'matches')."""
+    removed = F.col("player_rows" if table == "players" else "match_rows")
+    return purges.where(removed > 0).select(T).distinct()
+
+
 def purged_store(purges: DataFrame, players: DataFrame, matches: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Players and matches after the 'done' purges; flags and other tournaments untouched."""
-    done = purges.where(F.col("status") == DONE)
-    gone_players = done.where(F.lower(F.trim("scope")) == "players").select(T).distinct()
-    gone_matches = done.where(F.lower(F.trim("scope")) == "matches").select(T).distinct()
-    return (players.join(gone_players, T, "left_anti"), matches.join(gone_matches, T, "left_anti"))
+    return (players.join(purged_tournaments(purges, "players"), T, "left_anti"),
+            matches.join(purged_tournaments(purges, "matches"), T, "left_anti"))
 
 
 # Reference SQL (DuckDB) for the batch operators above.

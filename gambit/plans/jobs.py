@@ -2,7 +2,8 @@
 
 Each job reads the current snapshot with declared schemas, computes its changes with
 the operators, writes them to new folders and publishes them together as one snapshot
-(see ``gambit.sources.snapshots``).  A batch already published is not applied again.
+(see ``gambit.sources.snapshots``).  A batch already published is not applied again.  Jobs that take in a batch
+read and rewrite only the sections of the store that hold the batch's tournaments.
 """
 
 from __future__ import annotations
@@ -29,6 +30,16 @@ def _marks_after(marks: DataFrame, new_ids: DataFrame, column: str) -> DataFrame
             .select(*[f.name for f in ID_MARKS.fields]))
 
 
+def tournaments_of(batch: DataFrame) -> DataFrame:
+    return materialize(batch.select(T).distinct())
+
+
+def players_with_byes(store: SnapshotStore, snap: Snapshot, judged: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The tournaments that gave byes, and the players of their sections with the flags set."""
+    named = tournaments_of(ingest.accepted_byes(judged))
+    return named, ingest.players_after_byes(store.read("players", snap, named), judged)
+
+
 @cleans_cuts
 def registration_intake_job(spark: SparkSession, store: SnapshotStore,
                             registrations: DataFrame) -> Snapshot:
@@ -37,13 +48,13 @@ def registration_intake_job(spark: SparkSession, store: SnapshotStore,
     done = store.published_batch(key)
     if done is not None:
         return done
-    snap = store.current()
-    players, marks = store.read("players", snap), store.read("id_marks", snap)
+    snap, named = store.current(), tournaments_of(registrations)
+    players, marks = (store.read(name, snap, named) for name in ("players", "id_marks"))
     new_players = materialize(ingest.registration_intake(registrations, players, marks))
     return store.publish(key, based_on=snap,
                          append={"players": new_players.select(*TABLES["players"].fieldNames()),
                                  "registered": new_players},
-                         replace={"id_marks": _marks_after(marks, new_players, "last_player_id")})
+                         update={"id_marks": (named, _marks_after(marks, new_players, "last_player_id"))})
 
 
 @cleans_cuts
@@ -53,17 +64,16 @@ def report_intake_job(spark: SparkSession, store: SnapshotStore, reports: DataFr
     done = store.published_batch(key)
     if done is not None:
         return done
-    snap = store.current()
-    players, matches = store.read("players", snap), store.read("matches", snap)
-    marks = store.read("id_marks", snap)
+    snap, named = store.current(), tournaments_of(reports)
+    players, matches, marks = (store.read(name, snap, named) for name in ("players", "matches", "id_marks"))
     judged = materialize(ingest.judge_reports(reports, players, matches, marks))
     new_matches = ingest.accepted_matches(judged)
     quarantine = judged.where(F.col("status") != ingest.ACCEPTED).drop("match_id")
     return store.publish(key, based_on=snap,
                          append={"matches": new_matches, "judged": judged,
                                  "quarantine": quarantine},
-                         replace={"players": ingest.players_after_byes(players, judged),
-                                  "id_marks": _marks_after(marks, new_matches, "last_match_id")})
+                         update={"players": players_with_byes(store, snap, judged),
+                                 "id_marks": (named, _marks_after(marks, new_matches, "last_match_id"))})
 
 
 @cleans_cuts
@@ -76,31 +86,25 @@ def purge_intake_job(spark: SparkSession, store: SnapshotStore, requests: DataFr
     done = store.published_batch(key)
     if done is not None:
         return done
-    snap = store.current()
-    players, matches = store.read("players", snap), store.read("matches", snap)
-    judged = materialize(ingest.judge_purges(requests, players, matches))
-    kept_players, kept_matches = ingest.purged_store(judged, players, matches)
-    return store.publish(key, based_on=snap,
-                         replace={"players": kept_players, "matches": kept_matches,
-                                  "purges": judged})
-
-
-def clustered(df: DataFrame) -> DataFrame:
-    """Rows of a tournament kept together, in id order, spread over range partitions."""
-    return df.repartitionByRange(T, "id").sortWithinPartitions(T, "id")
+    snap, named = store.current(), tournaments_of(requests)
+    judged = materialize(ingest.judge_purges(requests, store.read("players", snap, named), store.read("matches", snap, named)))
+    update = {}
+    for name in ("players", "matches"):
+        emptied = materialize(ingest.purged_tournaments(judged, name))
+        update[name] = emptied, store.read(name, snap, emptied).join(emptied, T, "left_anti")
+    return store.publish(key, based_on=snap, update=update, replace={"purges": judged})
 
 
 @cleans_cuts
 def store_compaction_job(spark: SparkSession, store: SnapshotStore) -> Snapshot:
-    """Rewrite players and matches without exact repeats, clustered by tournament."""
+    """Rewrite players and matches without exact repeats, one folder for each section."""
     snap = store.current()
     players, matches = store.read("players", snap), store.read("matches", snap)
     counts = (integrity.copy_counts(players, "players")
               .unionByName(integrity.copy_counts(matches, "matches")))
     return store.publish(f"compaction@{snap.version}", based_on=snap,
-                         replace={"players": clustered(players.distinct()),
-                                  "matches": clustered(matches.distinct()),
-                                  "compaction": counts})
+                         update={"players": (None, players.distinct()), "matches": (None, matches.distinct())},
+                         replace={"compaction": counts})
 
 
 @cleans_cuts
@@ -183,6 +187,7 @@ def store_repair_job(spark: SparkSession, store: SnapshotStore) -> Snapshot:
         if not check(repair.players, repair.matches).isEmpty():
             raise RuntimeError(f"{check.__name__} finds problems in the repaired store")
     return store.publish(f"repair@{snap.version}", based_on=snap,
-                         replace={"players": clustered(repair.players), "matches": clustered(repair.matches),
-                                  "id_marks": repair.id_marks, "repairs": repair.repairs},
+                         update={"players": (None, repair.players), "matches": (None, repair.matches),
+                                 "id_marks": (None, repair.id_marks)},
+                         replace={"repairs": repair.repairs},
                          append={"repair_quarantine": repair.removed})

@@ -11,7 +11,8 @@ restarts neither lose nor repeat rows.
 Within a micro-batch rows are ordered by arrival (received_at, then seq).  Micro-batches
 themselves arrive in that order, so ids and statuses do not depend on where the batch
 boundaries fall.  Standings, round states and next rounds of the tournaments a report
-micro-batch touched are refreshed in the same snapshot.
+micro-batch touched are refreshed in the same snapshot.  Only the sections of the store that hold
+the tournaments of a micro-batch are read and rewritten.
 """
 
 from __future__ import annotations
@@ -24,7 +25,7 @@ from gambit import TOURNAMENT as T
 from gambit.functions.materialize import cleans_cuts, materialize
 from gambit.operators import ingest, pairing, records
 from gambit.operators.status import round_status
-from gambit.plans.jobs import _marks_after
+from gambit.plans.jobs import _marks_after, players_with_byes, tournaments_of
 from gambit.sources.schemas import TABLES
 from gambit.sources.snapshots import SnapshotStore
 
@@ -38,10 +39,10 @@ def read_stream(spark: SparkSession, folder: str, table: str,
     return reader.parquet(f"{folder.rstrip('/')}/{table}*.parquet")
 
 
-def _unseen(batch: DataFrame, store: SnapshotStore, log: str, snap) -> DataFrame:
+def _unseen(batch: DataFrame, store: SnapshotStore, log: str, snap, named: DataFrame) -> DataFrame:
     batch = ingest.distinct_batch(batch)
     if log in snap.tables:
-        batch = batch.join(store.read(log, snap).select(T, "seq"), [T, "seq"], "left_anti")
+        batch = batch.join(store.read(log, snap, named).select(T, "seq"), [T, "seq"], "left_anti")
     return batch
 
 
@@ -50,22 +51,22 @@ def apply_registrations(store: SnapshotStore, batch: DataFrame, key: str) -> Non
     """One micro-batch of sign-ups: new ids in arrival order, players appended."""
     if store.published_batch(key) is not None:
         return
-    snap = store.current()
-    players, marks = store.read("players", snap), store.read("id_marks", snap)
-    fresh = _unseen(batch, store, "registered", snap)
+    snap, named = store.current(), tournaments_of(batch)
+    players, marks = (store.read(name, snap, named) for name in ("players", "id_marks"))
+    fresh = _unseen(batch, store, "registered", snap, named)
     new_players = materialize(ingest.registration_intake(fresh, players, marks, arrival=True))
     store.publish(key, based_on=snap,
                   append={"players": new_players.select(*TABLES["players"].fieldNames()),
                           "registered": new_players},
-                  replace={"id_marks": _marks_after(marks, new_players, "last_player_id")})
+                  update={"id_marks": (named, _marks_after(marks, new_players, "last_player_id"))})
 
 
 def _refresh(store: SnapshotStore, snap, name: str, fresh: DataFrame,
-             touched: DataFrame) -> DataFrame:
-    """Replace the rows of the touched tournaments in a live table."""
+             touched: DataFrame) -> tuple[DataFrame | None, DataFrame]:
+    """An update that replaces the rows of the touched tournaments in a live table."""
     if name not in snap.tables:
-        return fresh
-    return store.read(name, snap).join(touched, T, "left_anti").unionByName(fresh)
+        return None, fresh
+    return touched, store.read(name, snap, touched).join(touched, T, "left_anti").unionByName(fresh)
 
 
 def _standings(players: DataFrame, matches: DataFrame) -> DataFrame:
@@ -90,32 +91,31 @@ def apply_reports(store: SnapshotStore, batch: DataFrame, key: str) -> None:
     """
     if store.published_batch(key) is not None:
         return
-    snap = store.current()
-    players, matches = store.read("players", snap), store.read("matches", snap)
-    marks = store.read("id_marks", snap)
-    fresh = _unseen(batch, store, "judged", snap)
+    snap, named = store.current(), tournaments_of(batch)
+    players, matches, marks = (store.read(name, snap, named) for name in ("players", "matches", "id_marks"))
+    fresh = _unseen(batch, store, "judged", snap, named)
     judged = materialize(ingest.judge_reports(fresh, players, matches, marks, arrival=True))
     new_matches = ingest.accepted_matches(judged)
-    new_players = materialize(ingest.players_after_byes(players, judged))
-    all_matches = matches.unionByName(new_matches)
-    touched = materialize(judged.where(F.col("status") == ingest.ACCEPTED).select(T).distinct())
-    local_players = new_players.join(touched, T, "left_semi")
-    local_matches = all_matches.join(touched, T, "left_semi")
+    touched = tournaments_of(judged.where(F.col("status") == ingest.ACCEPTED))
+
+    def after(players: DataFrame, matches: DataFrame) -> tuple[DataFrame, DataFrame]:
+        return ingest.players_after_byes(players, judged), matches.unionByName(new_matches)
+
+    local = [materialize(rows.join(touched, T, "left_semi")) for rows in after(players, matches)]
     live = {}
     for name, compute in LIVE_TABLES.items():
         if name in snap.tables:
-            live[name] = _refresh(store, snap, name, compute(local_players, local_matches), touched)
+            live[name] = _refresh(store, snap, name, compute(*local), touched)
         else:
-            live[name] = compute(new_players, all_matches)
-    live["live_next_round"] = _refresh(store, snap, "live_next_round",
-                                       pairing.next_round(local_players, local_matches), touched)
+            live[name] = None, compute(*after(store.read("players", snap), store.read("matches", snap)))
+    live["live_next_round"] = _refresh(store, snap, "live_next_round", pairing.next_round(*local), touched)
     store.publish(key, based_on=snap,
                   append={"matches": new_matches, "judged": judged,
                           "quarantine": judged.where(F.col("status") != ingest.ACCEPTED)
                           .drop("match_id")},
-                  replace={"players": new_players,
-                           "id_marks": _marks_after(marks, new_matches, "last_match_id"),
-                           **live})
+                  update={"players": players_with_byes(store, snap, judged),
+                          "id_marks": (named, _marks_after(marks, new_matches, "last_match_id")),
+                          **live})
 
 
 @cleans_cuts
@@ -126,8 +126,8 @@ def apply_counts(store: SnapshotStore, counts: DataFrame, key: str) -> None:
     snap = store.current()
     fresh = materialize(counts)
     store.publish(key, based_on=snap,
-                  replace={"live_signups": _refresh(store, snap, "live_signups", fresh,
-                                                    fresh.select(T))})
+                  update={"live_signups": _refresh(store, snap, "live_signups", fresh,
+                                                   fresh.select(T))})
 
 
 def _batch_name(batch: DataFrame, stream: str, epoch: int) -> str:
