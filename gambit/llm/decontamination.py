@@ -18,8 +18,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gambit.llm.shared_blocks import read_block, stored_blocks
 from gambit.llm.suffix_automaton import WindowAutomaton
-from gambit.llm.tables import id_and_bytes, read_table
+from gambit.llm.tables import id_and_bytes, read_table, rows_of
 
 WORD = re.compile(rb"[0-9a-zA-Z\x80-\xff]+")
 # A-Z become a-z; every other ASCII byte that is no letter or digit separates words.
@@ -31,46 +32,61 @@ def words_of(text: bytes) -> list[bytes]:
     return text.translate(FOLD).split()
 
 
-class _Blocks:
-    """The benchmark as broadcast blocks of bounded size; automata are built in the tasks."""
+#: Bytes of text that a task holds while it goes through several blocks of the benchmark.
+HELD = 128 << 20
+_automata: dict[tuple[str, int], WindowAutomaton] = {}
+
+
+def _automaton(name: str, window: int) -> WindowAutomaton:
+    """The automaton of one stored block; a worker process keeps the last one."""
+    if (name, window) not in _automata:
+        _automata.clear()
+        _automata[name, window] = WindowAutomaton(((k, words_of(t)) for k, t in rows_of(read_block(name))), window)
+    return _automata[name, window]
+
+
+class Benchmark:
+    """Benchmark items as blocks in the shared folder, each searched by an automaton of its own."""
 
     def __init__(self, items: DataFrame, window: int, block_bytes: int):
-        sc = items.sparkSession.sparkContext
-        self.window, self.blocks = window, []
-        block, size = [], 0
-        for item_id, text in id_and_bytes(items, "item_id").toLocalIterator():
-            text = bytes(text)
-            if size and size + len(text) > block_bytes:
-                self.blocks.append(sc.broadcast(block))
-                block, size = [], 0
-            block.append((item_id, text))
-            size += len(text)
-        if block:
-            self.blocks.append(sc.broadcast(block))
-
-    def automata(self) -> Iterator[WindowAutomaton]:
-        """One automaton at a time; a single block keeps its automaton for the whole task."""
-        if len(self.blocks) == 1 and hasattr(self, "_only"):
-            yield self._only
-            return
-        for block in self.blocks:
-            made = WindowAutomaton(((k, words_of(t)) for k, t in block.value), self.window)
-            if len(self.blocks) == 1:
-                self._only = made
-            yield made
+        texts = id_and_bytes(items, "item_id")
+        self.window, self.files = window, stored_blocks(texts, block_bytes, F.octet_length("text"))
 
     def scan(self, texts: list[bytes]) -> list[tuple[int, list[tuple[int, int]], set]]:
         """Per text: number of words, merged word spans found in the benchmark, item ids."""
-        split = [words_of(text) for text in texts]
-        results = [(len(words), [], set()) for words in split]
-        for automaton in self.automata():
-            for k, words in enumerate(split):
+        results = [(0, [], set())] * len(texts)
+        for name in self.files:
+            automaton = _automaton(name, self.window)
+            for k, text in enumerate(texts):
+                words = words_of(text)
                 spans, ids = automaton.scan(words)
-                if spans:
-                    n, before, known = results[k]
-                    results[k] = n, merged(before + spans), known | ids
+                _, before, known = results[k]
+                results[k] = len(words), merged(before + spans) if spans else before, known | ids
         return results
 
+    def scanned(self, batches: Iterator[pa.RecordBatch], column: int) -> Iterator[tuple[pa.RecordBatch, list]]:
+        """Each batch with what ``scan`` finds in a text column.
+
+        With several blocks, batches are held back and searched together, so that a task builds
+        each automaton once for all the texts it can hold.
+        """
+        held, size = [], 0
+        for batch in batches:
+            held.append(batch)
+            size += batch.column(column).nbytes
+            if len(self.files) == 1 or size >= HELD:
+                yield from self._together(held, column)
+                held, size = [], 0
+        if held:
+            yield from self._together(held, column)
+
+    def _together(self, held: list[pa.RecordBatch], column: int) -> Iterator[tuple[pa.RecordBatch, list]]:
+        found = self.scan([t or b"" for batch in held for t in batch.column(column).cast(pa.large_binary()).to_pylist()])
+        at = 0
+        for batch in held:
+            yield batch, found[at:at + batch.num_rows]
+            at += batch.num_rows
+
 
 def merged(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
     out: list[tuple[int, int]] = []
@@ -86,21 +102,19 @@ def benchmark_overlaps(docs: DataFrame, items: DataFrame, window: int = 10,
                        block_bytes: int = 8 << 20) -> DataFrame:
     """Per document: ``n_words``, the covered word ``spans`` and the ``item_ids`` found.
 
-    ``block_bytes`` bounds the benchmark text that one automaton holds (and that is
-    broadcast at once); a larger benchmark is searched block by block.
+    ``block_bytes`` is about the benchmark text that one automaton holds; a larger benchmark
+    is searched block by block.
     """
-    blocks = _Blocks(items, window, block_bytes)
+    benchmark = Benchmark(items, window, block_bytes)
     schema = "doc_id long, n_words long, spans array<struct<start: long, end: long>>, item_ids array<long>"
     arrow = pa.schema([("doc_id", pa.int64()), ("n_words", pa.int64()),
                        ("spans", pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))),
                        ("item_ids", pa.list_(pa.int64()))])
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids, texts = (c.to_pylist() for c in batch.columns)
-            found = blocks.scan(texts)
+        for batch, found in benchmark.scanned(batches, 1):
             yield pa.RecordBatch.from_pydict({
-                "doc_id": ids,
+                "doc_id": batch.column(0),
                 "n_words": [n for n, _, _ in found],
                 "spans": [[{"start": a, "end": b} for a, b in spans] for _, spans, _ in found],
                 "item_ids": [sorted(x for x in items if x is not None) for _, _, items in found],
@@ -116,15 +130,15 @@ def without_benchmark(docs: DataFrame, items: DataFrame, window: int = 10,
     A document whose words are covered to more than ``max_coverage`` is left out whole.
     All columns are kept; ``n_chars``, if there, follows the new text.
     """
-    blocks = _Blocks(items, window, block_bytes)
+    benchmark = Benchmark(items, window, block_bytes)
     at = docs.columns.index("text")
 
     def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch, found in benchmark.scanned(batches, at):
             column = batch.column(at)
             texts = column.cast(pa.large_binary()).to_pylist()
             kept, changed = [], list(texts)
-            for k, (n, spans, _) in enumerate(blocks.scan([t or b"" for t in texts])):
+            for k, (n, spans, _) in enumerate(found):
                 if spans:
                     changed[k] = cut_words(texts[k], spans)
                 kept.append(sum(b - a for a, b in spans) <= max_coverage * n)

@@ -31,8 +31,11 @@ def sigmoid(z: np.ndarray) -> np.ndarray:
 
 
 def fit(x: np.ndarray, y: np.ndarray, ridge: float = 1.0, steps: int = 25) -> Logistic:
-    """Newton steps on the penalised likelihood; one class alone gives a constant model."""
-    x, y = np.asarray(x, np.float64).reshape(len(y), -1), np.asarray(y, np.float64)
+    """Newton steps on the penalised likelihood; one class alone gives a constant model, no rows one half.
+
+    ``x`` has a row for each of ``y``.
+    """
+    x, y = np.asarray(x, np.float64), np.asarray(y, np.float64)
     if not len(y):
         return Logistic(np.zeros(x.shape[1]), np.ones(x.shape[1]), np.zeros(x.shape[1] + 1))
     centre, scale = x.mean(axis=0), x.std(axis=0)

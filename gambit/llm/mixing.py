@@ -10,19 +10,20 @@ The slots of all sources are numbered one source after the other, and the bit-re
 places are evenly spaced, so in every such stretch each source has its share of slots to within one.
 
 Edge cases: null sources form one source, null texts have no words; documents without words
-take up no room in any block; repeated ids are separate documents; an empty table gives an
-empty mix.
+take up no room in any block, and a mix of documents holds each of them once, at its start; repeated ids
+are separate documents; an empty table gives an empty mix.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gambit.functions.materialize import materialize
-from gambit.llm.tables import read_table
+from gambit.llm.tables import read_table, unused_name
 
 WORD = r"[^\x20\x09-\x0D]+"
 WEIGHTS = (3, 1, 2)
@@ -74,7 +75,8 @@ def mix(docs: DataFrame, weights: Sequence[float] = WEIGHTS, total_share: float
     """The sized documents with their targets, and the mix itself.
 
     The mix has one row per slot and document piece: ``slot`` (numbers in the order of the mix,
-    with gaps), ``row_id`` (joins the sized documents), ``from_word`` and ``n_words`` of the piece.
+    with gaps), ``row_id`` (joins the sized documents), ``pass`` (how often its source was used up before),
+    ``from_word`` and ``n_words`` of the piece.
     Blocks hold at most ``block_words`` words; at larger inputs choose a larger block, since the
     schedule has one row per slot.  ``row_key`` names a column of distinct numbers to use as ``row_id``.
     """
@@ -105,21 +107,21 @@ def mix(docs: DataFrame, weights: Sequence[float] = WEIGHTS, total_share: float
 
     mixed = (pieces.hint("merge").alias("p")
              .join(schedule(counts).alias("s"), F.col("p.source").eqNullSafe(F.col("s.source")) & (F.col("p.block") == F.col("s.block")))
-             .select("slot", "row_id", "from_word", F.least("n_words", F.col("words") - F.col("in_block")).alias("n_words")))
+             .select("slot", "row_id", "pass", "from_word", F.least("n_words", F.col("words") - F.col("in_block")).alias("n_words")))
     return (sized.alias("d").join(targets.alias("t"), F.col("d.source").eqNullSafe(F.col("t.source")))
             .select("d.doc_id", "d.row_id", "d.size", "t.source_size", "t.target"),
             mixed.where("n_words > 0"))
 
 
 def schedule(counts: DataFrame) -> DataFrame:
-    """``(slot, source, block, words)``: the source's block that fills each slot, and how many of its words."""
+    """``(slot, source, pass, block, words)``: the source's block that fills each slot, and how many of its words."""
     total, = counts.agg(F.coalesce(F.sum("slots"), F.lit(0))).first()
     bits = max(1, (total - 1).bit_length())
     upto = F.sum("slots").over(Window.orderBy(F.col("source").asc_nulls_last()).rowsBetween(Window.unboundedPreceding, 0))
     # A source owns a run of the numbers.  Runs are dealt out in parts.
     runs = counts.withColumn("end", upto).withColumn("first", F.col("end") - F.col("slots"))
     points = (runs.select("*", F.explode(F.expr("sequence(first, end - 1, 4096)")).alias("part"))
-              .repartition("source", "part")
+              .repartition(int(counts.sparkSession.conf.get("spark.sql.shuffle.partitions")), "source", "part")
               .select("source", F.explode(F.expr("sequence(part, least(end, part + 4096) - 1)")).alias("point")))
     slots = (points.withColumn("slot", F.conv(F.reverse(F.lpad(F.bin("point"), bits, "0")), 2, 10).cast("long"))
              .withColumn("stretch", F.shiftright("slot", (bits + 1) // 2)))
@@ -135,26 +137,34 @@ def schedule(counts: DataFrame) -> DataFrame:
               .join(stretches.alias("b"), F.col("a.source").eqNullSafe(F.col("b.source")) & (F.col("a.stretch") == F.col("b.stretch")))
               .withColumn("rank", F.col("before") + F.col("within") - 1))
     words = F.when(F.col("rank") == F.col("slots") - 1, F.col("last_words")).otherwise(F.col("b.block"))
-    return ranked.select("slot", "a.source", (F.col("rank") % F.col("blocks")).alias("block"), words.alias("words"))
+    return ranked.select("slot", "a.source", F.expr("rank div blocks as pass"), (F.col("rank") % F.col("blocks")).alias("block"), words.alias("words"))
 
 
 def taken_words(docs: DataFrame, **options) -> DataFrame:
-    """Every document with its size, its source's size and target, and the words the mix takes."""
+    """Every document with its size, its source's size and target, the words the mix takes and its first slot."""
     sized, mixed = mix(docs, **options)
-    taken = mixed.groupBy("row_id").agg(F.sum("n_words").alias("taken"))
+    taken = mixed.groupBy("row_id").agg(F.sum("n_words").alias("taken"), F.min("slot").alias("first_slot"))
     return sized.join(taken, "row_id", "left").select(
-        "doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("long").alias("taken"))
-
-
-def mixed_documents(docs: DataFrame, **options) -> DataFrame:
-    """``docs`` repeated or left out as the mix takes them, rounded to whole documents."""
-    rows = materialize(docs.withColumn("_row", F.monotonically_increasing_id()))
-    sized, mixed = mix(rows, row_key="_row", **options)
-    taken = mixed.groupBy("row_id").agg(F.sum("n_words").alias("taken"))
-    copies = sized.join(taken, "row_id").select(F.col("row_id").alias("_row"), F.round(F.col("taken") / F.col("size")).cast("int").alias("_copies"))
-    return (rows.alias("d").join(copies.where("_copies > 0").alias("c"), F.col("d._row") == F.col("c._row"))
-            .select(F.struct(*[F.col(f"d.`{c}`") for c in docs.columns]).alias("doc"), F.explode(F.sequence(F.lit(1), F.col("c._copies"))).alias("copy"))
-            .select("doc.*"))
+        "doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("long").alias("taken"), "first_slot")
+
+
+def mixed_documents(docs: DataFrame, max_passes: float = 2.0, **options) -> DataFrame:
+    """``docs`` repeated or left out as the mix takes them, rounded to whole documents, in the order of the mix.
+
+    A copy stands where the mix first takes words of the document in that pass, so files written
+    from the result can be read one after the other without losing the balance of the sources.
+    """
+    row = unused_name(docs, "row")
+    rows = materialize(docs.withColumn(row, F.monotonically_increasing_id()))
+    sized, mixed = mix(rows, row_key=row, max_passes=max_passes, **options)
+    slots = F.array(*[F.min(F.when(F.col("pass") == k, F.col("slot"))) for k in range(math.ceil(max_passes))])
+    taken = mixed.groupBy("row_id").agg(F.sum("n_words").alias("taken"), slots.alias("slots"))
+    n_copies = F.when(F.col("size") == 0, 1).otherwise(F.round(F.coalesce("taken", F.lit(0)) / F.col("size")).cast("int"))
+    copies = (sized.join(taken, "row_id", "left").withColumn("copies", n_copies).where("copies > 0")
+              .select("row_id", F.explode(F.slice(F.coalesce("slots", F.array(F.lit(-1).cast("long"))), 1, F.col("copies"))).alias("slot")))
+    return (rows.alias("d").join(copies.alias("c"), F.col(f"d.{row}") == F.col("c.row_id"))
+            .select(F.struct(*[F.col(f"d.`{c}`") for c in docs.columns]).alias("doc"), F.col("c.slot").alias("slot"), F.col("c.row_id").alias("row_id"))
+            .repartitionByRange("slot", "row_id").sortWithinPartitions("slot", "row_id").select("doc.*"))
 
 
 def mixture_report(spark, folder: str) -> DataFrame:

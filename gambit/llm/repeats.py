@@ -1,11 +1,10 @@
 """Removing byte strings that already occurred, within or across documents.
 
 A byte goes if some string of ``length`` bytes around it also starts earlier: in a document
-with a smaller id, or earlier in the same one.  Strings are found as a suffix array is built by
-bucket-pointer refinement: positions with the same q-gram share a bucket, and a bucket that is
-still ambiguous is refined by the identifiers of buckets at later offsets, longer each time.
-Bucket identifiers are 64-bit hashes of power-of-two lengths, each made from two of half the
-length, so that a text can name its buckets without a global sort.
+with a smaller id, or earlier in the same one.  Positions with the same q-gram share a bucket, and a
+bucket that is still ambiguous is refined by longer strings around its q-gram, round by round.
+Buckets are named by 64-bit hashes of these strings, computed from the text anew each round, so
+that a text can name its buckets without a global sort; equal hashes count as equal strings.
 
 Only starts that matter are handled one by one.  All windows of a text are grouped into blocks
 around the smallest q-gram they hold; equal windows have equal q-grams at equal places.  A
@@ -13,8 +12,8 @@ block that occurred before as a whole repeats with all its windows, a block whos
 nothing else has no repeat, and only blocks that agree in part are cut into smaller ones
 and refined, down to single windows.
 
-Edge cases: a null text is empty; texts shorter than ``length`` lose nothing; of rows that share
-an id only one, with the smallest text, counts; rows without an id are left out.
+Edge cases: a null text is empty; texts shorter than ``length`` lose nothing; every row gives one
+row: rows that share an id follow each other in the order of a hash of their texts, those without an id come last.
 """
 
 from __future__ import annotations
@@ -228,9 +227,12 @@ def runs(blocks: list[dict] | None, length: int) -> list[tuple[int, int]]:
 
 def without_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
     """``(doc_id, n_bytes, removed, kept)``: removed byte ranges and the bytes that are left."""
-    texts = id_and_bytes(docs).where("doc_id is not null")
-    if not texts.groupBy("doc_id").count().where("count > 1").isEmpty():
-        texts = texts.groupBy("doc_id").agg(F.min("text").alias("text"))
+    texts, keys = id_and_bytes(docs), None
+    if not texts.groupBy("doc_id").count().where("count > 1 or doc_id is null").isEmpty():
+        # Keys in the order of the documents take the place of ids that don't tell rows apart.
+        order = F.col("doc_id").asc_nulls_last(), F.xxhash64("text")
+        numbered = materialize(texts.repartitionByRange(*order).sortWithinPartitions(*order).withColumn("key", F.monotonically_increasing_id()))
+        texts, keys = numbered.select(F.col("key").alias("doc_id"), "text"), numbered.select("key", F.col("doc_id").alias("id"))
     blocks = repeated_blocks(texts, length).groupBy("doc_id").agg(F.collect_list(F.struct("first", "last")).alias("blocks"))
     schema = pa.schema([("doc_id", pa.int64()), ("n_bytes", pa.int64()),
                         ("removed", pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))), ("kept", pa.binary())])
@@ -246,8 +248,9 @@ def without_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
                 pa.array([[{"start": a, "end": b} for a, b in own] for own in gone], schema.field("removed").type),
                 pa.array(kept, pa.binary())], schema=schema)
 
-    return (texts.join(blocks, "doc_id", "left").select("doc_id", "text", "blocks")
+    left = (texts.join(blocks, "doc_id", "left").select("doc_id", "text", "blocks")
             .mapInArrow(cut, "doc_id long, n_bytes long, removed array<struct<start: long, end: long>>, kept binary"))
+    return left if keys is None else left.join(keys, left["doc_id"] == keys["key"]).select(F.col("id").alias("doc_id"), *left.columns[1:])
 
 
 def repeat_report(spark, folder: str) -> DataFrame:

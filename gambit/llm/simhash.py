@@ -8,9 +8,9 @@ agree on ``8 - d`` positional bytes, the guaranteed minimum, and its members are
 their bit distance.
 
 Edge cases: a text without words has fingerprint zero and is linked like any other; a text
-with fewer words than a shingle is one shingle; groups are named by ids, so documents with a null
-id are in none.  Removal goes by row: of repeated rows one stays, and texts that share an id, or have
-none, are documents of their own.
+with fewer words than a shingle is one shingle; every row gives one row, and a group in which no
+document has an id has a null name.  Removal goes by row: of repeated rows one stays, and texts that share
+an id, or have none, are documents of their own.
 """
 
 from __future__ import annotations
@@ -26,7 +26,7 @@ from xxhash import xxh64_intdigest
 
 from gambit.functions.materialize import materialize
 from gambit.llm.components import components
-from gambit.llm.tables import read_table
+from gambit.llm.tables import read_table, unused_name
 
 SEED = 42
 CHUNK = 1 << 16
@@ -131,17 +131,18 @@ def _with_first(prints: DataFrame, order: Column, max_bits: int) -> DataFrame:
 
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2) -> DataFrame:
     """``(doc_id, fp, component_id)``: the smallest id reachable over near-duplicate links."""
-    prints = materialize(fingerprints(docs.where(docs["doc_id"].cast("long").isNotNull()), shingle_words))
+    prints = materialize(fingerprints(docs, shingle_words))
     return _with_first(prints, F.col("doc_id"), max_bits).select("doc_id", "fp", F.col("first").alias("component_id"))
 
 
 def one_per_group(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2) -> DataFrame:
     """``docs`` with exactly one row of each near-duplicate group: one with the smallest id, null last."""
-    rows = materialize(docs.withColumn("_row", F.monotonically_increasing_id()))
-    prints = materialize(fingerprints(rows, shingle_words, ("doc_id", "_row")))
-    order = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "_row")
-    extra = _with_first(prints, order, max_bits).where(F.col("_row") != F.col("first._row")).select("_row")
-    return rows.join(extra, "_row", "left_anti").select(*docs.columns)
+    row = unused_name(docs, "row")
+    rows = materialize(docs.withColumn(row, F.monotonically_increasing_id()))
+    prints = materialize(fingerprints(rows, shingle_words, ("doc_id", row)))
+    order = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", F.col(row).alias("row"))
+    extra = _with_first(prints, order, max_bits).where(F.col(row) != F.col("first.row")).select(row)
+    return rows.join(extra, row, "left_anti").select(*[F.col(f"`{c}`") for c in docs.columns])
 
 
 def near_duplicate_report(spark, folder: str) -> DataFrame:

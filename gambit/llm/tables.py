@@ -19,5 +19,13 @@ def id_and_bytes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
                        F.coalesce(docs[text_col].cast("binary"), F.lit(b"")).alias(text_col))
 
 
-def rows_of(batch: pa.RecordBatch) -> Iterator[tuple]:
+def unused_name(table: DataFrame, name: str) -> str:
+    """``name``, made longer until no column of ``table`` has it."""
+    taken = {column.lower() for column in table.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
+def rows_of(batch: pa.RecordBatch | pa.Table) -> Iterator[tuple]:
     return zip(*(column.to_pylist() for column in batch.columns), strict=True)

@@ -6,8 +6,9 @@ what is left after the mean); with fixed lengths this is the same as a lower bou
 distance.  Bounds are taken from coarse segments to fine ones; only pairs that still can reach
 the query's threshold get an exact product.
 
-Queries travel in blocks of bounded size, each against all rows.  The threshold of a query is
-its k-th best exact score within a first bounded block of rows, so it never cuts a result.
+Queries are stored in blocks of bounded size in the shared folder.  Each task reads them there, one
+after the other, for its own rows.  The threshold of a query is its k-th best exact score among the
+rows that the task has compared before, so it never cuts a result.
 
 Edge cases: vectors that are null or hold null or non-finite values take no part; vectors of
 different lengths are not compared; equal scores are ordered by id; a query with fewer than
@@ -24,19 +25,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gambit.functions.materialize import materialize
+from gambit.llm.shared_blocks import read_block, stored_blocks
 from gambit.llm.tables import read_table
+from gambit.llm.vectors import by_length, integer_vectors, products_are_exact_in_float, top
 
 SCALE = 1024
-EXACT_FLOAT = 2.0 ** 53
 PAIRS = 1 << 16
-
-
-def integer_vectors(table: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding") -> DataFrame:
-    """``(vec_id, v)`` with every component x turned into floor(1024 x)."""
-    x = F.transform(table[vector_col], lambda c: c.cast("double"))
-    finite = F.forall(x, lambda c: c.isNotNull() & ~F.isnan(c) & (F.abs(c) != float("inf")))
-    return table.where(finite).select(table[id_col].cast("long").alias("vec_id"),
-                                      F.transform(x, lambda c: F.floor(c * SCALE).cast("long")).alias("v"))
+#: Rows that a task holds while it goes through the queries.
+HELD = 1 << 16
 
 
 def segment_statistics(v: np.ndarray, segments: int) -> np.ndarray:
@@ -60,8 +56,7 @@ def pair_products(a: np.ndarray, b: np.ndarray, q: np.ndarray, r: np.ndarray) ->
 
 def exact_products(a: np.ndarray, b: np.ndarray, q: np.ndarray, r: np.ndarray) -> np.ndarray:
     """Integer products of row pairs, in floating point where no sum can lose a digit."""
-    largest = float(np.abs(a).max(initial=0)) * float(np.abs(b).max(initial=0)) * max(1, a.shape[1])
-    if largest < EXACT_FLOAT:
+    if products_are_exact_in_float(a, b):
         a, b = a.astype(np.float64), b.astype(np.float64)
     return pair_products(a, b, q, r).astype(np.int64)
 
@@ -104,75 +99,47 @@ class QueryBlock:
         self.floor[last] = np.maximum(self.floor[last], scores[ends])
 
 
-def top(q: np.ndarray, ids: np.ndarray, scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    order = np.lexsort((ids, -scores, q))
-    q, ids, scores = q[order], ids[order], scores[order]
-    rank = np.arange(len(q)) - np.searchsorted(q, q, side="left")
-    return q[rank < k], ids[rank < k], scores[rank < k]
-
-
-def _by_length(ids: np.ndarray, vectors: list) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    lengths = np.fromiter(map(len, vectors), np.int64, len(vectors))
-    for n in np.unique(lengths):
-        at = np.flatnonzero(lengths == n)
-        yield ids[at], np.array([vectors[i] for i in at], np.int64).reshape(len(at), n)
-
-
 def nearest(vectors: DataFrame, queries: DataFrame, k: int = 10, block: int = 2048) -> DataFrame:
     """``query_id, rank, vec_id, score`` for the k largest inner products of every query.
 
-    ``block`` bounds the queries broadcast at once and the rows compared in one step.
+    ``block`` bounds the queries read at once and the rows compared in one step.
     """
-    sc = vectors.sparkSession.sparkContext
+    files = stored_blocks(queries, block)
     schema = pa.schema([("query_id", pa.int64()), ("vec_id", pa.int64()), ("score", pa.int64())])
-    first = vectors.limit(block).collect()
-    results = []
-
-    def search_with(shared):
-        def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            blocks: list[QueryBlock] = shared.value
-            held = [(np.empty(0, np.int64),) * 3 for _ in blocks]
-            for batch in batches:
-                ids, rows = batch.column(0).to_numpy(), batch.column(1).to_pylist()
-                for at in range(0, len(ids), block):
-                    for own_ids, v in _by_length(ids[at:at + block], rows[at:at + block]):
-                        for n, queries_ in enumerate(blocks):
-                            if queries_.vectors.shape[1] == v.shape[1]:
-                                found = queries_.best(own_ids, v)
-                                held[n] = top(*map(np.concatenate, zip(held[n], found, strict=True)), k)
-                                queries_.raise_floor(held[n][0], held[n][2])
-            for queries_, (q, ids, scores) in zip(blocks, held, strict=True):
-                yield pa.RecordBatch.from_arrays([pa.array(queries_.ids[q]), pa.array(ids), pa.array(scores)], schema=schema)
-        return search
-
-    def run(rows: list) -> None:
-        blocks = []
-        for ids, v in _by_length(np.array([r[0] for r in rows], np.int64), [r[1] for r in rows]):
-            queries_ = QueryBlock(ids, v, k)
-            for known, w in _by_length(np.array([r[0] for r in first], np.int64), [r[1] for r in first]):
-                if w.shape[1] == v.shape[1]:
-                    q, _, scores = queries_.best(known, w)
-                    queries_.raise_floor(q, scores)
-            blocks.append(queries_)
-        found = vectors.mapInArrow(search_with(sc.broadcast(blocks)), "query_id long, vec_id long, score long")
-        results.append(materialize(found))
-
-    rows = []
-    for row in queries.toLocalIterator():
-        rows.append(row)
-        if len(rows) == block:
-            run(rows)
-            rows = []
-    if rows or not results:
-        run(rows)
-    found = results[0]
-    for more in results[1:]:
-        found = found.unionByName(more)
+
+    def search(held: list[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = pa.Table.from_batches(held)
+        ids = table["vec_id"].to_numpy()
+        rows = {v.shape[1]: (ids[at], v) for at, v in by_length(table["v"])}
+        for name in files:
+            asked = read_block(name)
+            for at, own in by_length(asked["v"]):
+                theirs, v = rows.get(own.shape[1], (ids[:0], own[:0]))
+                queries_ = QueryBlock(asked["vec_id"].to_numpy()[at], own, k)
+                best = (np.empty(0, np.int64),) * 3
+                for start in range(0, len(v), block):
+                    found = queries_.best(theirs[start:start + block], v[start:start + block])
+                    best = top(*map(np.concatenate, zip(best, found, strict=True)), k)
+                    queries_.raise_floor(best[0], best[2])
+                yield pa.RecordBatch.from_arrays([pa.array(queries_.ids[best[0]]), pa.array(best[1]), pa.array(best[2])], schema=schema)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, n = [], 0
+        for batch in batches:
+            held.append(batch)
+            n += batch.num_rows
+            if n >= HELD:
+                yield from search(held)
+                held, n = [], 0
+        if n:
+            yield from search(held)
+
+    found = vectors.select("vec_id", "v").mapInArrow(run, "query_id long, vec_id long, score long")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 
 
 def nearest_report(spark, folder: str) -> DataFrame:
     """The ten best partners of every vector whose id is divisible by 100."""
-    vectors = materialize(integer_vectors(read_table(spark, folder, "embeddings")))
+    vectors = materialize(integer_vectors(read_table(spark, folder, "embeddings"), SCALE))
     return nearest(vectors, vectors.where("vec_id % 100 = 0"))

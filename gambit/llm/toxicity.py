@@ -10,8 +10,8 @@ The lexicon, the exceptions and the calibration are learned from a bounded sampl
 documents, on separate parts of it.  Only the text enters a score.
 
 Edge cases: a null or empty text has no entries and gets the score of a text without any;
-without labels of both kinds the lexicon is empty and all scores are equal; repeated rows get
-the same score.
+without labels of both kinds the lexicon is empty and all scores are equal, and without any labels all
+texts count as clean; repeated rows get the same score.  Lexicon and exceptions hold the 5,000 most telling entries each.
 """
 
 from __future__ import annotations
@@ -154,6 +154,7 @@ def learn(docs: DataFrame, labels: DataFrame, sample_size: int = 20_000) -> tupl
     sample = materialize(chosen.select("text", "_label", (F.pmod(F.xxhash64("text"), F.lit(4)) == 0).alias("calibrates")))
     lexicon = learn_lexicon(sample.where("not calibrates"))
     rows = _with_features(sample.where("calibrates").select(F.col("_label").cast("long").alias("doc_id"), "text"), lexicon).collect()
+    rows = rows or [(0, 0.0, 0.0, 0.0)]  # one clean text without entries
     return lexicon, fit(np.array([r[1:] for r in rows]).reshape(-1, 3), np.array([r[0] for r in rows]))
 
 

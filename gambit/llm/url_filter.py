@@ -64,9 +64,12 @@ def _classes(url: Column) -> Column:
 
 def _codes(url: Column) -> Column:
     """For each character the code of its class and the three before it (class 0 before the start)."""
-    padded = F.concat(F.array_repeat(F.lit(0), ORDER), _classes(url))
-    return F.transform(F.slice(padded, ORDER + 1, F.size(padded)), lambda c, i: c + sum(
-        F.get(padded, i + ORDER - k) * CLASSES ** k for k in range(1, ORDER + 1)))
+    def with_earlier(codes: Column, n: int) -> Column:
+        """Codes of ``n`` characters joined with those of the ``n`` before."""
+        earlier = F.slice(F.concat(F.array_repeat(F.lit(0), n), codes), 1, F.size(codes))
+        return F.zip_with(codes, earlier, lambda now, before: now + before * CLASSES ** n)
+
+    return with_earlier(with_earlier(_classes(url), 1), 2)
 
 
 def log_ratios(codes: DataFrame) -> DataFrame:

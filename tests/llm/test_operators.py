@@ -16,6 +16,7 @@ from xxhash import xxh64_intdigest
 from gambit.functions.materialize import materialize
 from gambit.llm import (decontamination, mixing, quality, repeats, sharding, simhash, token_files, topk, toxicity,
                         url_filter)
+from gambit.llm.vectors import integer_vectors
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, _copies int"
 WORDS = "the river stone walks under quiet light over seven hills and down again while Óscar counts 12 boats".split()
@@ -130,7 +131,10 @@ def test_repeats(spark, docs, texts):
         expected[k] = bytes(c for c, g in zip(data, gone) if not g)
     got = repeats.without_repeats(docs).collect()
     assert {r.doc_id: bytes(r.kept) for r in got} == expected
-    assert repeats.without_repeats(docs.union(docs)).count() == len(texts)
+    twice = repeats.without_repeats(docs.union(docs)).collect()
+    assert len(twice) == 2 * len(texts)
+    short = {k: 2 * len((t or "").encode()) for k, t in enumerate(texts) if len((t or "").encode()) < 100}
+    assert sum(len(r.kept) for r in twice) == sum(short.get(k, len(kept)) for k, kept in expected.items())
     assert repeats.without_repeats(empty(spark)).count() == 0
 
 
@@ -139,7 +143,7 @@ def test_nearest_vectors(spark):
     rows = [(k, [rng.uniform(-1, 1) for _ in range(32)]) for k in range(500)]
     rows += [(k, rows[5][1]) for k in range(500, 540)] + [(600, None), (601, [math.nan] * 32), (602, [None] * 32), (603, [1.0])]
     table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
-    vectors = topk.integer_vectors(table)
+    vectors = integer_vectors(table, topk.SCALE)
     got = {tuple(r) for r in topk.nearest(vectors, vectors.where("vec_id % 100 = 0"), block=4).collect()}
     whole = {k: np.floor(np.array(v) * 1024).astype(int) for k, v in rows if k < 600}
     expected = set()
