@@ -56,8 +56,12 @@ def win_quantiles(players: DataFrame, matches: DataFrame) -> DataFrame:
 
 
 def distinct_player_names(players: DataFrame) -> DataFrame:
-    """Estimated number of different stored names, and the exact non-null name rows."""
-    return players.agg(F.hll_sketch_estimate(F.hll_sketch_agg("name", NAME_SKETCH_BITS)).alias("names"),
+    """Estimated number of different stored names, and the exact non-null name rows.
+
+    Sketches skip empty strings, so every name gets one character in front.
+    """
+    name = F.concat(F.lit("_"), F.col("name"))
+    return players.agg(F.hll_sketch_estimate(F.hll_sketch_agg(name, NAME_SKETCH_BITS)).alias("names"),
                        F.count("name").alias("rows"))
 
 
