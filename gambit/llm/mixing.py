@@ -149,10 +149,11 @@ def taken_words(docs: DataFrame, **options) -> DataFrame:
 
 
 def mixed_documents(docs: DataFrame, max_passes: float = 2.0, **options) -> DataFrame:
-    """``docs`` repeated or left out as the mix takes them, rounded to whole documents, in the order of the mix.
+    """``docs`` repeated or left out as the mix takes them, rounded to whole documents.
 
-    A copy stands where the mix first takes words of the document in that pass, so files written
-    from the result can be read one after the other without losing the balance of the sources.
+    Every partition, and so every file written from the result, is a random part of the mix in the
+    order of the mix, so the sources stay balanced all the way through a file.  A copy stands
+    where the mix first takes words of the document in that pass.
     """
     row = unused_name(docs, "row")
     rows = materialize(docs.withColumn(row, F.monotonically_increasing_id()))
@@ -164,7 +165,7 @@ def mixed_documents(docs: DataFrame, max_passes: float = 2.0, **options) -> Data
               .select("row_id", F.explode(F.slice(F.coalesce("slots", F.array(F.lit(-1).cast("long"))), 1, F.col("copies"))).alias("slot")))
     return (rows.alias("d").join(copies.alias("c"), F.col(f"d.{row}") == F.col("c.row_id"))
             .select(F.struct(*[F.col(f"d.`{c}`") for c in docs.columns]).alias("doc"), F.col("c.slot").alias("slot"), F.col("c.row_id").alias("row_id"))
-            .repartitionByRange("slot", "row_id").sortWithinPartitions("slot", "row_id").select("doc.*"))
+            .sortWithinPartitions("slot", "row_id").select("doc.*"))
 
 
 def mixture_report(spark, folder: str) -> DataFrame:
