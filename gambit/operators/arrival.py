@@ -111,7 +111,9 @@ def out_of_order_reports(reports: DataFrame) -> DataFrame:
     late = (rows.join(earliest, [T, "seq"])
             .where(F.col("earliest") < F.col("received_at")))
     late_asks = asks.join(late.select(T, "seq"), [T, "seq"], "left_semi")
-    counts = (_count_earlier(members, late_asks, folder)
+    # Few reports are late: only the blocks they ask for are sorted and counted.
+    asked = members.join(late_asks.select(*BLOCK_KEY).distinct(), BLOCK_KEY, "left_semi")
+    counts = (_count_earlier(asked, late_asks, folder)
               .groupBy(T, "seq").agg(F.sum("earlier").alias("overtaken_by")))
     micros = F.unix_micros("received_at") - F.unix_micros("earliest")
     return (late.join(counts, [T, "seq"])

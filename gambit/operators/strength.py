@@ -13,21 +13,25 @@ log-strength with the others held fixed:
 
 where W_i counts i's wins, E_i is the number of wins the current strengths expect
 (reference games included) and V_i its variance.  The log-likelihood is concave and
-these steps reach its maximum in a few dozen passes, four to five times fewer than
+these steps reach its maximum in a few dozen rounds, four to five times fewer than
 the classic minorise-maximise update; a step is clipped to one unit to keep early
-passes from overshooting.
-
-Each pass is a join of the games with the current strengths and an aggregation per
-(tournament, player); every pass is written as a table under ``spark.checkpoint.dir``
-so the plan stays one pass deep and a lost executor does not replay earlier passes.
-Tournaments don't affect each other, so one whose strengths have settled is left out of
-the passes that follow.
+rounds from overshooting.
+
+Tournaments don't affect each other.  Those with at most ``IN_TASK`` games are dealt out to tasks,
+each of which takes all steps for many of them at once.  Only larger ones are spread over tasks and
+need a pass for each step: a join of the games with the current strengths and an aggregation per
+(tournament, player).  Every pass is written as a table under ``spark.checkpoint.dir``
+so the plan stays one pass deep and a lost executor does not replay earlier passes; a tournament whose
+strengths have settled is left out of the passes that follow.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from itertools import count
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -43,6 +47,8 @@ from gambit.session import work_folder
 TOLERANCE = 1e-5
 # Largest change of a log-strength in one pass.
 MAX_STEP = 1.0
+# Most games of a tournament that one task fits, and about how many it fits together.
+IN_TASK = 1_000_000
 # Rating scale: 400 points per factor of ten in strength, 1500 for the reference player.
 RATING_SCALE = 400.0
 RATING_BASE = 1500.0
@@ -58,17 +64,74 @@ def rated_games(players: DataFrame, matches: DataFrame) -> DataFrame:
             .join(known.select(T, F.col("id").alias("opponent")), [T, "opponent"], "left_semi"))
 
 
+def log_strengths(tournament: np.ndarray, player: np.ndarray, opponent: np.ndarray, games: np.ndarray,
+                  won: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """``(tournament, player, log-strength)`` from both sides of all pairings of some tournaments."""
+    ids, rank = np.unique(np.concatenate([player, opponent]), return_inverse=True)
+    events, event = np.unique(tournament, return_inverse=True)
+    own, other = event * len(ids) + rank[:len(player)], event * len(ids) + rank[len(player):]
+    players, own = np.unique(own, return_inverse=True)
+    other, n = np.searchsorted(players, other), len(players)
+    wins, theta, step = np.bincount(own, won, n), np.zeros(n), np.full(n, MAX_STEP)
+    while np.abs(step).max(initial=0) > TOLERANCE / 10:
+        p, ref = 1 / (1 + np.exp(theta[other] - theta[own])), 1 / (1 + np.exp(-theta))
+        expected = np.bincount(own, games * p, n) + 2 * ref
+        spread = np.bincount(own, games * p * (1 - p), n) + 2 * ref * (1 - ref)
+        step = np.clip((wins + 1 - expected) / spread, -MAX_STEP, MAX_STEP)
+        theta += step
+    return events[players // max(1, len(ids))], ids[players % max(1, len(ids))], theta
+
+
+def _fit_in_tasks(sides: DataFrame) -> DataFrame:
+    """``(tournament_id, id, theta)`` of tournaments that fit a task each."""
+    schema = pa.schema([(T, pa.int64()), ("id", pa.int64()), ("theta", pa.float64())])
+
+    def fit(table: pa.Table) -> pa.RecordBatch:
+        found = log_strengths(*(table[c].to_numpy() for c in (T, "id", "opponent", "games", "won")))
+        return pa.RecordBatch.from_arrays([pa.array(c) for c in found], schema=schema)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, n = [], 0
+        for batch in batches:
+            held.append(batch)
+            n += batch.num_rows
+            if n >= IN_TASK:  # all but the last tournament are complete
+                table = pa.Table.from_batches(held)
+                events = table[T].to_numpy()
+                cut = int(np.searchsorted(events, events[-1]))
+                if cut:
+                    yield fit(table.slice(0, cut))
+                    held, n = table.slice(cut).to_batches(), n - cut
+        if n:
+            yield fit(pa.Table.from_batches(held))
+
+    return (sides.select(T, "id", "opponent", "games", "won").repartition(T).sortWithinPartitions(T)
+            .mapInArrow(run, f"{T} long, id long, theta double"))
+
+
 def fit_strengths(players: DataFrame, matches: DataFrame) -> DataFrame:
     """(tournament_id, id, games, wins, strength) for every registered player."""
-    spark = players.sparkSession
-    folder = work_folder(spark, "strength")
+    folder = work_folder(players.sparkSession, "strength")
     sides = written(rated_games(players, matches), f"{folder}/games")
+    large = written(sides.groupBy(T).agg(F.sum("games").alias("n")).where(F.col("n") > IN_TASK).select(T), f"{folder}/large")
     totals = (registered_players(players).select(T, "id")
               .join(sides.groupBy(T, "id").agg(F.sum("games").alias("games"),
                                                F.sum("won").alias("wins")), [T, "id"], "left")
               .select(T, "id", F.coalesce("games", F.lit(0)).cast("long").alias("games"),
                       F.coalesce("wins", F.lit(0)).cast("long").alias("wins")))
-    current = written(totals.select("*", F.lit(0.0).alias("theta"), F.lit(MAX_STEP).alias("moved")), f"{folder}/pass-0")
+    if large.isEmpty():
+        fitted = _fit_in_tasks(sides)
+    else:
+        totals = written(totals, f"{folder}/totals")
+        fitted = _fit_in_tasks(sides.join(large, T, "left_anti")).unionByName(
+            _fit_in_passes(sides.join(large, T, "left_semi"), totals.join(large, T, "left_semi"), folder))
+    return (totals.join(written(fitted, f"{folder}/fitted"), [T, "id"], "left")
+            .select(T, "id", "games", "wins", F.exp(F.coalesce("theta", F.lit(0.0))).alias("strength")))
+
+
+def _fit_in_passes(sides: DataFrame, totals: DataFrame, folder: str) -> DataFrame:
+    """``(tournament_id, id, theta)`` of tournaments too large for a task, one pass for each step."""
+    current = written(totals.select(T, "id", "wins", F.lit(0.0).alias("theta"), F.lit(MAX_STEP).alias("moved")), f"{folder}/pass-0")
     for n in count(1):
         moving = current.where(F.col("moved") > TOLERANCE)
         if moving.isEmpty():
@@ -89,12 +152,11 @@ def fit_strengths(players: DataFrame, matches: DataFrame) -> DataFrame:
         step = F.greatest(F.lit(-MAX_STEP), F.least(F.lit(MAX_STEP),
                                                      (F.col("wins") + 1 - expected) / spread))
         stepped = (current.join(fit, [T, "id"], "left")
-                   .select(T, "id", "games", "wins", "theta", step.alias("step"))
-                   .select(T, "id", "games", "wins", (F.col("theta") + F.col("step")).alias("theta"),
+                   .select(T, "id", "wins", "theta", step.alias("step"))
+                   .select(T, "id", "wins", (F.col("theta") + F.col("step")).alias("theta"),
                            F.abs("step").alias("moved")))
         current = written(stepped, f"{folder}/pass-{n}")
-    fitted = latest(spark, [f"{folder}/pass-{k}" for k in range(n)], T, "id")
-    return fitted.select(T, "id", "games", "wins", F.exp("theta").alias("strength"))
+    return latest(sides.sparkSession, [f"{folder}/pass-{k}" for k in range(n)], T, "id").select(T, "id", "theta")
 
 
 def player_strength_model(players: DataFrame, matches: DataFrame) -> DataFrame:

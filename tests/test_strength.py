@@ -4,6 +4,7 @@ import math
 import random
 
 import numpy as np
+import pytest
 
 from gambit.operators import strength
 from gambit.sources.schemas import MATCHES, PLAYERS, REPORTS
@@ -33,7 +34,9 @@ def _direct_fit(players, results):
     return {v: g[k] for v, k in ix.items()}
 
 
-def test_strengths_equal_direct_maximisation(spark):
+@pytest.mark.parametrize("in_task", [1_000_000, 20, 0])
+def test_strengths_equal_direct_maximisation(spark, monkeypatch, in_task):
+    monkeypatch.setattr(strength, "IN_TASK", in_task)
     rng = random.Random(3)
     players, results = [], []
     for t in (1, 2):
