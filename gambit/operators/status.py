@@ -170,3 +170,13 @@ LEFT JOIN (SELECT tournament_id, count(*) AS match_rows,
                   sum(CASE WHEN loser_pid IS NULL AND winner_pid IS NOT NULL THEN 1 ELSE 0 END) AS byes
            FROM m GROUP BY tournament_id) mr ON mr.tournament_id = i.tournament_id
 """
+
+FINISHED_SQL = STATUS_CTES + """
+SELECT rs.tournament_id, r.id AS winner_id, r.name AS winner_name, r.wins AS winner_wins,
+       (SELECT count(*) FROM players x WHERE x.tournament_id = rs.tournament_id) AS player_rows,
+       (SELECT count(*) FROM matches x WHERE x.tournament_id = rs.tournament_id) AS match_rows
+FROM rs JOIN r ON r.tournament_id = rs.tournament_id AND r.wins = rs.top_wins
+WHERE status = 'winner_decided' AND rs.tournament_id NOT IN (
+  SELECT tournament_id FROM registrations UNION SELECT tournament_id FROM reports
+  UNION SELECT tournament_id FROM withdrawals UNION SELECT tournament_id FROM purge_requests)
+"""

@@ -87,3 +87,10 @@ def store_repair(spark: SparkSession, root: str) -> DataFrame:
     store = new_store(spark, root, "repair")
     jobs.store_repair_job(spark, store)
     return store.read("repairs")
+
+
+def archive_finished(spark: SparkSession, root: str) -> DataFrame:
+    """Archive the tournaments that are over; returns them with their winners and the rows moved."""
+    store, t = new_store(spark, root, "archive"), Tables(spark, root)
+    jobs.archive_finished_job(spark, store, [t.registrations, t.reports, t.withdrawals, t.purge_requests])
+    return store.read("archived")

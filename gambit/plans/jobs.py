@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from gambit import TOURNAMENT as T
 from gambit.functions.materialize import cleans_cuts, materialize
 from gambit.operators import ingest, integrity, pairing, records
+from gambit.operators.status import overall_winner
 from gambit.operators.store_repair import repair_store
 from gambit.sources.schemas import ID_MARKS, TABLES
 from gambit.sources.snapshots import Snapshot, SnapshotStore, batch_key
@@ -175,6 +176,30 @@ def withdraw_then_pair_job(spark: SparkSession, store: SnapshotStore, withdrawal
     return next_round_job(spark, store)
 
 
+@cleans_cuts
+def archive_finished_job(spark: SparkSession, store: SnapshotStore, waiting: list[DataFrame]) -> Snapshot:
+    """Move tournaments that have a winner, and that no ``waiting`` request names, into the archive.
+
+    Their players, results and final standings go to tables of their own in the snapshot that leaves
+    them out of the live ones, so a stopped run has moved nothing and a rerun moves nothing twice.
+    """
+    snap = store.current()
+    players, matches = store.read("players", snap), store.read("matches", snap)
+    finished = overall_winner(players, matches)
+    for requests in waiting:
+        finished = finished.join(requests.select(T).distinct(), T, "left_anti")
+    for name, rows in (("player_rows", players), ("match_rows", matches)):
+        finished = finished.join(rows.groupBy(T).agg(F.count("*").alias(name)), T)
+    finished = materialize(finished.select(T, F.col("id").alias("winner_id"), F.col("name").alias("winner_name"),
+                                           F.col("wins").alias("winner_wins"), "player_rows", "match_rows"))
+    moved = finished.select(T)
+    gone = {name: store.read(name, snap, moved).join(moved, T, "left_semi") for name in ("players", "matches")}
+    return store.publish(f"archive@{snap.version}", based_on=snap,
+                         append={"archived_players": gone["players"], "archived_matches": gone["matches"],
+                                 "archived_standings": records.standings(gone["players"], gone["matches"]), "archived": finished},
+                         update={name: (moved, store.read(name, snap, moved).join(moved, T, "left_anti")) for name in gone})
+
+
 @cleans_cuts
 def store_repair_job(spark: SparkSession, store: SnapshotStore) -> Snapshot:
     """Publish repaired players, matches and id marks together, with the list of repairs.

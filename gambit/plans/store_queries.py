@@ -319,6 +319,11 @@ def round_pairing_audit(spark: SparkSession, root: str) -> DataFrame:
     return played.round_pairing_audit(t.players, t.matches, t.match_times)
 
 
+def standings_history(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return played.standings_history(t.players, t.matches, t.match_times)
+
+
 def tiebreak_standings(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     return played.tiebreak_standings(t.players, t.matches)

@@ -2,6 +2,7 @@
 
 import pytest
 
+from gambit.operators.status import FINISHED_SQL
 from gambit.operators.store_repair import STORE_REPAIRS_SQL
 from gambit.plans import job_queries, jobs
 from gambit.session import work_folder
@@ -61,3 +62,19 @@ def test_who_withdraws_is_not_paired_again(spark):
     assert sorted(r[:3] + r[4:5] for r in rest if r[0] in (1, 3, 12)) == [(1, 1, 2, 2), (1, 2, 1, 3), (3, 1, 4, 1), (3, 2, 3, 5)]
     assert sorted(r.seq for r in store.read("withdrawal_quarantine").collect()) == [3, 4]
     assert store.read("players").count() == players.count()
+
+
+@pytest.mark.parametrize("folder", ["odd", "sf0.001"])
+def test_finished_tournaments_move_to_the_archive(spark, folder):
+    root = data_dir(folder)
+    store, t = job_queries.new_store(spark, root, "archive-test"), Tables(spark, root)
+    waiting = [t.registrations, t.reports, t.withdrawals, t.purge_requests]
+    jobs.archive_finished_job(spark, store, waiting)
+    n_finished = assert_same(store.read("archived"), duck(root), FINISHED_SQL)
+    for name in ("players", "matches"):
+        live, archived = store.read(name), store.read(f"archived_{name}")
+        assert live.unionByName(archived).exceptAll(t.__getattr__(name)).isEmpty()
+        assert live.count() + archived.count() == t.__getattr__(name).count()
+        assert live.join(archived, "tournament_id", "left_semi").isEmpty()
+    jobs.archive_finished_job(spark, store, waiting)
+    assert store.read("archived").count() == n_finished > 0
