@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from gambit.operators import (arrival, checks, forecast, graph, history, ingest, integrity, movement,
-                              pairing, played, records, repair, rounds, sketches,
-                              status, strength)
+                              pairing, played, records, repair, replay, rounds, season,
+                              sketches, status, strength)
 from gambit.sources.tables import Tables
 
 
@@ -327,3 +327,13 @@ def standings_history(spark: SparkSession, root: str) -> DataFrame:
 def tiebreak_standings(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     return played.tiebreak_standings(t.players, t.matches)
+
+
+def season_standings(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return season.season_standings(t.players, t.matches)
+
+
+def pairing_replay(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return replay.pairing_replay(t.players, t.matches, t.match_times)
