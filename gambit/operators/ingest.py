@@ -91,12 +91,17 @@ def judge_reports(reports: DataFrame, players: DataFrame, matches: DataFrame,
               .otherwise(F.lit(ACCEPTED)))
     judged = judged.select(T, "seq", "winner_pid", "loser_pid", "received_at",
                            status.alias("status"))
+    return (with_match_ids(judged, matches, id_marks, arrival)
+            .select(T, "seq", "winner_pid", "loser_pid", "status", "match_id"))
+
+
+def with_match_ids(judged: DataFrame, matches: DataFrame, id_marks: DataFrame, arrival: bool) -> DataFrame:
+    """Judged reports with ``match_id``: the next unused ids for accepted ones, NULL for the rest."""
     accepted = _number(judged.where(F.col("status") == ACCEPTED), arrival, "received_at")
     start = _start(matches, id_marks, "last_match_id")
     ids = (accepted.join(start, T, "left")
            .select(T, "seq", (F.coalesce("start", F.lit(0)) + F.col("k")).cast("long").alias("match_id")))
-    return (judged.join(ids, [T, "seq"], "left")
-            .select(T, "seq", "winner_pid", "loser_pid", "status", "match_id"))
+    return judged.join(ids, [T, "seq"], "left")
 
 
 def judge_withdrawals(withdrawals: DataFrame, players: DataFrame) -> DataFrame:

@@ -40,6 +40,13 @@ def purge_intake(spark: SparkSession, root: str) -> DataFrame:
     return store.read("purges").select("tournament_id", "seq", "scope", "status")
 
 
+def apply_requests(spark: SparkSession, root: str) -> DataFrame:
+    """Apply all waiting sign-ups, reports and purges by arrival; returns every request with its outcome."""
+    store, t = new_store(spark, root, "requests"), Tables(spark, root)
+    jobs.apply_requests_job(spark, store, t.registrations, t.reports, t.purge_requests)
+    return store.read("applied")
+
+
 def report_then_pair(spark: SparkSession, root: str) -> DataFrame:
     """Take in the waiting reports, then pair the next round from the updated store."""
     store = new_store(spark, root, "report-then-pair")

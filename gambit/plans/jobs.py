@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from gambit import TOURNAMENT as T
 from gambit.functions.materialize import cleans_cuts, materialize
 from gambit.operators import ingest, integrity, pairing, records
+from gambit.operators.requests import apply_requests
 from gambit.operators.status import overall_winner
 from gambit.operators.store_repair import repair_store
 from gambit.sources.schemas import ID_MARKS, TABLES
@@ -96,6 +97,27 @@ def purge_intake_job(spark: SparkSession, store: SnapshotStore, requests: DataFr
     return store.publish(key, based_on=snap, update=update, replace={"purges": judged})
 
 
+@cleans_cuts
+def apply_requests_job(spark: SparkSession, store: SnapshotStore, registrations: DataFrame, reports: DataFrame,
+                       purge_requests: DataFrame) -> Snapshot:
+    """Apply sign-ups, results and purges together, each on the store that the earlier ones left.
+
+    Players, results and id marks change in one snapshot, so a stopped run has changed nothing.
+    """
+    batch = {"registrations": registrations, "reports": reports, "purges": purge_requests}
+    key = " ".join(batch_key(kind, rows) for kind, rows in batch.items())
+    done = store.published_batch(key)
+    if done is not None:
+        return done
+    snap = store.current()
+    named = tournaments_of(registrations.select(T).union(reports.select(T)).union(purge_requests.select(T)))
+    players, matches, marks = (store.read(name, snap, named) for name in ("players", "matches", "id_marks"))
+    after = apply_requests(registrations, reports, purge_requests, players, matches, marks)
+    marks = _marks_after(_marks_after(marks, after.new_players, "last_player_id"), after.new_matches, "last_match_id")
+    return store.publish(key, based_on=snap, append={"applied": after.requests, "request_quarantine": after.quarantine},
+                         update={"players": (named, after.players), "matches": (named, after.matches), "id_marks": (named, marks)})
+
+
 @cleans_cuts
 def store_compaction_job(spark: SparkSession, store: SnapshotStore) -> Snapshot:
     """Rewrite players and matches without exact repeats, one folder for each section."""
