@@ -4,13 +4,13 @@ from __future__ import annotations
 
 import functools
 import threading
-import uuid
 from contextlib import contextmanager
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gambit.session import work_folder
+
 # Tables written by ``materialize`` inside the innermost open ``cut_scope`` of a thread.
 _open_scopes = threading.local()
 
@@ -18,22 +18,17 @@ _open_scopes = threading.local()
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once for all its readers.
 
-    With ``spark.checkpoint.dir`` set (a folder every executor can reach) the result is
-    written there as a Parquet table and read back, so a lost executor does not replay
-    the whole lineage.  A read-back table claims no partitioning, unlike a checkpoint,
-    whose recorded partitioning can disagree with the shuffle partition count of a
-    later plan (a streaming micro-batch keeps the count the stream started with).
-    Without the setting the result is persisted to executor memory and disk.
+    The result is written to the shared folder (see ``gambit.session.shared_dir``) as a Parquet
+    table and read back, so a lost executor neither replays the whole lineage nor gives rows new
+    numbers.  A read-back table claims no partitioning, unlike a checkpoint, whose recorded
+    partitioning can disagree with the shuffle partition count of a later plan (a streaming
+    micro-batch keeps the count the stream started with).
     """
-    spark = df.sparkSession
-    folder = spark.conf.get("spark.checkpoint.dir", None)
-    if folder:
-        path = f"{folder.rstrip('/')}/cut-{uuid.uuid4().hex}"
-        scopes = getattr(_open_scopes, "stack", None)
-        if scopes:
-            scopes[-1].append((spark, path))
-        return written(df, path)
-    return df.persist(StorageLevel.MEMORY_AND_DISK)
+    path = work_folder(df.sparkSession, "cut")
+    scopes = getattr(_open_scopes, "stack", None)
+    if scopes:
+        scopes[-1].append((df.sparkSession, path))
+    return written(df, path)
 
 
 @contextmanager

@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import functools
+import tempfile
+import uuid
+
 from pyspark.sql import SparkSession
 
 DEFAULT_CONF = {
@@ -25,30 +29,25 @@ def build_session(master: str | None = None, app: str = "gambit",
     return builder.getOrCreate()
 
 
+@functools.cache
+def _local_folder() -> str:
+    return tempfile.mkdtemp(prefix="gambit-")
+
+
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster-wide folder named by ``spark.checkpoint.dir``.
+    """The folder named by ``spark.checkpoint.dir``, which every executor must be able to reach.
 
-    Jobs write snapshots and lineage cuts there; it must be visible to every executor.
+    Snapshots and intermediate tables are written there.  Only a local session may do without the
+    setting: it gets a folder under the system temporary folder.
     """
     path = spark.conf.get("spark.checkpoint.dir", None)
-    if not path:
+    if path:
+        return path.rstrip("/")
+    if not spark.sparkContext.master.startswith("local"):
         raise RuntimeError("spark.checkpoint.dir is not set; jobs need a shared folder")
-    return path.rstrip("/")
+    return _local_folder()
 
 
 def work_folder(spark: SparkSession, name: str) -> str:
-    """A new folder for one run's stores and stream checkpoints.
-
-    It lies under ``spark.checkpoint.dir``.  Only a local session without that setting
-    gets a folder of its own under the system temporary folder.
-    """
-    import tempfile
-    import uuid
-
-    base = spark.conf.get("spark.checkpoint.dir", None)
-    if not base:
-        if not spark.sparkContext.master.startswith("local"):
-            raise RuntimeError("spark.checkpoint.dir is not set; jobs need a shared folder")
-        base = tempfile.mkdtemp(prefix="gambit-")
-        spark.conf.set("spark.checkpoint.dir", base)
-    return f"{base.rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
+    """A new folder for one run's stores and stream checkpoints, under the shared folder."""
+    return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
