@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gambit.functions.materialize import written
+from gambit.functions.materialize import cut_scope, written
 from gambit.llm import decontamination, mixing, quality, sharding, simhash
 from gambit.llm.tables import read_table
 from gambit.session import work_folder
@@ -50,8 +50,13 @@ STAGES = [
 
 
 def run(spark: SparkSession, folder: str) -> DataFrame:
-    """All stages over the documents table in ``folder``."""
+    """All stages over the documents table in ``folder``.
+
+    Each stage's documents stay under ``spark.checkpoint.dir``; what it stored on the way to them
+    is removed once they are written.
+    """
     docs, work = read_table(spark, folder, "documents"), work_folder(spark, "corpus")
     for number, (_, stage) in enumerate(STAGES):
-        docs = written(stage(spark, docs, folder), f"{work}/{number}")
+        with cut_scope():
+            docs = written(stage(spark, docs, folder), f"{work}/{number}")
     return docs

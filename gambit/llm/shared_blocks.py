@@ -12,15 +12,14 @@ import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gambit.functions.materialize import written
-from gambit.session import work_folder
+from gambit.functions.materialize import materialize
 
 
 def stored_blocks(rows: DataFrame, size: int, measure: Column | None = None) -> list[str]:
     """Write ``rows`` as files of about ``size`` rows, or of that sum of ``measure``, and return their names."""
     total = rows.agg(F.sum(F.lit(1) if measure is None else measure)).first()[0]
     n_files = max(1, -(-(total or 0) // size))
-    return sorted(written(rows.repartition(n_files), work_folder(rows.sparkSession, "blocks")).inputFiles())
+    return sorted(materialize(rows.repartition(n_files)).inputFiles())
 
 
 def read_block(name: str) -> pa.Table:

@@ -2,6 +2,7 @@
 
 import random
 import time
+from glob import glob
 
 import pytest
 from pyspark.sql import functions as F
@@ -111,7 +112,10 @@ def test_the_pipeline_on_a_small_corpus(spark, rows, scratch_dir):
     table(spark, [(k, t, f"s{k % 2}") for k, t in enumerate(texts)]).write.parquet(f"{folder}/documents.parquet")
     spark.createDataFrame([], LABELS).write.parquet(f"{folder}/labels.parquet")
     spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{folder}/benchmark.parquet")
+    tables = f"{spark.conf.get('spark.checkpoint.dir')}/cut-*"
+    before = set(glob(tables))
     shards = corpus_pipeline.run(spark, folder).collect()
+    assert set(glob(tables)) == before
     assert {r.doc_id for r in shards} <= set(range(63)) - {60, 61} and len({r.doc_id for r in shards}) > 40
     assert not any(item in r.text for r in shards) and all(r.shard is not None for r in shards)
 
