@@ -1,8 +1,9 @@
 """Intermediate tables: where they are written and when they go."""
 
 import os
+from types import SimpleNamespace
 
-from pyspark.sql import functions as F
+import pytest
 
 from gambit.functions.materialize import cut_scope, materialize
 from gambit.session import shared_dir
@@ -12,16 +13,17 @@ def folder_of(table):
     return os.path.dirname(table.inputFiles()[0].removeprefix("file://"))
 
 
-def test_tables_are_written_without_the_setting_too(spark):
-    setting = spark.conf.get("spark.checkpoint.dir")
-    assert shared_dir(spark) == setting
-    spark.conf.unset("spark.checkpoint.dir")
-    try:
-        rows = materialize(spark.range(10).repartition(3).withColumn("n", F.monotonically_increasing_id()))
-        assert folder_of(rows).startswith(shared_dir(spark)) and not folder_of(rows).startswith(setting)
-        assert spark.conf.get("spark.checkpoint.dir", None) is None
-    finally:
-        spark.conf.set("spark.checkpoint.dir", setting)
+def session(master, **settings):
+    """Stands for a session, since a running one can't change this setting."""
+    return SimpleNamespace(conf=SimpleNamespace(get=settings.get), sparkContext=SimpleNamespace(master=master))
+
+
+def test_only_a_local_session_may_do_without_a_shared_folder(spark):
+    assert folder_of(materialize(spark.range(3))).startswith(shared_dir(spark))
+    assert shared_dir(session("yarn", **{"spark.checkpoint.dir": "hdfs:///shared/"})) == "hdfs:///shared"
+    assert os.path.isdir(shared_dir(session("local[2]"))) and shared_dir(session("local[2]")) == shared_dir(session("local[4]"))
+    with pytest.raises(RuntimeError):
+        shared_dir(session("yarn"))
 
 
 def test_a_scope_removes_only_its_own_tables(spark):
