@@ -45,8 +45,8 @@ class Round:
 
     def _start(self, table: DataFrame, met: DataFrame) -> None:
         self.table, self.met = table, met
-        self.status = round_status_from(table)
-        self.bye = select_bye_from(table, self.status)
+        self.status = materialize(round_status_from(table))
+        self.bye = materialize(select_bye_from(table, self.status))
         self._brackets: DataFrame | None = None
         self._pairs: DataFrame | None = None
 
@@ -153,9 +153,9 @@ def pair_brackets_of(brackets: DataFrame, met: DataFrame, block_players: int = B
     opponents.  A tournament whose top bracket cannot be paired gets one row
     with solved false and no pairs.
     """
-    segments = _segments(brackets, met)
+    segments = materialize(_segments(brackets, met))
     placed = brackets.join(segments, [T, "bracket"])
-    neighbours = neighbour_pairs(brackets, met).join(segments, [T, "bracket"])
+    neighbours = materialize(neighbour_pairs(brackets, met).join(segments, [T, "bracket"]))
     search_from = (neighbours.where(F.col("met"))
                    .groupBy(T, "segment").agg(F.min("bracket_start").alias("search_from")))
     settled = (neighbours.join(search_from, [T, "segment"], "left")
