@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from gambit import TOURNAMENT as T
 from gambit.functions.materialize import materialize
 from gambit.operators.blocks import search_segments
-from gambit.operators.pairing import NO_VALID_PAIRING, Round, _segments, opponents_of, round_outcome
+from gambit.operators.pairing import NO_VALID_PAIRING, Round, _segments, most_opponents, opponents_of, round_outcome
 
 REPAIRED = "repaired"
 UNPAIRABLE = "no_rematch_free_pairing"
@@ -47,7 +47,7 @@ def repaired_pairings_of(rnd: Round) -> DataFrame:
     """
     failed = round_outcome(rnd).where(F.col("status") == NO_VALID_PAIRING).select(T)
     brackets = rnd.brackets().join(failed, T, "left_semi")
-    segments = _segments(brackets, rnd.met)
+    segments = _segments(brackets, most_opponents(rnd.met))
     members = materialize(brackets.join(segments.select(T, "bracket", "segment", "degree"), [T, "bracket"])
                           .withColumn("unit", F.col("segment")))
     opponents = materialize(opponents_of(members, rnd.met))
