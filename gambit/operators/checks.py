@@ -19,24 +19,20 @@ def pairing_check_of(rnd: Round, boards: DataFrame) -> DataFrame:
     rnd_status = round_outcome(rnd).where(F.col("status").isin(PAIRED, FIRST_ROUND))
     checked = rnd_status.select(T)
     rows = boards.where(F.col("board").isNotNull()).join(checked, T, "left_semi")
-    seats = (rows.select(T, "board", F.explode(F.array_distinct(F.array("id1", "id2"))).alias("id"))
-             .groupBy(T, "id").agg(F.count(F.lit(1)).alias("seats")))
-    coverage = (rnd.table.select(T, "id").join(checked, T, "left_semi")
+    # Each player's boards are held against those it has met; a rematch counts at its smaller id.
+    seats = (rows.select(T, "board", F.explode(F.array_distinct(F.array("id1", "id2"))).alias("id"),
+                         F.greatest("id1", "id2").alias("larger"))
+             .groupBy(T, "id").agg(F.count(F.lit(1)).alias("seats"), F.collect_list("larger").alias("larger")))
+    again = F.size(F.filter("larger", lambda other: (other != F.col("id")) & F.array_contains("opponents", other)))
+    coverage = (rnd.table.select(T, "id", "opponents").join(checked, T, "left_semi")
                 .join(seats, [T, "id"], "full_outer")
                 .groupBy(T)
                 .agg(count_where(F.col("seats").isNull()).alias("missing"),
-                     count_where(F.col("seats") > 1).alias("repeated")))
-    met = rnd.met.select(T, "lo", "hi", F.lit(True).alias("met"))
-    games = rows.where(F.col("id1") != F.col("id2"))
-    rematches = (games.join(met, (games[T] == met[T])
-                            & (F.least("id1", "id2") == met["lo"])
-                            & (F.greatest("id1", "id2") == met["hi"]), "left")
-                 .groupBy(games[T].alias(T))
-                 .agg(F.count(F.lit(1)).alias("_n"), count_where(F.col("met")).alias("rematches")))
+                     count_where(F.col("seats") > 1).alias("repeated"),
+                     F.sum(F.when(F.col("seats").isNotNull() & F.col("opponents").isNotNull(), again)).alias("rematches")))
     counts = rows.groupBy(T).agg(F.count(F.lit(1)).alias("boards"),
                                  count_where(F.col("id1") == F.col("id2")).alias("byes"))
     out = (rnd_status.select(T, "players").join(counts, T, "left").join(coverage, T, "left")
-           .join(rematches.select(T, "rematches"), T, "left")
            .select(T, *[F.coalesce(c, F.lit(0)).cast("long").alias(c)
                         for c in ["boards", "byes", "missing", "repeated", "rematches"]], "players"))
     valid = ((F.col("missing") == 0) & (F.col("repeated") == 0) & (F.col("rematches") == 0)
@@ -80,12 +76,7 @@ def pairing_feasibility(players: DataFrame, matches: DataFrame) -> DataFrame:
     met, always has one (Dirac's theorem); only smaller fields are searched.
     """
     rnd = Round(players, matches)
-    field = rnd.field().select(T, "id")
-    opponents = (both_sides(rnd.met.where(F.col("lo") != F.col("hi")), [T], "lo", "hi", ("id", "opp"))
-                 .join(field, [T, "id"], "left_semi")
-                 .join(field.select(T, F.col("id").alias("opp")), [T, "opp"], "left_semi")
-                 .groupBy(T, "id").agg(F.collect_list("opp").alias("opponents")))
-    per_player = field.join(opponents, [T, "id"], "left")
+    per_player = rnd.field().select(T, "id", "opponents")
     sizes = (per_player.groupBy(T)
              .agg(F.count(F.lit(1)).alias("players"),
                   F.max(F.coalesce(F.size("opponents"), F.lit(0))).alias("degree")))
