@@ -61,3 +61,10 @@ def test_every_stored_result_gets_one_row(spark):
     distinct = spark.read.parquet(f"{root}/matches.parquet").distinct().count()
     assert df.count() == distinct
     assert df.where("round IS NULL AND (winner_pid IS NOT NULL OR loser_pid IS NOT NULL)").isEmpty()
+
+
+def test_large_tournaments_get_the_same_rounds(spark):
+    rows = [(t, n, (n * t) % 7 + 1, (n * 5) % 8 or None) for t in (1, 2, 3) for n in range(1, 12 * t)]
+    matches = spark.createDataFrame(rows, MATCHES)
+    whole, mixed, spread = (sorted(map(repr, rounds.round_reconstruction(matches, in_task=n).collect())) for n in (100, 20, 0))
+    assert whole == mixed == spread and len(whole) == len(rows)
