@@ -120,3 +120,10 @@ def test_opponent_components_equal_union_find_on_random_graphs(spark):
     m = spark.createDataFrame(matches, MATCHES)
     got = {(r[0], r[1]): (r[2], r[3]) for r in graph.opponent_components(p, m).collect()}
     assert got == expected
+
+
+def test_large_tournaments_get_the_same_components(spark):
+    p = spark.createDataFrame([(t, i, None, False) for t in (1, 2) for i in range(1, 31)], PLAYERS)
+    m = spark.createDataFrame([(t, i, i, i + 3 * t) for t in (1, 2) for i in range(1, 31 - 3 * t) if i % 5], MATCHES)
+    whole, mixed, spread = (sorted(map(tuple, graph.opponent_components(p, m, in_task=n).collect())) for n in (100, 40, 0))
+    assert whole == mixed == spread and len({r[2] for r in whole}) > 2
