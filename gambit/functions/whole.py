@@ -12,6 +12,20 @@ from pyspark.sql import functions as F
 from gambit import TOURNAMENT as T
 
 
+# About how many rows of the store a task takes where it holds all of them in memory.
+TASK_ROWS = 1_000_000
+
+
+def deal_out(rows: DataFrame, n: int, *keys: str) -> DataFrame:
+    """Hash-partition about ``n`` rows by ``keys`` so that each task's share fits its memory.
+
+    Without a number of partitions, adaptive execution merges them up to a size on disk, where such rows
+    take a small part of the room that they need in memory; tasks then spill.
+    """
+    parts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(max(parts, -(-n // TASK_ROWS)), *keys)
+
+
 def in_tasks(rows: DataFrame, order: list[str | Column], work: Callable[[pa.Table], pa.Table], ddl: str, at_once: int) -> DataFrame:
     """``work`` on tables that each hold all rows of some tournaments, sorted by tournament and ``order``.
 

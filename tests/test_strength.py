@@ -4,6 +4,8 @@ import math
 import random
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 
 from gambit.operators import strength
@@ -59,6 +61,24 @@ def test_strengths_equal_direct_maximisation(spark, monkeypatch, in_task):
     assert unplayed["games"] == 0 and abs(unplayed["strength"] - 1.0) < 1e-9
 
 
+def test_steps_of_a_large_tournament_send_only_strengths():
+    rng = random.Random(5)
+    pairs = sorted({tuple(sorted(rng.sample(range(30), 2))) for _ in range(90)})
+    sides = [(7, a, b, b % 3, 1, a < b) for pair in pairs for a, b in (pair, pair[::-1])]
+    blocks = {}
+    for k in range(3):
+        rows = [dict(zip(("tournament_id", "id", "opponent", "other", "games", "won"), s), block=k) for s in sides if s[1] % 3 == k]
+        blocks[k] = strength.block_of_games(pa.Table.from_pylist([{**r, "won": int(r["won"])} for r in rows]))
+    none = pa.table({"block": pa.array([], pa.int64())})
+    sent = pa.concat_tables([strength.block_step(b, none) for b in blocks.values()])
+    theirs = {k: dict(zip(b["ids"][0].as_py(), sent.filter((pc.field("block") == k) & (pc.field("source") == -1))["strengths"][0].as_py()))
+              for k, b in blocks.items()}
+    for r in sent.filter(pc.field("source") >= 0).to_pylist():
+        # One number for each side of a game, in the order in which the block that gets them has its games.
+        games = sorted((min(a, b), max(a, b), a, b) for _, a, b, *_ in sides if a % 3 == r["block"] and b % 3 == r["source"])
+        assert r["strengths"] == [theirs[r["source"]][b] for *_, b in games]
+
+
 def test_predictions_beat_a_coin_on_held_out_games(spark):
     rng = random.Random(17)
     truth = {i: rng.gauss(0, 1.2) for i in range(1, 41)}
