@@ -2,8 +2,8 @@
 
 A report is late when another report of its tournament with a larger sequence
 number arrived strictly earlier.  Both the earliest such arrival and the number of
-such reports are range questions over sequence numbers, answered with power-of-two
-blocks: the numbers above ``s`` (taken relative to the tournament's smallest) are
+such reports are range questions over the reports in order of their numbers, answered with
+power-of-two blocks: the reports after position ``s`` (counted from 0 in each tournament) are
 the union of at most one block per level, namely block ``(s >> level) + 1`` on
 every level where bit ``level`` of ``s`` is 0.  Every report also lies in one block
 per level, so the whole work is aggregations and joins keyed by (tournament, level,
@@ -23,6 +23,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from gambit import TOURNAMENT as T
 from gambit.functions.materialize import written
+from gambit.functions.ordinal import ordinal
 from gambit.session import work_folder
 
 BLOCK_KEY = [T, "level", "block"]
@@ -34,12 +35,15 @@ def distinct_reports(reports: DataFrame) -> DataFrame:
 
 
 def _levels(rows: DataFrame) -> DataFrame:
-    """Offset of every seq from its tournament's smallest, and the levels it needs."""
-    span = rows.groupBy(T).agg(F.min("seq").alias("base"), F.max("seq").alias("top"))
-    return (rows.join(span, T)
-            .withColumn("offset", F.col("seq") - F.col("base"))
-            .withColumn("depth", F.coalesce(F.ceil(F.log2(F.col("top") - F.col("base") + 1)),
-                                            F.lit(0)).cast("int")))
+    """Position of every report in its tournament by seq, and the levels it needs.
+
+    Numbers are given out over all tournaments, so those of a small one lie far apart; positions
+    need only as many levels as the tournament has reports for.
+    """
+    total = rows.where("seq is not null").groupBy(T).agg(F.count(F.lit(1)).alias("n"))
+    return (ordinal(rows.where("seq is not null"), [T], "seq", "offset").join(total, T)
+            .withColumn("offset", F.col("offset") - 1)
+            .withColumn("depth", F.ceil(F.log2("n")).cast("int")).drop("n"))
 
 
 def _member_blocks(rows: DataFrame) -> DataFrame:

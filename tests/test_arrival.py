@@ -17,6 +17,12 @@ def test_out_of_order_reports_match_reference_sql(spark, folder):
     assert_same(q.out_of_order_reports(spark, root), duck(root), arrival.OUT_OF_ORDER_REPORTS_SQL)
 
 
+def test_numbers_far_apart_need_no_more_levels(spark):
+    start = dt.datetime(2026, 1, 1)
+    reports = spark.createDataFrame([(1, seq, start) for seq in (5, 10**6, 10**9)], "tournament_id long, seq long, received_at timestamp")
+    assert {(r.offset, r.depth) for r in arrival._levels(reports).collect()} == {(0, 2), (1, 2), (2, 2)}
+
+
 def _brute_force(rows):
     by_key = {}
     for t, seq, _, _, at in rows:
