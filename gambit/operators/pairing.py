@@ -19,7 +19,7 @@ from gambit import TOURNAMENT as T
 from gambit.functions.columns import BYE_LABEL, both_sides
 from gambit.functions.materialize import materialize
 from gambit.functions.ordinal import ordinal
-from gambit.functions.whole import in_tasks
+from gambit.functions.whole import deal_out, in_tasks
 from gambit.operators import search
 from gambit.operators.blocks import BLOCK_PLAYERS, EARLY_PLAYERS, search_segments
 from gambit.operators.records import player_table_with_opponents
@@ -81,11 +81,15 @@ class Round:
         return both.select(T, F.least("id", "opponent").alias("lo"), F.greatest("id", "opponent").alias("hi")).distinct()
 
     def field(self, table: DataFrame | None = None) -> DataFrame:
-        """Players of ready tournaments (only those in ``table``, if given), bye player removed."""
+        """Players of ready tournaments (only those in ``table``, if given), bye player removed.
+
+        ``odd`` tells whether their tournament gives a bye.
+        """
         byes = self.bye.select(T, F.col("id").alias("_bye"))
         ready = self.status.where(F.col("status") == READY).select(T).join(byes, T, "left")
-        return ((self.table if table is None else table).join(ready, T)
-                .where(~F.col("id").eqNullSafe(F.col("_bye"))).drop("_bye"))
+        # Everybody has played in a ready tournament, so the others need not be dealt out for the join.
+        return ((self.table if table is None else table).where("matches > 0").join(ready, T)
+                .where(~F.col("id").eqNullSafe(F.col("_bye"))).withColumn("odd", F.col("_bye").isNotNull()).drop("_bye"))
 
     def brackets(self) -> DataFrame:
         if self._brackets is None:
@@ -99,7 +103,8 @@ class Round:
         """
         if self._pairs is None:
             small, large = split_by_size(self.table, self.status, self.in_task)
-            pairs = in_tasks(self.field(small).select(T, "id", "name", "wins", "opponents"),
+            # Dealt out before the joins, which then leave the players where they are paired.
+            pairs = in_tasks(self.field(deal_out(small, self.table.count(), T)).select(T, "id", "name", "odd", "wins", "opponents"),
                              ["wins", "id"], search.pair_fields, search.FIELD_DDL, AT_ONCE)
             if large is not None:
                 field = materialize(self.field(large))
@@ -107,12 +112,13 @@ class Round:
                 found = pair_field_in_blocks(materialize(brackets.join(field.select(T, "id", "opponents"), [T, "id"])))
                 for n in "12":
                     found = found.join(field.select(T, F.col("id").alias(f"id{n}"), F.col("name").alias(f"name{n}")), [T, f"id{n}"], "left")
-                pairs = pairs.unionByName(found)
+                odd = F.broadcast(field.select(T, "odd").distinct())  # one row for each of few tournaments
+                pairs = pairs.unionByName(found.join(odd, T))
             self._pairs = materialize(pairs)
         return self._pairs
 
     def pairs(self) -> DataFrame:
-        return self.named_pairs().drop("name1", "name2")
+        return self.named_pairs().drop("name1", "name2", "odd")
 
 
 def balance_brackets_of(field: DataFrame) -> DataFrame:
@@ -242,7 +248,7 @@ def first_round_pairings_of(table: DataFrame, status: DataFrame,
     """Shuffled pairs for tournaments that have not played; an odd field's first
     player gets the bye on board 1."""
     starting = status.where(F.col("status") == FIRST_ROUND).select(T, F.col("players").alias("n"))
-    shuffled = (table.join(starting, T).withColumn("_key", shuffle_key(seed)))
+    shuffled = (table.where("matches = 0").join(starting, T).withColumn("_key", shuffle_key(seed)))
     shuffled = ordinal(shuffled, [T], "_key", "rn", tiebreak=["id"])
     odd = (F.col("n") % 2).cast("long")
     k = F.col("rn") - odd
@@ -278,16 +284,12 @@ def next_round_of(rnd: Round, seed: int = DEFAULT_SEED) -> DataFrame:
     status = round_outcome(rnd)
     paired = status.where(F.col("status") == PAIRED).select(T)
     bye_rows = (rnd.bye.join(paired, T)
-                .select(T, F.lit(0).cast("long").alias("order"), F.col("id").alias("id1"),
+                .select(T, F.lit(1).cast("long").alias("board"), F.col("id").alias("id1"),
                         F.col("name").alias("name1"), F.col("id").alias("id2"),
                         F.lit(BYE_LABEL).alias("name2")))
-    pair_rows = rnd.named_pairs().where(F.col("solved")).select(T, F.col("pair_no").alias("order"), "id1", "name1", "id2", "name2")
-    has_bye = rnd.bye.select(T, F.lit(1).alias("shift"))
-    boards = (bye_rows.unionByName(pair_rows).join(has_bye, T, "left")
-              .select(T, F.when(F.col("order") == 0, F.lit(1))
-                      .otherwise(F.col("order") + F.coalesce("shift", F.lit(0)))
-                      .cast("long").alias("board"),
-                      "id1", "name1", "id2", "name2", F.lit(PAIRED).alias("status")))
+    board = F.col("pair_no") + F.col("odd").cast("long")
+    pair_rows = rnd.named_pairs().where(F.col("solved")).select(T, board.alias("board"), "id1", "name1", "id2", "name2")
+    boards = bye_rows.unionByName(pair_rows).withColumn("status", F.lit(PAIRED))
     first = (first_round_pairings_of(rnd.table, rnd.status, seed)
              .withColumn("status", F.lit(FIRST_ROUND)))
     empty = (status.where(~F.col("status").isin(PAIRED, FIRST_ROUND))

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from gambit import TOURNAMENT as T
 from gambit.functions.columns import count_where, merged_flag, zero_if_null
 from gambit.functions.ordinal import ordinal
+from gambit.functions.whole import deal_out
 
 
 def registered_players(players: DataFrame) -> DataFrame:
@@ -80,7 +81,7 @@ def player_table_with_opponents(players: DataFrame, matches: DataFrame) -> DataF
                .where("_range is not null"))
     stored = players.where(F.col("id").isNotNull()).select(T, F.shiftright("id", 12).alias("_range"), "id", "name", "had_bye")
     # Exact repeats of a result count once.
-    rows = stored.unionByName(results, allowMissingColumns=True).repartition(T, "_range").distinct()
+    rows = deal_out(stored.unionByName(results, allowMissingColumns=True), players.count() + matches.count(), T, "_range").distinct()
 
     def side(pid, opponent, won):
         return F.when(F.shiftright(pid, 12) == F.col("_range"), F.struct(pid.alias("id"), opponent.alias("opponent"), F.lit(won).alias("won")))
@@ -112,12 +113,15 @@ def match_counts(players: DataFrame, matches: DataFrame) -> DataFrame:
 
 
 def standings(players: DataFrame, matches: DataFrame) -> DataFrame:
+    return standings_from(player_table(players, matches))
+
+
+def standings_from(table: DataFrame) -> DataFrame:
     """Every player with name, wins and matches, numbered by wins descending then id.
 
     ``place`` is computed with a two-level numbering so a huge tournament is spread
     over many tasks instead of one.
     """
-    table = player_table(players, matches)
     placed = ordinal(table, [T], "id", "place", coarse=[-F.col("wins")])
     return placed.select(T, "place", "id", "name", "wins", "matches")
 

@@ -176,13 +176,16 @@ def each_tournament(table: pa.Table) -> list[tuple[int, int, int]]:
     return [(int(tids[a]), a, b) for a, b in zip(starts, [*starts[1:], len(tids)])]
 
 
-FIELD_DDL = "tournament_id long, pair_no long, id1 long, name1 string, id2 long, name2 string, solved boolean"
+FIELD_DDL = "tournament_id long, pair_no long, id1 long, name1 string, id2 long, name2 string, solved boolean, odd boolean"
 FIELD_SCHEMA = pa.schema([("tournament_id", pa.int64()), ("pair_no", pa.int64()), ("id1", pa.int64()), ("name1", pa.string()),
-                          ("id2", pa.int64()), ("name2", pa.string()), ("solved", pa.bool_())])
+                          ("id2", pa.int64()), ("name2", pa.string()), ("solved", pa.bool_()), ("odd", pa.bool_())])
 
 
 def pair_fields(table: pa.Table) -> pa.Table:
-    """The pairs of whole fields: tournament_id, id, name, wins, opponents, by tournament, wins and id."""
+    """The pairs of whole fields: tournament_id, id, name, odd, wins, opponents, by tournament, wins and id.
+
+    Each pair keeps ``odd``, whether the tournament also gives a bye.
+    """
     ids, wins, opponents = (table[c].to_pylist() for c in ("id", "wins", "opponents"))
     tids, numbers, first, second = [], [], [], []
     for tid, a, b in each_tournament(table):
@@ -193,10 +196,10 @@ def pair_fields(table: pa.Table) -> pa.Table:
         numbers += [None] if found is None else range(1, len(pairs) + 1)
         first += [p for p, _ in pairs]
         second += [q for _, q in pairs]
-    one, two = (table.select(["id", "name"]).take(pa.array(side, pa.int64())).combine_chunks() for side in (first, second))
+    one, two = (table.select(["id", "name", "odd"]).take(pa.array(side, pa.int64())).combine_chunks() for side in (first, second))
     numbers = pa.array(numbers, pa.int64())
     return pa.Table.from_arrays([pa.array(tids, pa.int64()), numbers, one["id"], one["name"].cast(pa.string()), two["id"],
-                                 two["name"].cast(pa.string()), numbers.is_valid()], schema=FIELD_SCHEMA)
+                                 two["name"].cast(pa.string()), numbers.is_valid(), one["odd"]], schema=FIELD_SCHEMA)
 
 
 FORECAST_DDL = "tournament_id long, rounds_played long, rounds_more long, outcome string, winner_id long, winner_wins long"
