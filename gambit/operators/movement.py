@@ -6,29 +6,31 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gambit import TOURNAMENT as T
-from gambit.operators.ingest import ACCEPTED, REPORTS_CTES, store_after_reports
-from gambit.operators.records import standings
+from gambit.functions.materialize import materialize
+from gambit.functions.ordinal import ordinal
+from gambit.operators.ingest import REPORTS_CTES, accepted_matches, judge_reports
+from gambit.operators.records import player_records, side_totals
 
 
 def standings_movement(reports: DataFrame, players: DataFrame, matches: DataFrame,
                        id_marks: DataFrame) -> DataFrame:
     """Place, wins and matches of every player before and after the batch, for the
-    tournaments that have at least one accepted report."""
-    new_players, new_matches, judged = store_after_reports(reports, players, matches, id_marks)
-    touched = judged.where(F.col("status") == ACCEPTED).select(T).distinct()
-    before = standings(players.join(touched, T, "left_semi"),
-                       matches.join(touched, T, "left_semi"))
-    after = standings(new_players.join(touched, T, "left_semi"),
-                      new_matches.join(touched, T, "left_semi"))
-    b = before.select(T, "id", F.col("place").alias("place_before"),
-                      F.col("wins").alias("wins_before"), F.col("matches").alias("matches_before"))
-    a = after.select(T, "id", F.col("place").alias("place_after"),
-                     F.col("wins").alias("wins_after"), F.col("matches").alias("matches_after"))
-    return (b.join(a, [T, "id"])
-            .select(T, "id", "place_before", "place_after", "wins_before", "wins_after",
-                    "matches_before", "matches_after"))
-
+    tournaments that have at least one accepted report.
 
+    Accepted reports get unused match ids, so they add to the stored records and never repeat them.
+    """
+    accepted = materialize(accepted_matches(judge_reports(reports, players, matches, id_marks)))
+    gained = side_totals(accepted).select(T, "id", F.col("wins").alias("_wins"), F.col("matches").alias("_matches"))
+    reach = F.shiftright("id", 12).alias("_range")
+    rows = materialize(player_records(players, matches).join(gained, [T, "id"], "left").fillna(0)
+                       .select(T, reach, "id", F.col("wins").alias("wins_before"), (F.col("wins") + F.col("_wins")).alias("wins_after"),
+                               F.col("matches").alias("matches_before"), (F.col("matches") + F.col("_matches")).alias("matches_after")))
+    # Picked out by ranges of ids, so that no task gets all players of a huge tournament.
+    touched = rows.select(T, "_range").distinct().join(accepted.select(T).distinct(), T)
+    moved = rows.join(touched, [T, "_range"], "left_semi").drop("_range")
+    for when in ("before", "after"):
+        moved = ordinal(moved, [T], "id", f"place_{when}", coarse=[-F.col(f"wins_{when}")])
+    return moved.select(T, "id", "place_before", "place_after", "wins_before", "wins_after", "matches_before", "matches_after")
 
 
 # Reference SQL (DuckDB): standings before and after the accepted reports.

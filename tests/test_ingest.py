@@ -5,6 +5,7 @@ import pytest
 from gambit.operators import ingest, integrity, movement
 from gambit.plans import store_queries as q
 from tests.oracle import assert_same, data_dir, duck
+from tests.plans import dealt_out
 
 CASES = [
     (q.registration_intake, ingest.REGISTRATION_INTAKE_SQL),
@@ -36,3 +37,8 @@ MORE = [
 def test_more_matches_reference_sql(spark, folder, query, sql):
     root = data_dir(folder)
     assert_same(query(spark, root), duck(root), sql)
+
+
+def test_movement_spreads_the_players_of_one_tournament(spark):
+    dealt = dealt_out(q.standings_movement(spark, data_dir("sf0.001")))
+    assert {"tournament_id", "_range"} in dealt
