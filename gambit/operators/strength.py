@@ -134,7 +134,8 @@ def fit_strengths(players: DataFrame, matches: DataFrame) -> DataFrame:
         found = _fit_in_blocks(rated_games(players, matches), 2 * large.agg(F.sum("n")).first()[0])
         fitted = fitted.unionByName(registered_players(players).select(T, "id", "name").join(found, [T, "id"], "left")
                                     .fillna(0, ["games", "wins", "theta"]))
-    return fitted.select(T, "id", "name", "games", "wins", F.exp("theta").alias("strength"))
+    # Players with the same record have the same strength, whatever the order in which their games were added up.
+    return fitted.select(T, "id", "name", "games", "wins", F.exp(F.round("theta", 9)).alias("strength"))
 
 
 BLOCK_DDL = "block long, tournaments array<long>, ids array<long>, wins array<long>, own array<int>, games array<int>, others array<long>, ends array<long>"

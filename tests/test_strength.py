@@ -112,3 +112,12 @@ def test_calibration_counts_every_reported_game(spark):
     assert sum(r.games for r in rows) == len(games)
     assert sum(r.wins for r in rows) == sum(r.winner_pid < r.loser_pid for r in games)
     assert all(r.band / 10 <= r.mean_chance <= (r.band + 1) / 10 for r in rows)
+
+
+def test_equal_records_give_an_even_chance(spark):
+    players = [(1, i, f"name {i}", False) for i in range(1, 8)]
+    results = [(1, 10 * i + k, i, (i + k - 1) % 7 + 1) for i in range(1, 8) for k in (1, 2, 3)]  # everybody wins 3 of 6
+    reports = [(1, 1, 5, 2, None), (1, 2, 6, 4, None)]
+    scored = strength.result_prediction(spark.createDataFrame(players, PLAYERS), spark.createDataFrame(results, MATCHES),
+                                        spark.createDataFrame(reports, REPORTS)).collect()
+    assert [(r.p_reported, r.favourite, r.upset) for r in sorted(scored, key=lambda r: r.seq)] == [(0.5, 2, False), (0.5, 4, False)]
