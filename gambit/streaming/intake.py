@@ -24,7 +24,7 @@ from pyspark.sql.streaming import StreamingQuery
 from gambit import TOURNAMENT as T
 from gambit.functions.materialize import cleans_cuts, materialize
 from gambit.operators import ingest, pairing, records
-from gambit.operators.status import round_status
+from gambit.operators.status import round_status_from
 from gambit.plans.jobs import _marks_after, players_with_byes, tournaments_of
 from gambit.sources.schemas import TABLES
 from gambit.sources.snapshots import SnapshotStore
@@ -69,15 +69,12 @@ def _refresh(store: SnapshotStore, snap, name: str, fresh: DataFrame,
     return touched, store.read(name, snap, touched).join(touched, T, "left_anti").unionByName(fresh)
 
 
-def _standings(players: DataFrame, matches: DataFrame) -> DataFrame:
-    return records.standings(players, matches)
+def _round_status(table: DataFrame) -> DataFrame:
+    return round_status_from(table).select(T, "status", "players", "rounds")
 
 
-def _round_status(players: DataFrame, matches: DataFrame) -> DataFrame:
-    return round_status(players, matches)
-
-
-LIVE_TABLES = {"live_standings": _standings, "live_round_status": _round_status}
+# Live tables that are worked out from the players with their records.
+LIVE_TABLES = {"live_standings": records.standings_from, "live_round_status": _round_status}
 
 
 @cleans_cuts
@@ -102,12 +99,11 @@ def apply_reports(store: SnapshotStore, batch: DataFrame, key: str) -> None:
         return ingest.players_after_byes(players, judged), matches.unionByName(new_matches)
 
     local = [materialize(rows.join(touched, T, "left_semi")) for rows in after(players, matches)]
-    live = {}
-    for name, compute in LIVE_TABLES.items():
-        if name in snap.tables:
-            live[name] = _refresh(store, snap, name, compute(*local), touched)
-        else:
-            live[name] = None, compute(*after(store.read("players", snap), store.read("matches", snap)))
+    started = all(name in snap.tables for name in LIVE_TABLES)
+    known = local if started else after(store.read("players", snap), store.read("matches", snap))
+    table = materialize(records.player_table(*known))
+    live = {name: _refresh(store, snap, name, compute(table), touched) if started else (None, compute(table))
+            for name, compute in LIVE_TABLES.items()}
     live["live_next_round"] = _refresh(store, snap, "live_next_round", pairing.next_round(*local), touched)
     store.publish(key, based_on=snap,
                   append={"matches": new_matches, "judged": judged,
