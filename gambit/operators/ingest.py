@@ -8,11 +8,14 @@ numbered with the two-level ``ordinal`` so one busy tournament does not become o
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gambit import TOURNAMENT as T
 from gambit.functions.columns import low_id, high_id
+from gambit.functions.materialize import materialize
 from gambit.functions.ordinal import ordinal
 from gambit.operators.history import met_pairs
 from gambit.operators.records import RECORDS_CTES, player_records, registered_players
@@ -39,11 +42,12 @@ def _start(stored: DataFrame, marks: DataFrame, mark_col: str) -> DataFrame:
                                   F.coalesce(mark_col, F.lit(0))).cast("long").alias("start")))
 
 
-def _number(batch: DataFrame, arrival: bool, time_col: str) -> DataFrame:
+def _number(batch: DataFrame, arrival: bool, time_col: str, coarse: Sequence[Column] = ()) -> DataFrame:
     """Number a tournament's rows from 1, by seq or by arrival (time, then seq)."""
     if arrival:
-        return ordinal(batch, [T], F.unix_micros(F.col(time_col)), "k", tiebreak=["seq"])
-    return ordinal(batch, [T], "seq", "k")
+        # In units of 2**14 microseconds, so that rows are counted by quarter hours and not one by one.
+        return ordinal(batch, [T], F.shiftright(F.unix_micros(F.col(time_col)), 14), "k", coarse=coarse, tiebreak=[time_col, "seq"])
+    return ordinal(batch, [T], "seq", "k", coarse=coarse)
 
 
 def registration_intake(registrations: DataFrame, players: DataFrame,
@@ -97,11 +101,12 @@ def judge_reports(reports: DataFrame, players: DataFrame, matches: DataFrame,
 
 def with_match_ids(judged: DataFrame, matches: DataFrame, id_marks: DataFrame, arrival: bool) -> DataFrame:
     """Judged reports with ``match_id``: the next unused ids for accepted ones, NULL for the rest."""
-    accepted = _number(judged.where(F.col("status") == ACCEPTED), arrival, "received_at")
+    accepted = F.col("status") == ACCEPTED
+    # Accepted rows come first, so refused ones take no number from them.  Stored, as it is read twice to number them.
+    numbered = _number(materialize(judged), arrival, "received_at", coarse=[(~accepted).cast("int")])
     start = _start(matches, id_marks, "last_match_id")
-    ids = (accepted.join(start, T, "left")
-           .select(T, "seq", (F.coalesce("start", F.lit(0)) + F.col("k")).cast("long").alias("match_id")))
-    return judged.join(ids, [T, "seq"], "left")
+    return (numbered.join(start, T, "left")
+            .select(*judged.columns, F.when(accepted, F.coalesce("start", F.lit(0)) + F.col("k")).cast("long").alias("match_id")))
 
 
 def judge_withdrawals(withdrawals: DataFrame, players: DataFrame) -> DataFrame:

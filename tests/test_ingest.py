@@ -42,3 +42,8 @@ def test_more_matches_reference_sql(spark, folder, query, sql):
 def test_movement_spreads_the_players_of_one_tournament(spark):
     dealt = dealt_out(q.standings_movement(spark, data_dir("sf0.001")))
     assert {"tournament_id", "_range"} in dealt
+
+
+def test_reports_are_judged_once_before_they_are_numbered(spark):
+    # What is left once they are judged: to number them, and to find their tournament's last id.
+    assert sum("loser_pid" in columns for columns in dealt_out(q.report_intake(spark, data_dir("sf0.001")))) == 2
