@@ -61,15 +61,19 @@ class Round:
         return cls.of(materialize(table.join(opponents_of(table, met), [T, "id"], "left")))
 
     @classmethod
-    def of(cls, table: DataFrame, in_task: int = IN_TASK) -> Round:
-        """A run over a stored table of players with their records and opponents."""
+    def of(cls, table: DataFrame, in_task: int = IN_TASK, only: DataFrame | None = None) -> Round:
+        """A run over a stored table of players with their records and opponents.
+
+        With ``only`` just the tournaments listed there are paired.
+        """
         rnd = cls.__new__(cls)
-        rnd._start(table, table, in_task)
+        rnd._start(table, table, in_task, only)
         return rnd
 
-    def _start(self, table: DataFrame, everybody: DataFrame, in_task: int) -> None:
+    def _start(self, table: DataFrame, everybody: DataFrame, in_task: int, only: DataFrame | None = None) -> None:
         self.table, self.in_task, self._everybody = table, in_task, everybody
-        self.status = materialize(round_status_from(table))
+        status = round_status_from(table)
+        self.status = materialize(status if only is None else status.join(only, T, "left_semi"))
         self.bye = materialize(select_bye_from(table, self.status))
         self._brackets: DataFrame | None = None
         self._pairs: DataFrame | None = None

@@ -95,16 +95,20 @@ def apply_reports(store: SnapshotStore, batch: DataFrame, key: str) -> None:
     new_matches = ingest.accepted_matches(judged)
     touched = tournaments_of(judged.where(F.col("status") == ingest.ACCEPTED))
 
-    def after(players: DataFrame, matches: DataFrame) -> tuple[DataFrame, DataFrame]:
-        return ingest.players_after_byes(players, judged), matches.unionByName(new_matches)
-
-    local = [materialize(rows.join(touched, T, "left_semi")) for rows in after(players, matches)]
     started = all(name in snap.tables for name in LIVE_TABLES)
-    known = local if started else after(store.read("players", snap), store.read("matches", snap))
-    table = materialize(records.player_table(*known))
+    if started:
+        players, matches = (rows.join(touched, T, "left_semi") for rows in (players, matches))
+    else:
+        players, matches = store.read("players", snap), store.read("matches", snap)
+    # A player has had a bye if any of their rows says so.
+    byes = ingest.accepted_byes(judged).withColumn("had_bye", F.lit(True))
+    everybody = materialize(records.player_table_with_opponents(players.unionByName(byes, allowMissingColumns=True),
+                                                                matches.unionByName(new_matches)))
+    table = everybody.where("registered").drop("registered")
     live = {name: _refresh(store, snap, name, compute(table), touched) if started else (None, compute(table))
             for name, compute in LIVE_TABLES.items()}
-    live["live_next_round"] = _refresh(store, snap, "live_next_round", pairing.next_round(*local), touched)
+    pairings = pairing.next_round_of(pairing.Round.of(table, only=touched))
+    live["live_next_round"] = _refresh(store, snap, "live_next_round", pairings, touched)
     store.publish(key, based_on=snap,
                   append={"matches": new_matches, "judged": judged,
                           "quarantine": judged.where(F.col("status") != ingest.ACCEPTED)

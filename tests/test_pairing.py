@@ -5,7 +5,9 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from gambit.functions.materialize import materialize
 from gambit.operators import pairing, search
+from gambit.operators.records import player_table_with_opponents
 from gambit.sources.tables import Tables
 from tests.fixtures import EXPECTED, case_store
 from tests.oracle import data_dir
@@ -112,3 +114,13 @@ def test_long_brackets_are_searched_in_blocks(spark, players, size, early, near)
     met = spark.createDataFrame(sorted(m for m in met if m[2] < players), "tournament_id long, lo long, hi long")
     got = pairing.pair_brackets_of(brackets, met, block_players=size, early_players=early)
     assert _by_tournament(got.collect()) == _searched_whole(brackets.collect(), met.collect())
+
+
+def test_only_the_tournaments_asked_for_are_paired(spark):
+    players, matches = case_store(spark)
+    table = materialize(player_table_with_opponents(players, matches).where("registered").drop("registered"))
+    every = {tuple(r) for r in pairing.next_round_of(pairing.Round.of(table)).collect()}
+    cases = sorted({r[0] for r in every})[::2]
+    only = spark.createDataFrame([(case,) for case in cases], "tournament_id long")
+    rows = {tuple(r) for r in pairing.next_round_of(pairing.Round.of(table, only=only)).collect()}
+    assert rows == {r for r in every if r[0] in cases}
