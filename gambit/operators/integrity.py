@@ -9,12 +9,14 @@ from pyspark.sql import functions as F
 
 from gambit import TOURNAMENT as T
 from gambit.functions.columns import count_where, zero_if_null
+from gambit.functions.materialize import materialize
 from gambit.operators.records import RECORDS_CTES, match_rows, registered_players
 
 
 def _key_groups(df: DataFrame, source: str, value_cols: list[str]) -> DataFrame:
     """Rows and distinct rows per (tournament_id, id); NULL ids form one group."""
-    copies = df.groupBy(T, "id", *value_cols).agg(F.count(F.lit(1)).alias("copies"))
+    # Dealt out by key, so that both groupings find their rows in one place.
+    copies = df.select(T, "id", *value_cols).repartition(T, "id").groupBy(T, "id", *value_cols).agg(F.count(F.lit(1)).alias("copies"))
     return (copies.groupBy(T, "id")
             .agg(F.sum("copies").cast("long").alias("rows"),
                  F.count(F.lit(1)).alias("distinct_rows"))
@@ -42,15 +44,15 @@ def key_violations(players: DataFrame, matches: DataFrame) -> DataFrame:
 def reference_violations(players: DataFrame, matches: DataFrame) -> DataFrame:
     """Distinct match rows naming an id that is not registered in that tournament."""
     known = registered_players(players).select(T, "id")
-    win_known = known.select(T, F.col("id").alias("winner_pid"), F.lit(True).alias("w_ok"))
-    lose_known = known.select(T, F.col("id").alias("loser_pid"), F.lit(True).alias("l_ok"))
-    judged = (match_rows(matches)
-              .join(win_known, [T, "winner_pid"], "left")
-              .join(lose_known, [T, "loser_pid"], "left")
-              .select(T, F.col("id").alias("match_id"), "winner_pid", "loser_pid",
-                      (F.col("winner_pid").isNotNull() & F.col("w_ok").isNull()).alias("bad_winner"),
-                      (F.col("loser_pid").isNotNull() & F.col("l_ok").isNull()).alias("bad_loser")))
-    return judged.where(F.col("bad_winner") | F.col("bad_loser"))
+    sides = matches.select(T, F.explode(F.array("winner_pid", "loser_pid")).alias("id")).where("id is not null")
+    # Stored, so that results stay in place while their unknown ids, mostly few, go to them.
+    unknown = materialize(sides.distinct().join(known, [T, "id"], "left_anti"))
+    judged = matches.select(T, F.col("id").alias("match_id"), "winner_pid", "loser_pid")
+    for side in ("winner", "loser"):
+        judged = judged.join(unknown.select(T, F.col("id").alias(f"{side}_pid"), F.lit(True).alias(f"_{side}")), [T, f"{side}_pid"], "left")
+    return (judged.select(T, "match_id", "winner_pid", "loser_pid",
+                          *[F.coalesce(f"_{side}", F.lit(False)).alias(f"bad_{side}") for side in ("winner", "loser")])
+            .where(F.col("bad_winner") | F.col("bad_loser")).distinct())
 
 
 def bye_flag_drift(players: DataFrame, matches: DataFrame) -> DataFrame:

@@ -16,14 +16,14 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gambit import TOURNAMENT as T
-from gambit.functions.columns import merged_flag
 from gambit.functions.materialize import materialize
+from gambit.functions.whole import TASK_ROWS, deal_out
 from gambit.operators.integrity import id_mark_check
-from gambit.operators.records import RECORDS_CTES, match_rows
+from gambit.operators.records import RECORDS_CTES
 
 
 @dataclass
@@ -37,20 +37,36 @@ class Repair:
     removed: DataFrame
 
 
-def _judged_matches(matches: DataFrame, players: DataFrame) -> DataFrame:
-    """Distinct match rows with the issue that removes them, if any."""
-    winners = players.select(T, F.col("id").alias("winner_pid"), F.lit(True).alias("_winner"))
-    losers = players.select(T, F.col("id").alias("loser_pid"), F.lit(True).alias("_loser"))
-    unknown = ((F.col("winner_pid").isNotNull() & F.col("_winner").isNull())
-               | (F.col("loser_pid").isNotNull() & F.col("_loser").isNull()))
-    rows = materialize(match_rows(matches).join(winners, [T, "winner_pid"], "left")
-                       .join(losers, [T, "loser_pid"], "left")
-                       .select(T, "id", "winner_pid", "loser_pid",
-                               F.when(F.col("id").isNull(), "null_key").when(unknown, "unknown_player").alias("issue")))
-    repeated = (rows.where(F.col("issue").isNull()).groupBy(T, "id").agg(F.count(F.lit(1)).alias("_rows"))
-                .where(F.col("_rows") > 1))
-    return (rows.join(repeated, [T, "id"], "left")
-            .withColumn("issue", F.coalesce("issue", F.when(F.col("_rows") > 1, "repeated_key"))).drop("_rows"))
+def _judged(rows: DataFrame) -> DataFrame:
+    """Distinct player rows (``player`` true) with what their key becomes, and distinct results with the issue that removes them.
+
+    ``n`` counts the rows of the player's key, ``at`` numbers them; ``merged_name`` (of several rows), ``merged_flag`` and ``bye`` (a kept
+    result is the player's bye) are the same on all of them.  Every group is one player or one match id, so a huge
+    tournament can be spread; rows that are dealt out by tournament stay where they are.
+    """
+    key = Window.partitionBy(T, "pid")
+    player, name, flag = F.col("player"), F.col("name"), F.col("had_bye")
+    # Each result stands at both of its sides; a missing side stands at the result's own id, where nobody is looked up.
+    side = F.explode(F.when(player, F.array(F.struct("id", F.lit(True).alias("real"), F.lit(0).alias("side")))).otherwise(F.array(*[
+        F.struct(F.coalesce(pid, "id").alias("id"), F.col(pid).isNotNull().alias("real"), F.lit(n).alias("side"))
+        for n, pid in enumerate(("winner_pid", "loser_pid"))])))
+    sides = (rows.withColumn("_side", side).withColumn("pid", F.col("_side.id"))
+             .withColumn("_known", F.coalesce(F.max(player & F.col("id").isNotNull()).over(key), F.lit(False))))
+    unknown = ~player & F.col("_side.real") & ~F.col("_known")
+    judged = (sides.groupBy(*rows.columns).agg(F.max(unknown).alias("_unknown"))
+              .withColumn("issue", F.when(F.col("id").isNull(), "null_key").when(F.col("_unknown"), "unknown_player")))
+    left = F.count(F.when(~player & F.col("issue").isNull(), 1)).over(Window.partitionBy(T, "id"))
+    judged = judged.withColumn("issue", F.coalesce("issue", F.when(~player & (left > 1), "repeated_key")))
+    # A bye stands with the rows of its player.
+    bye = ~player & F.col("issue").isNull() & F.col("loser_pid").isNull()
+    stored = F.when(player, 1)
+    merged_flag = (F.when(F.max(F.when(player, flag)).over(key), True)
+                   .when(F.count(stored).over(key) == F.count(F.when(player, flag)).over(key), False))
+    return (judged.withColumn("pid", F.when(player | ~bye, F.col("id")).otherwise(F.col("winner_pid")))
+            .withColumn("n", F.count(stored).over(key)).withColumn("merged_name", F.when(F.col("n") > 1, F.min(F.when(player, name)).over(key)))
+            .withColumn("merged_flag", merged_flag).withColumn("bye", F.max(bye).over(key))
+            .withColumn("at", F.row_number().over(key.orderBy(F.desc("player"), "name", "had_bye")))
+            .drop("pid", "_unknown"))
 
 
 def _raised_marks(id_marks: DataFrame, players: DataFrame, matches: DataFrame) -> DataFrame:
@@ -64,26 +80,29 @@ def _raised_marks(id_marks: DataFrame, players: DataFrame, matches: DataFrame) -
                     F.coalesce("raised", F.lit(False)).alias("raised")))
 
 
-def repair_store(players: DataFrame, matches: DataFrame, id_marks: DataFrame) -> Repair:
-    stored = players.select(T, "id", "name", "had_bye").distinct()
-    merged = materialize(stored.where(F.col("id").isNotNull()).groupBy(T, "id")
-                         .agg(F.min("name").alias("name"), merged_flag("had_bye").alias("had_bye"),
-                              F.count(F.lit(1)).alias("rows")))
-    judged = materialize(_judged_matches(matches, merged))
-    kept = judged.where(F.col("issue").isNull()).drop("issue")
-    byes = (kept.where(F.col("loser_pid").isNull()).select(T, F.col("winner_pid").alias("id"), F.lit(True).alias("_bye"))
-            .distinct())
-    has_bye = F.coalesce("had_bye", F.lit(False)) | F.coalesce("_bye", F.lit(False))
-    flagged = materialize(merged.join(byes, [T, "id"], "left")
-                          .select(T, "id", "name", "rows", has_bye.alias("had_bye"),
-                                  (~F.col("had_bye").eqNullSafe(has_bye)).alias("flag_set")))
+def repair_store(players: DataFrame, matches: DataFrame, id_marks: DataFrame, in_task: int = TASK_ROWS) -> Repair:
+    """Tournaments of at most ``in_task`` rows are dealt out once and repaired where they are; larger ones are spread."""
+    rows = (players.select(T, "id", "name", "had_bye", F.lit(True).alias("player"))
+            .unionByName(matches.select(T, "id", "winner_pid", "loser_pid", F.lit(False).alias("player")), allowMissingColumns=True))
+    # Few tournaments have so many rows, so their ids can go to every task.
+    large = materialize(rows.groupBy(T).agg(F.count("*").alias("n")).where(F.col("n") > in_task).select(T))
+    n = players.count() + matches.count()
+    judged = _judged(deal_out(rows.join(F.broadcast(large), T, "left_anti"), n, T).distinct())
+    if not large.isEmpty():
+        judged = judged.unionByName(_judged(rows.join(F.broadcast(large), T, "left_semi").distinct()))
+    judged = materialize(judged)
+    stored, results = judged.where("player"), judged.where("not player").select(T, "id", "winner_pid", "loser_pid", "issue")
+    kept = results.where(F.col("issue").isNull()).drop("issue")
+    has_bye = F.coalesce("merged_flag", F.lit(False)) | F.col("bye")
+    flagged = (stored.where("id is not null and at = 1")
+               .select(T, "id", F.when(F.col("n") > 1, F.col("merged_name")).otherwise(F.col("name")).alias("name"), has_bye.alias("had_bye"),
+                       (~F.col("merged_flag").eqNullSafe(has_bye)).alias("flag_set")))
     marks = materialize(_raised_marks(id_marks, players, matches))
 
-    several = flagged.where(F.col("rows") > 1).select(T, "id", F.lit("merged").alias("issue"))
-    without_id = stored.where(F.col("id").isNull()).withColumn("issue", F.lit("null_key"))
-    removed = (stored.join(several, [T, "id"]).unionByName(without_id).withColumn("source", F.lit("players"))
-               .unionByName(judged.where(F.col("issue").isNotNull()).withColumn("source", F.lit("matches")),
-                            allowMissingColumns=True))
+    issue = F.when(F.col("id").isNull(), "null_key").when(F.col("n") > 1, "merged")
+    removed = (stored.select(T, "id", "name", "had_bye", issue.alias("issue")).withColumn("source", F.lit("players"))
+               .unionByName(results.withColumn("source", F.lit("matches")), allowMissingColumns=True)
+               .where(F.col("issue").isNotNull()))
     one = F.lit(1).cast("long").alias("rows")
     repairs = (removed.groupBy("source", T, "id", "issue").agg(F.count(F.lit(1)).alias("rows"))
                .unionByName(flagged.where("flag_set").select(F.lit("players").alias("source"), T, "id",

@@ -3,7 +3,7 @@
 import pytest
 
 from gambit.operators.status import FINISHED_SQL
-from gambit.operators.store_repair import STORE_REPAIRS_SQL
+from gambit.operators.store_repair import STORE_REPAIRS_SQL, repair_store
 from gambit.plans import job_queries, jobs
 from gambit.session import work_folder
 from gambit.sources.schemas import WITHDRAWALS
@@ -47,6 +47,13 @@ def test_store_repairs(spark, folder):
     assert store.read("repairs").isEmpty()
 
 
+def test_large_tournaments_are_repaired_alike(spark):
+    root = data_dir("odd")
+    t = Tables(spark, root)
+    for in_task in (0, 300):
+        assert assert_same(repair_store(t.players, t.matches, t.id_marks, in_task).repairs, duck(root), STORE_REPAIRS_SQL)
+
+
 def test_who_withdraws_is_not_paired_again(spark):
     players, matches = case_store(spark)
     asked = [(1, 1, 4), (1, 2, 4), (1, 2, 4), (1, 3, None), (2, 4, 99), (3, 5, 2), (12, 6, 1)]
