@@ -6,7 +6,7 @@ from gambit.operators.status import FINISHED_SQL
 from gambit.operators.store_repair import STORE_REPAIRS_SQL, repair_store
 from gambit.plans import job_queries, jobs
 from gambit.session import work_folder
-from gambit.sources.schemas import WITHDRAWALS
+from gambit.sources.schemas import ID_MARKS, MATCHES, PLAYERS, WITHDRAWALS
 from gambit.sources.snapshots import SnapshotStore
 from gambit.sources.tables import Tables
 from tests.fixtures import case_store
@@ -48,10 +48,18 @@ def test_store_repairs(spark, folder):
 
 
 def test_large_tournaments_are_repaired_alike(spark):
-    root = data_dir("odd")
-    t = Tables(spark, root)
-    for in_task in (0, 300):
-        assert assert_same(repair_store(t.players, t.matches, t.id_marks, in_task).repairs, duck(root), STORE_REPAIRS_SQL)
+    players = spark.createDataFrame([(1, 1, "b", None), (1, 1, "a", False), (1, 2, "c", False), (1, None, "d", False), (1, 3, "e", True)], PLAYERS)
+    results = [(1, 2, None), (2, 1, 9), (3, 1, 2), (3, 2, 1), (None, 1, 2), (4, None, 2), (5, 1, 3), (5, 1, 3), (6, 3, 3)]
+    matches = spark.createDataFrame([(1, *r) for r in results], MATCHES)
+    marks = spark.createDataFrame([(1, 3, 2)], ID_MARKS)
+    for in_task in (1000, 0):
+        repair = repair_store(players, matches, marks, in_task)
+        assert {tuple(r) for r in repair.repairs.collect()} == {
+            ("players", 1, 1, "merged", 2), ("players", 1, None, "null_key", 1), ("players", 1, 1, "flag_set", 1), ("players", 1, 2, "flag_set", 1),
+            ("matches", 1, 2, "unknown_player", 1), ("matches", 1, 3, "repeated_key", 2), ("matches", 1, None, "null_key", 1),
+            ("id_marks", 1, None, "mark_raised", 1)}
+        assert {tuple(r) for r in repair.players.collect()} == {(1, 1, "a", False), (1, 2, "c", True), (1, 3, "e", True)}
+        assert sorted(r.id for r in repair.matches.collect()) == [1, 4, 5, 6]
 
 
 def test_who_withdraws_is_not_paired_again(spark):
